@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions import shelf_sensor_ids
+from voltaic.functions.steps import pack_step, unpack_cycle, unpack_step
 from voltaic.operators.intervals import assign_to_segments
 from voltaic.schema import AUX_TEMPERATURE, CURRENT_CODE, METRIC_CODES, SEGMENT_KEY
 
@@ -63,9 +64,10 @@ def dedup_steps(scanned_steps: DataFrame) -> DataFrame:
     the highest (cycle, step) wins."""
     firsts = (scanned_steps.groupBy(*SEGMENT_KEY, "Step_Index", "Cycle_Index")
               .agg(F.min("date_time").alias("date_time")))
-    return (firsts.groupBy(*SEGMENT_KEY, "date_time")
-            .agg(F.max(F.struct("Cycle_Index", "Step_Index")).alias("_st"))
-            .select(*SEGMENT_KEY, "date_time", "_st.Step_Index", "_st.Cycle_Index"))
+    top = F.max(pack_step("Cycle_Index", "Step_Index")).alias("_st")
+    return (firsts.groupBy(*SEGMENT_KEY, "date_time").agg(top)
+            .select(*SEGMENT_KEY, "date_time", unpack_step(F.col("_st")).alias("Step_Index"),
+                    unpack_cycle(F.col("_st")).alias("Cycle_Index")))
 
 
 def has_code_column(code: int) -> str:

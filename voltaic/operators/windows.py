@@ -22,10 +22,10 @@ _WINDOW_ORDER = ("first_start", "last_end", "dbs")
 def order_run_windows(run_windows: DataFrame) -> DataFrame:
     """Add window_seq (1-based, by first_start, last_end, dbs within a run and
     channel) and windows (the pair's window count). All columns are kept."""
-    w = Window.partitionBy(*CHANNEL_KEY).orderBy(*_WINDOW_ORDER)
-    counts = run_windows.groupBy(*CHANNEL_KEY).agg(F.count(F.lit(1)).alias("windows"))
-    return (run_windows.withColumn("window_seq", F.row_number().over(w))
-            .join(counts, CHANNEL_KEY))
+    pair = Window.partitionBy(*CHANNEL_KEY)
+    return (run_windows
+            .withColumn("window_seq", F.row_number().over(pair.orderBy(*_WINDOW_ORDER)))
+            .withColumn("windows", F.count(F.lit(1)).over(pair)))
 
 
 def resolve_open_stop(run_windows: DataFrame, now: int) -> DataFrame:
@@ -67,30 +67,29 @@ def extend_stop_time(run_windows: DataFrame, step_events: DataFrame) -> DataFram
     the lowest-numbered window ending at m gets that event's tick as its stop.
     Everything is compared in exact ticks. Returns every window with
     window_seq, stop_tick and extended, plus all catalog columns.
+
+    The per-pair values are window functions over one partitioning of the
+    catalog by run and channel; the events are one partial aggregation.
     """
-    ordered = order_run_windows(run_windows)
-    pair = ordered.groupBy(*CHANNEL_KEY).agg(
-        F.bool_or(F.col("last_end") == 0).alias("_open"),
-        F.max("last_end").alias("_m"),
-        F.min(F.struct(*_WINDOW_ORDER)).alias("_first"),
-    )
-    pair = pair.withColumn("_db", _latest_db(F.col("_first.dbs")))
-    target = (ordered.join(pair.select(*CHANNEL_KEY, "_m"), CHANNEL_KEY)
-              .where(F.col("last_end") == F.col("_m"))
-              .groupBy(*CHANNEL_KEY).agg(F.min("window_seq").alias("_target")))
+    pair = Window.partitionBy(*CHANNEL_KEY)
+    whole = pair.orderBy("window_seq").rowsBetween(Window.unboundedPreceding,
+                                                   Window.unboundedFollowing)
+    ordered = (order_run_windows(run_windows)
+               .withColumn("_open", F.bool_or(F.col("last_end") == 0).over(pair))
+               .withColumn("_m", F.max("last_end").over(pair))
+               .withColumn("_db", _latest_db(F.first("dbs").over(whole))))
+    ordered = ordered.withColumn(
+        "_target", F.min(F.when(F.col("last_end") == F.col("_m"), F.col("window_seq"))).over(pair))
     events = last_event_time(step_events).select(
         F.col("db").alias("_db"), F.col("test_id"), F.col("last_tick"))
-    pair = (pair.join(target, CHANNEL_KEY, "left")
-            .join(events, ["_db", "test_id"], "left")
-            .select(*CHANNEL_KEY, "_open", "_m", "_target", "last_tick"))
+    out = ordered.join(events, ["_db", "test_id"], "left")
     restarted = (~F.col("_open") & F.col("last_tick").isNotNull() & (F.col("_m") > 0)
                  & (F.col("last_tick") > seconds_to_ticks("_m")))
-    out = ordered.join(pair, CHANNEL_KEY)
     extended = F.coalesce(restarted & (F.col("window_seq") == F.col("_target")), F.lit(False))
     return (out.withColumn("extended", extended)
             .withColumn("stop_tick", F.when(F.col("extended"), F.col("last_tick"))
                         .otherwise(seconds_to_ticks("last_end")))
-            .drop("_open", "_m", "_target", "last_tick"))
+            .drop("_open", "_m", "_target", "last_tick", "_db"))
 
 
 def channel_high_water(extended_windows: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltaic.operators.fill import chunk_carry, chunk_edges, local_fill, resolve_fill
 from voltaic.schema import SEGMENT_KEY, TICKS_PER_SECOND
@@ -40,23 +39,23 @@ def shelf_asof_join(cell: DataFrame, shelves: DataFrame,
     """Each cell reading with the latest reading of each shelf sensor strictly
     before its tick (its value, even a null one); cell rows lacking an earlier
     reading of either sensor are dropped."""
-    reading = T.StructType([T.StructField("v", T.DoubleType())])
-    none = F.lit(None).cast(reading)
+    nan = F.lit(float("nan"))
+    no_value = F.lit(None).cast("double")
     cells = cell.select(*SEGMENT_KEY, "date_time", F.lit(0).alias("_side"), "Temperature",
-                        none.alias("_s1"), none.alias("_s2"))
-    # Shelf readings are wrapped in a struct so that a null value still marks
-    # a reading and is carried forward as one.
+                        no_value.alias("_s1"), no_value.alias("_s2"))
+    # Values are null only where no reading exists: a reading whose value is
+    # null (NaN in the source) is carried as NaN and turned back into null.
     shelf = shelves.select(*SEGMENT_KEY, "date_time", F.lit(1).alias("_side"),
-                           F.lit(None).cast("double").alias("Temperature"),
-                           F.when(F.col("sensor") == 1, F.struct(F.col("value").alias("v"))).alias("_s1"),
-                           F.when(F.col("sensor") == 2, F.struct(F.col("value").alias("v"))).alias("_s2"))
+                           no_value.alias("Temperature"),
+                           F.when(F.col("sensor") == 1, F.coalesce("value", nan)).alias("_s1"),
+                           F.when(F.col("sensor") == 2, F.coalesce("value", nan)).alias("_s2"))
     keys = [*SEGMENT_KEY, "_chunk"]
     order = ["date_time", "_side"]
     cols = ["_s1", "_s2"]
     rows = (cells.unionByName(shelf)
             .withColumn("_chunk", F.expr(f"date_time div {int(chunk_ticks)}"))
             .repartition(*keys))
-    chunks = rows.groupBy(*keys).agg(*chunk_edges(cols, order))
+    chunks = rows.groupBy(*keys).agg(*chunk_edges(cols, "date_time"))
     chunks = chunk_carry(chunks, SEGMENT_KEY, "_chunk", cols, backward=False)
     filled = local_fill(rows, keys, order, cols)
     out = (filled.where(F.col("_side") == 0)
@@ -64,4 +63,5 @@ def shelf_asof_join(cell: DataFrame, shelves: DataFrame,
     s1, s2 = resolve_fill("_s1", False), resolve_fill("_s2", False)
     return (out.where(s1.isNotNull() & s2.isNotNull())
             .select(*SEGMENT_KEY, "date_time", "Temperature",
-                    s1["v"].alias("Shelf_Temp"), s2["v"].alias("Shelf_Temp2")))
+                    F.nanvl(s1, no_value).alias("Shelf_Temp"),
+                    F.nanvl(s2, no_value).alias("Shelf_Temp2")))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltaic.functions import ticks_to_seconds
+from voltaic.functions.steps import pack_step, unpack_cycle, unpack_step
 from voltaic.operators.catalog import work_list
 from voltaic.operators.fill import chunk_carry, chunk_edges, chunk_offsets, resolve_fill
 from voltaic.operators.intervals import (DEFAULT_BUCKET_TICKS, DEFAULT_MAX_BROADCAST_SEGMENTS,
@@ -43,7 +44,7 @@ from voltaic.operators.segments import (SEG_BOUNDS, has_code_column, scan_readin
 from voltaic.operators.windows import assign_segments, extend_stop_time
 from voltaic.schema import (AUX_TEMPERATURE, CHANNEL_KEY, CURRENT_CODE, METRIC_CODES,
                             SEGMENT_KEY, WINDOW_KEY)
-from voltaic.session import checkpoint_root
+from voltaic.session import checkpoint_root, work_dir
 from voltaic.tables import CyclerTables
 
 
@@ -66,18 +67,17 @@ class SeriesOptions:
 
 
 _METRIC = {code: f"_m{code}" for code in METRIC_CODES}
-_STEP = T.StructType([T.StructField("Cycle_Index", T.IntegerType()),
-                      T.StructField("Step_Index", T.IntegerType())])
 _CHUNK_KEY = [*SEGMENT_KEY, "chunk"]
 _FILL = [*_METRIC.values(), "_temp", "_st", "_marker"]
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table to the shared checkpoint folder and read it
-    back: it is computed once, survives executor loss, and its lineage (which
-    may include a fact scan) is cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a small derived table as Parquet to a new folder under the shared
+    checkpoint folder and read it back: it is computed once, survives executor
+    loss, and its lineage (which may include a fact scan) is cut."""
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def series_segments(tables: CyclerTables, now: int, items: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
 
     def shape(df: DataFrame, **cols: F.Column) -> DataFrame:
         nulls = {"code": T.IntegerType(), "seq": T.LongType(), "value": T.DoubleType(),
-                 "tseq": T.LongType(), "tval": T.DoubleType(), "st": _STEP}
+                 "tseq": T.LongType(), "tval": T.DoubleType(), "st": T.LongType()}
         return df.select(*SEGMENT_KEY, cols.pop("chunk", _chunk()).alias("chunk"),
                          cols.pop("date_time", F.col("date_time")).alias("date_time"),
                          *[cols.get(n, F.lit(None).cast(t)).alias(n) for n, t in nulls.items()])
@@ -132,8 +132,7 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
     steps = assign(tables.step_events.select("db", "channel_id", "date_time", "step_id", "cycle_id"))
     steps = (steps.groupBy(*SEGMENT_KEY, "lo_tick", "chunk_ticks", "step_id", "cycle_id")
              .agg(F.min("date_time").alias("date_time")))
-    steps = shape(steps, st=F.struct(F.col("cycle_id").alias("Cycle_Index"),
-                                     F.col("step_id").alias("Step_Index")))
+    steps = shape(steps, st=pack_step("cycle_id", "step_id"))
 
     absent = F.lit(False)
     for code in METRIC_CODES:
@@ -156,6 +155,11 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
                  F.min_by("tval", "tseq").alias("_temp"),
                  F.max("st").alias("_st"))
             .withColumn("_marker", F.when(F.col("_st").isNotNull(), F.col("date_time"))))
+    # The aligned rows feed both the fill and the per-chunk table. A reliable
+    # checkpoint computes the one big shuffle once, keeps its (segment, chunk)
+    # partitioning for both branches, and cuts the lineage back to the scans.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     # One row per chunk: edge values, first tick and the rows kept after
     # dropping step-event ticks; then carries and offsets across chunks.
@@ -196,8 +200,8 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
         ticks_to_seconds(F.col("date_time") - F.col("_origin")).alias("Test_Time"),
         ticks_to_seconds("date_time").alias("DateTime"),
         ticks_to_seconds(F.col("date_time") - marker).alias("Step_Time"),
-        step["Step_Index"].alias("Step_Index"),
-        step["Cycle_Index"].alias("Cycle_Index"),
+        unpack_step(step).alias("Step_Index"),
+        unpack_cycle(step).alias("Cycle_Index"),
         *[v.alias(n) for n, v in metrics.items()],
         resolve_fill("_temp").alias("Temperature"),
     )
