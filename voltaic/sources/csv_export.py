@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "nullValue": "", "emptyValue": '""'}
+               "nullValue": ""}
+
+
+_EMPTY = "\u0000"
 
 
 def _q(c: str) -> F.Column:
@@ -56,6 +59,14 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType,
     from the folder name."""
     data = T.StructType([f for f in schema.fields if f.name != partition_col])
     full = T.StructType([*data.fields, T.StructField(partition_col, T.StringType())])
+    # A quoted empty field is an empty string and an unquoted one is null; the
+    # reader reports the former as a NUL sentinel, which is mapped back.
     df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-          .option("enforceSchema", "true").schema(full).csv(path))
-    return df.select(partition_col, *[_q(f.name) for f in data.fields])
+          .option("emptyValue", _EMPTY).option("enforceSchema", "true").schema(full).csv(path))
+    cols = []
+    for f in data.fields:
+        c = _q(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY, F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(partition_col, *cols)
