@@ -50,6 +50,9 @@ CASES = {
     "shelf_exact_join": (jobs.shelf_exact_join, segments_sql.SHELF_EXACT_JOIN),
     "shelf_asof_join": (jobs.shelf_asof_join, segments_sql.SHELF_ASOF_JOIN),
     "channel_timeseries": (jobs.channel_timeseries, timeseries_sql.CHANNEL_TIMESERIES),
+    "pivot_readings": (jobs.pivot_readings, segments_sql.PIVOT_READINGS),
+    "pivot_readings_nulls": (jobs.pivot_readings_nulls, segments_sql.PIVOT_READINGS_NULLS),
+    "project_extended": (jobs.project_extended, timeseries_sql.PROJECT_EXTENDED),
     "cycle_summary": (jobs.cycle_summary, timeseries_sql.CYCLE_SUMMARY),
     "summary_export": (jobs.summary_export, timeseries_sql.SUMMARY_EXPORT),
     "classify_phase": (jobs.classify_phase, timeseries_sql.CLASSIFY_PHASE),

@@ -224,6 +224,19 @@ def default_missing_metrics(spark: SparkSession, root: str, now: int = DEFAULT_N
     return seg.default_missing_metrics(seg.segment_stats(scan_readings(spark, root, now)))
 
 
+def pivot_readings(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Each segment's readings as one row per tick and one column per metric,
+    metrics the segment never logged at 0 from its first reading."""
+    scanned = scan_readings(spark, root, now)
+    return seg.pivot_readings(seg.dedup_readings(scanned),
+                              seg.default_missing_metrics(seg.segment_stats(scanned)))
+
+
+def pivot_readings_nulls(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """The same pivot with metrics a segment never logged left missing."""
+    return seg.pivot_readings(seg.dedup_readings(scan_readings(spark, root, now)))
+
+
 def skip_empty_segments(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Segments with at least one reading, with their reading count."""
     t = tables(spark, root)
@@ -239,6 +252,12 @@ def channel_timeseries(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
     return _series(tables(spark, root), now, options=options)
 
 
+def project_extended(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """The series in the extended layout: with the cell's auxiliary voltage and
+    the constant AC_Impedance, Is_FC_Data and ACI_Phase_Angle columns."""
+    return _series(tables(spark, root), now, options=SeriesOptions(extended=True))
+
+
 def classify_phase(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Series rows labelled charge or discharge."""
     return summary.classify_phase(channel_timeseries(spark, root, now))

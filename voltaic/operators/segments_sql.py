@@ -131,3 +131,32 @@ SELECT w.test_id, w.channel_id, w.window_seq, w.db_pos, w.date_time, w.Temperatu
 FROM with1 w ASOF JOIN s2
   ON s2.test_id = w.test_id AND s2.channel_id = w.channel_id AND s2.window_seq = w.window_seq
  AND s2.db_pos = w.db_pos AND w.date_time > s2.date_time""")
+
+_METRICS = {22: "Current", 21: "Voltage", 23: "Charge_Capacity", 24: "Discharge_Capacity",
+            25: "Charge_Energy", 26: "Discharge_Energy", 27: "dV/dt", 30: "Internal_Resistance"}
+_WIDE = ",\n       ".join(f'max(v) FILTER (WHERE data_type = {c}) AS "{n}"' for c, n in _METRICS.items())
+_DEDUPED_KNOWN = f"""
+deduped AS (
+    SELECT {SEG}, data_type, date_time, arg_min_null(data_value, seq) AS v
+    FROM seg_readings WHERE data_type IN (21, 22, 23, 24, 25, 26, 27, 30)
+    GROUP BY {SEG}, data_type, date_time)"""
+
+PIVOT_READINGS_NULLS = ("WITH " + SCANNED_READINGS_CTE + "," + _DEDUPED_KNOWN + f"""
+SELECT {SEG}, date_time,
+       {_WIDE}
+FROM deduped GROUP BY {SEG}, date_time""")
+
+PIVOT_READINGS = ("WITH " + SCANNED_READINGS_CTE + "," + _DEDUPED_KNOWN + f""",
+seg_first AS (SELECT {SEG}, min(date_time) AS first_tick FROM seg_readings GROUP BY {SEG}),
+codes AS (SELECT * FROM (VALUES (21), (23), (24), (25), (26), (27), (30)) AS c(code)),
+defaults AS (
+    SELECT f.test_id, f.channel_id, f.window_seq, f.db_pos, c.code AS data_type,
+           f.first_tick AS date_time, 0.0 AS v
+    FROM seg_first f CROSS JOIN codes c
+    WHERE NOT EXISTS (SELECT 1 FROM seg_readings r
+                      WHERE r.test_id = f.test_id AND r.channel_id = f.channel_id
+                        AND r.window_seq = f.window_seq AND r.db_pos = f.db_pos AND r.data_type = c.code)),
+all_values AS (SELECT * FROM deduped UNION ALL SELECT * FROM defaults)
+SELECT {SEG}, date_time,
+       {_WIDE}
+FROM all_values GROUP BY {SEG}, date_time""")

@@ -42,7 +42,7 @@ from voltaic.operators.intervals import (DEFAULT_BUCKET_TICKS, DEFAULT_MAX_BROAD
 from voltaic.operators.segments import (SEG_BOUNDS, has_code_column, scan_readings,
                                         segment_stats)
 from voltaic.operators.windows import assign_segments, extend_stop_time
-from voltaic.schema import (AUX_TEMPERATURE, CHANNEL_KEY, CURRENT_CODE, METRIC_CODES,
+from voltaic.schema import (AUX_TEMPERATURE, AUX_VOLTAGE, CHANNEL_KEY, CURRENT_CODE, METRIC_CODES,
                             SEGMENT_KEY, WINDOW_KEY)
 from voltaic.session import checkpoint_root, work_dir
 from voltaic.tables import CyclerTables
@@ -58,12 +58,20 @@ class SeriesOptions:
         fact scans; larger ones use the bucketed shuffle join.
     bucket_ticks: tick bucket of that shuffle join.
     temperature_code: auxiliary code of the cell temperature.
+    extended: the extended layout, which adds the cell's auxiliary voltage
+        (aligned and filled like the temperature) and the constant columns
+        AC_Impedance, Is_FC_Data and ACI_Phase_Angle (0).
     """
 
     chunk_rows: int = 2_000_000
     max_broadcast_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS
     bucket_ticks: int = DEFAULT_BUCKET_TICKS
     temperature_code: int = AUX_TEMPERATURE
+    extended: bool = False
+
+    @property
+    def fill_columns(self) -> list[str]:
+        return [*_FILL, "_auxv"] if self.extended else list(_FILL)
 
 
 _METRIC = {code: f"_m{code}" for code in METRIC_CODES}
@@ -115,7 +123,8 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
 
     def shape(df: DataFrame, **cols: F.Column) -> DataFrame:
         nulls = {"code": T.IntegerType(), "seq": T.LongType(), "value": T.DoubleType(),
-                 "tseq": T.LongType(), "tval": T.DoubleType(), "st": T.LongType()}
+                 "acode": T.IntegerType(), "tseq": T.LongType(), "tval": T.DoubleType(),
+                 "st": T.LongType()}
         return df.select(*SEGMENT_KEY, cols.pop("chunk", _chunk()).alias("chunk"),
                          cols.pop("date_time", F.col("date_time")).alias("date_time"),
                          *[cols.get(n, F.lit(None).cast(t)).alias(n) for n, t in nulls.items()])
@@ -124,10 +133,12 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
                       .select("db", "channel_id", "date_time", "data_type", "seq", "data_value"))
     readings = shape(readings, code=F.col("data_type"), seq=F.col("seq"), value=F.col("data_value"))
 
-    temps = assign(tables.aux_readings.where(F.col("data_type") == int(options.temperature_code))
+    aux_codes = [int(options.temperature_code)] + ([AUX_VOLTAGE] if options.extended else [])
+    temps = assign(tables.aux_readings.where(F.col("data_type").isin(aux_codes))
                    .select("db", F.col("aux_ch_id").alias("channel_id"), "date_time",
-                           F.col("seq").alias("tseq"), F.col("data_value").alias("tval")))
-    temps = shape(temps, tseq=F.col("tseq"), tval=F.col("tval"))
+                           F.col("data_type").alias("acode"), F.col("seq").alias("tseq"),
+                           F.col("data_value").alias("tval")))
+    temps = shape(temps, acode=F.col("acode"), tseq=F.col("tseq"), tval=F.col("tval"))
 
     steps = assign(tables.step_events.select("db", "channel_id", "date_time", "step_id", "cycle_id"))
     steps = (steps.groupBy(*SEGMENT_KEY, "lo_tick", "chunk_ticks", "step_id", "cycle_id")
@@ -147,12 +158,19 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
                  options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """The series of the live segments (see the module docstring)."""
     codes = list(METRIC_CODES)
+    fill = options.fill_columns
+
+    def aux(code: int) -> F.Column:
+        return F.min_by("tval", F.when(F.col("acode") == int(code), F.col("tseq")))
+
+    extra = [aux(AUX_VOLTAGE).alias("_auxv")] if options.extended else []
     rows = (_long_rows(tables, live, live_rows, options)
             .repartition(*_CHUNK_KEY)
             .groupBy(*_CHUNK_KEY, "date_time")
             .agg(*[F.min_by("value", F.when(F.col("code") == c, F.col("seq"))).alias(_METRIC[c])
                    for c in codes],
-                 F.min_by("tval", "tseq").alias("_temp"),
+                 aux(options.temperature_code).alias("_temp"),
+                 *extra,
                  F.max("st").alias("_st"))
             .withColumn("_marker", F.when(F.col("_st").isNotNull(), F.col("date_time"))))
     # The aligned rows feed both the fill and the per-chunk table. A reliable
@@ -164,11 +182,11 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
     # One row per chunk: edge values, first tick and the rows kept after
     # dropping step-event ticks; then carries and offsets across chunks.
     chunks = (rows.groupBy(*_CHUNK_KEY)
-              .agg(*chunk_edges(_FILL, "date_time"),
+              .agg(*chunk_edges(fill, "date_time"),
                    F.min("date_time").alias("_min_tick"),
                    F.count(F.when(F.col("_st").isNull(), F.lit(1))).alias("_kept"))
               .repartition(*CHANNEL_KEY))
-    chunks = chunk_carry(chunks, SEGMENT_KEY, "chunk", _FILL)
+    chunks = chunk_carry(chunks, SEGMENT_KEY, "chunk", fill)
     chunks = chunk_offsets(chunks, CHANNEL_KEY, ["window_seq", "db_pos", "chunk"], "_kept")
     first_row = (Window.partitionBy(*WINDOW_KEY).orderBy("db_pos", "chunk")
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -177,12 +195,12 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
     chunks = (chunks.join(live.select(*SEGMENT_KEY, *has_cols), SEGMENT_KEY)
               .join(items.select("name", *CHANNEL_KEY), CHANNEL_KEY))
     carry = chunks.select(*_CHUNK_KEY, "name", "_origin", "_offset", *has_cols,
-                          *[f"_in_{c}" for c in _FILL], *[f"_head_{c}" for c in _FILL])
+                          *[f"_in_{c}" for c in fill], *[f"_head_{c}" for c in fill])
 
     running = (Window.partitionBy(*_CHUNK_KEY).orderBy("date_time")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled = rows.select(
-        "*", *[F.last(c, ignorenulls=True).over(running).alias("_ff_" + c) for c in _FILL],
+        "*", *[F.last(c, ignorenulls=True).over(running).alias("_ff_" + c) for c in fill],
         F.count(F.when(F.col("_st").isNull(), F.lit(1))).over(running).alias("_rank"))
 
     out = filled.join(carry, _CHUNK_KEY).where(F.col("_st").isNull())
@@ -203,7 +221,10 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
         unpack_step(step).alias("Step_Index"),
         unpack_cycle(step).alias("Cycle_Index"),
         *[v.alias(n) for n, v in metrics.items()],
+        *([F.lit(0).alias(c) for c in ("Is_FC_Data", "AC_Impedance", "ACI_Phase_Angle")]
+          if options.extended else []),
         resolve_fill("_temp").alias("Temperature"),
+        *([resolve_fill("_auxv").alias("Aux_Voltage")] if options.extended else []),
     )
 
 

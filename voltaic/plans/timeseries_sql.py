@@ -11,7 +11,6 @@ from voltaic.operators.windows_sql import SEGMENTS_CTE
 SEG = "test_id, channel_id, window_seq, db_pos"
 _CODES = {22: "Current", 21: "Voltage", 23: "Charge_Capacity", 24: "Discharge_Capacity",
           25: "Charge_Energy", 26: "Discharge_Energy", 27: "dV/dt", 30: "Internal_Resistance"}
-_ON = " AND ".join(f"{a}.{k} = {b}.{k}" for a, b in [("x", "y")] for k in SEG.split(", "))
 
 
 def _on(a: str, b: str) -> str:
@@ -21,15 +20,46 @@ def _on(a: str, b: str) -> str:
 _PIVOT = ",\n           ".join(f"max(v) FILTER (WHERE data_type = {c}) AS m{c}" for c in _CODES)
 _HAS = ",\n           ".join(f"bool_or(data_type = {c}) AS has{c}" for c in _CODES)
 _ALL_PRESENT = " AND ".join(f"has{c}" for c in _CODES if c != 22)
-_FILL = ",\n           ".join(
-    f"coalesce(last_value({c} IGNORE NULLS) OVER run, first_value({c} IGNORE NULLS) OVER whole) AS f_{c}"
-    for c in [*(f"m{c}" for c in _CODES), "temp", "step_id", "cycle_id", "marker"])
+
+
+def _fill(extended: bool) -> str:
+    cols = [*(f"m{c}" for c in _CODES), "temp", "step_id", "cycle_id", "marker"]
+    if extended:
+        cols.append("auxv")
+    return ",\n           ".join(
+        f"coalesce(last_value({c} IGNORE NULLS) OVER run, first_value({c} IGNORE NULLS) OVER whole) AS f_{c}"
+        for c in cols)
+
+
 _OUT = ",\n       ".join(
     (f'f.f_m{c} AS "{n}"' if c == 22 else f'coalesce(f.f_m{c}, CASE WHEN NOT f.has{c} THEN 0.0 END) AS "{n}"')
     for c, n in _CODES.items())
 
-# work_list, segments and series (one row per exported sample).
-SERIES_CTE = WORK_LIST_CTE + "," + SEGMENTS_CTE + f""",
+
+def _aux_cte(name: str, code: int, column: str) -> str:
+    return f"""
+{name} AS (
+    SELECT s.test_id, s.channel_id, s.window_seq, s.db_pos, a.date_time,
+           arg_min_null(CASE WHEN lower(CAST(a.data_value AS VARCHAR)) IN ('nan', '-nan') THEN NULL
+                             ELSE a.data_value END, a.seq) AS {column}
+    FROM aux_readings a JOIN ts_segs s ON a.db = s.db AND a.aux_ch_id = s.channel_id
+     AND a.date_time > s.lo_tick AND a.date_time < s.hi_tick
+    WHERE a.data_type = {code}
+    GROUP BY s.test_id, s.channel_id, s.window_seq, s.db_pos, a.date_time)"""
+
+
+def series_cte(extended: bool = False) -> str:
+    """CTEs work_list, segments and series (one row per exported sample); with
+    `extended`, the series also has the auxiliary voltage and constant columns."""
+    auxv_cte = ("," + _aux_cte("ts_auxv", 0, "auxv")) if extended else ""
+    auxv_key = f"\n    UNION SELECT {SEG}, date_time FROM ts_auxv" if extended else ""
+    auxv_col = ", v.auxv" if extended else ""
+    auxv_join = (f"\n    LEFT JOIN ts_auxv v ON {_on('v', 'k')} AND v.date_time = k.date_time"
+                 if extended else "")
+    ext_out = (",\n       0 AS Is_FC_Data, 0 AS AC_Impedance, 0 AS ACI_Phase_Angle"
+               if extended else "")
+    auxv_out = ",\n       f.f_auxv AS Aux_Voltage" if extended else ""
+    return WORK_LIST_CTE + "," + SEGMENTS_CTE + f""",
 ts_segs AS (
     SELECT s.* FROM segments s
     WHERE EXISTS (SELECT 1 FROM work_list w WHERE w.test_id = s.test_id AND w.channel_id = s.channel_id)),
@@ -49,14 +79,7 @@ ts_rd AS (
 ts_wide AS (
     SELECT {SEG}, date_time,
            {_PIVOT}
-    FROM ts_rd GROUP BY {SEG}, date_time),
-ts_temp AS (
-    SELECT s.test_id, s.channel_id, s.window_seq, s.db_pos, a.date_time,
-           arg_min_null(CASE WHEN lower(CAST(a.data_value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE a.data_value END, a.seq) AS temp
-    FROM aux_readings a JOIN ts_segs s ON a.db = s.db AND a.aux_ch_id = s.channel_id
-     AND a.date_time > s.lo_tick AND a.date_time < s.hi_tick
-    WHERE a.data_type = 1
-    GROUP BY s.test_id, s.channel_id, s.window_seq, s.db_pos, a.date_time),
+    FROM ts_rd GROUP BY {SEG}, date_time),""" + _aux_cte("ts_temp", 1, "temp") + auxv_cte + f""",
 ts_st0 AS (
     SELECT s.test_id, s.channel_id, s.window_seq, s.db_pos, e.step_id, e.cycle_id,
            min(e.date_time) AS date_time
@@ -72,20 +95,20 @@ ts_keys AS (
     SELECT {SEG}, date_time FROM ts_wide
     UNION SELECT {SEG}, min_tick FROM ts_stats WHERE NOT ({_ALL_PRESENT})
     UNION SELECT {SEG}, date_time FROM ts_temp
-    UNION SELECT {SEG}, date_time FROM ts_st),
+    UNION SELECT {SEG}, date_time FROM ts_st{auxv_key}),
 ts_aligned AS (
     SELECT k.test_id, k.channel_id, k.window_seq, k.db_pos, k.date_time,
-           {", ".join(f"w.m{c}" for c in _CODES)}, t.temp, st.step_id, st.cycle_id,
+           {", ".join(f"w.m{c}" for c in _CODES)}, t.temp{auxv_col}, st.step_id, st.cycle_id,
            CASE WHEN st.step_id IS NOT NULL THEN k.date_time END AS marker,
            {", ".join(f"g.has{c}" for c in _CODES)}
     FROM ts_keys k
     JOIN ts_stats g ON {_on("g", "k")}
     LEFT JOIN ts_wide w ON {_on("w", "k")} AND w.date_time = k.date_time
     LEFT JOIN ts_temp t ON {_on("t", "k")} AND t.date_time = k.date_time
-    LEFT JOIN ts_st st ON {_on("st", "k")} AND st.date_time = k.date_time),
+    LEFT JOIN ts_st st ON {_on("st", "k")} AND st.date_time = k.date_time{auxv_join}),
 ts_filled AS (
     SELECT *,
-           {_FILL}
+           {_fill(extended)}
     FROM ts_aligned
     WINDOW run AS (PARTITION BY {SEG} ORDER BY date_time
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
@@ -104,15 +127,20 @@ SELECT w.name, f.test_id, f.channel_id,
        (f.date_time - f.f_marker) / 1e7 AS Step_Time,
        f.f_step_id AS Step_Index,
        f.f_cycle_id AS Cycle_Index,
-       {_OUT},
-       f.f_temp AS Temperature
+       {_OUT}{ext_out},
+       f.f_temp AS Temperature{auxv_out}
 FROM ts_filled f
 JOIN ts_origin o ON o.test_id = f.test_id AND o.channel_id = f.channel_id AND o.window_seq = f.window_seq
 JOIN work_list w ON w.test_id = f.test_id AND w.channel_id = f.channel_id
 WHERE f.step_id IS NULL)"""
 
+
+SERIES_CTE = series_cte()
+
 CHANNEL_TIMESERIES = "WITH " + SERIES_CTE + " SELECT * FROM series"
 
+PROJECT_EXTENDED = "WITH " + series_cte(extended=True) + " SELECT * FROM series"
+
 SUMMARY_CTE = SERIES_CTE + """,
 cycle_summary AS (
     SELECT name, test_id, channel_id, Cycle_Index,

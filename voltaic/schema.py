@@ -39,6 +39,12 @@ SERIES_COLUMNS = [
     "Temperature",
 ]
 
+# Columns of the extended series layout, in file order after Data_Point.
+EXTENDED_SERIES_COLUMNS = [
+    *SERIES_COLUMNS[:-1], "Is_FC_Data", "AC_Impedance", "ACI_Phase_Angle",
+    "Temperature", "Aux_Voltage",
+]
+
 # Columns of the per-cycle summary, in file order after Cycle_Index.
 SUMMARY_COLUMNS = [
     "Test_Time", "DateTime", "Mean_Charge_Current", "Mean_Discharge_Current",
