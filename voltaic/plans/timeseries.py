@@ -89,10 +89,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def series_segments(tables: CyclerTables, now: int, items: DataFrame) -> DataFrame:
-    """Segments of the given work items, with exact (possibly extended) bounds."""
+    """Segments of the given work items (name, test_id, channel_id), with exact
+    (possibly extended) bounds and the item's name."""
     ext = extend_stop_time(tables.run_windows, tables.step_events)
-    return (assign_segments(ext, now)
-            .join(items.select(*CHANNEL_KEY).distinct(), CHANNEL_KEY, "left_semi"))
+    return assign_segments(ext, now).join(items.select("name", *CHANNEL_KEY), CHANNEL_KEY)
 
 
 def live_segments(tables: CyclerTables, segments: DataFrame, segment_rows: int,
@@ -154,7 +154,7 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
     return readings.unionByName(temps).unionByName(steps).unionByName(anchors)
 
 
-def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: DataFrame,
+def build_series(tables: CyclerTables, live: DataFrame, live_rows: int,
                  options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """The series of the live segments (see the module docstring)."""
     codes = list(METRIC_CODES)
@@ -192,8 +192,7 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int, items: D
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     chunks = chunks.withColumn("_origin", F.first("_min_tick").over(first_row))
     has_cols = [has_code_column(c) for c in codes]
-    chunks = (chunks.join(live.select(*SEGMENT_KEY, *has_cols), SEGMENT_KEY)
-              .join(items.select("name", *CHANNEL_KEY), CHANNEL_KEY))
+    chunks = chunks.join(live.select(*SEGMENT_KEY, "name", *has_cols), SEGMENT_KEY)
     carry = chunks.select(*_CHUNK_KEY, "name", "_origin", "_offset", *has_cols,
                           *[f"_in_{c}" for c in fill], *[f"_head_{c}" for c in fill])
 
@@ -238,4 +237,4 @@ def channel_timeseries(tables: CyclerTables, now: int, items: DataFrame | None =
     items = items.select("name", *CHANNEL_KEY)
     segments = materialize(series_segments(tables, now, items))
     live = materialize(live_segments(tables, segments, segments.count(), options))
-    return build_series(tables, live, live.count(), items, options)
+    return build_series(tables, live, live.count(), options)
