@@ -99,3 +99,9 @@ def test_series_plan_variants_match_reference_sql(spark, data_dir, options):
     root = os.path.join(data_dir, "sf0.01")
     _check(spark, lambda s, r: jobs.channel_timeseries(s, r, options=options),
            timeseries_sql.CHANNEL_TIMESERIES, root)
+
+
+def test_asof_join_with_small_chunks_matches_reference_sql(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    _check(spark, lambda s, r: jobs.shelf_asof_join(s, r, chunk_rows=40),
+           segments_sql.SHELF_ASOF_JOIN, root)

@@ -299,17 +299,19 @@ def shelf_temperatures(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -
 def _cell_and_shelves(spark: SparkSession, root: str, now: int):
     t = tables(spark, root)
     s, n = _segments(t, now)
-    return seg.scan_aux(t.aux_readings, s, n), seg.shelf_temperatures(t.aux_readings, s, n)
+    return seg.scan_aux(t.aux_readings, s, n), seg.shelf_temperatures(t.aux_readings, s, n), n
 
 
 def shelf_exact_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Cell and both shelf temperatures where all three share a tick."""
-    return auxiliary.shelf_exact_join(*_cell_and_shelves(spark, root, now))
+    cell, shelves, _ = _cell_and_shelves(spark, root, now)
+    return auxiliary.shelf_exact_join(cell, shelves)
 
 
-def shelf_asof_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+def shelf_asof_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
+                    chunk_rows: int = auxiliary.DEFAULT_ASOF_CHUNK_ROWS) -> DataFrame:
     """Each cell temperature with the last earlier reading of each shelf sensor."""
-    return auxiliary.shelf_asof_join(*_cell_and_shelves(spark, root, now))
+    return auxiliary.shelf_asof_join(*_cell_and_shelves(spark, root, now), chunk_rows=chunk_rows)
 
 
 # Export state and passes ------------------------------------------------------

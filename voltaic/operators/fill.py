@@ -88,3 +88,23 @@ def chunk_offsets(chunks: DataFrame, group: Sequence[str], order: Sequence[str],
     before = (Window.partitionBy(*group).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     return chunks.withColumn(alias, F.coalesce(F.sum(count).over(before), F.lit(0)).cast("long"))
+
+
+def adaptive_chunks(rows: DataFrame, group: Sequence[str], tick: str, target_rows: int,
+                    group_count: int, max_broadcast_groups: int = 1_000_000,
+                    alias: str = "_chunk") -> DataFrame:
+    """Add a chunk number so that each group's ticks are cut into ranges of
+    about `target_rows` rows: the group's tick span is divided by its row
+    count. The per-group statistics are one small partial aggregation (one
+    row per group); `group_count` bounds its size and decides whether it is
+    broadcast."""
+    stats = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min(tick).alias("_t0"),
+                                     F.max(tick).alias("_t1"))
+    span = (F.col("_t1") - F.col("_t0") + 1).cast("double")
+    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")))
+    stats = stats.select(*group, "_t0", width.cast("long").alias("_w"))
+    if group_count <= max_broadcast_groups:
+        stats = F.broadcast(stats)
+    return (rows.join(stats, list(group))
+            .withColumn(alias, F.expr(f"({tick} - _t0) div _w"))
+            .drop("_t0", "_w"))

@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.operators.fill import chunk_carry, chunk_edges, local_fill, resolve_fill
-from voltaic.schema import SEGMENT_KEY, TICKS_PER_SECOND
+from voltaic.operators.fill import (adaptive_chunks, chunk_carry, chunk_edges, local_fill,
+                                   resolve_fill)
+from voltaic.schema import SEGMENT_KEY
 
-DEFAULT_ASOF_CHUNK_TICKS = 86_400 * TICKS_PER_SECOND
+DEFAULT_ASOF_CHUNK_ROWS = 1_000_000
 
 
 def _sensor(shelves: DataFrame, sensor: int, alias: str) -> DataFrame:
@@ -34,11 +35,12 @@ def shelf_exact_join(cell: DataFrame, shelves: DataFrame) -> DataFrame:
             .join(_sensor(shelves, 2, "Shelf_Temp2"), [*SEGMENT_KEY, "date_time"]))
 
 
-def shelf_asof_join(cell: DataFrame, shelves: DataFrame,
-                    chunk_ticks: int = DEFAULT_ASOF_CHUNK_TICKS) -> DataFrame:
+def shelf_asof_join(cell: DataFrame, shelves: DataFrame, segment_rows: int,
+                    chunk_rows: int = DEFAULT_ASOF_CHUNK_ROWS) -> DataFrame:
     """Each cell reading with the latest reading of each shelf sensor strictly
     before its tick (its value, even a null one); cell rows lacking an earlier
-    reading of either sensor are dropped."""
+    reading of either sensor are dropped. `segment_rows` is the number of
+    segments, which bounds the per-segment chunk table."""
     nan = F.lit(float("nan"))
     no_value = F.lit(None).cast("double")
     cells = cell.select(*SEGMENT_KEY, "date_time", F.lit(0).alias("_side"), "Temperature",
@@ -52,9 +54,8 @@ def shelf_asof_join(cell: DataFrame, shelves: DataFrame,
     keys = [*SEGMENT_KEY, "_chunk"]
     order = ["date_time", "_side"]
     cols = ["_s1", "_s2"]
-    rows = (cells.unionByName(shelf)
-            .withColumn("_chunk", F.expr(f"date_time div {int(chunk_ticks)}"))
-            .repartition(*keys))
+    rows = adaptive_chunks(cells.unionByName(shelf), SEGMENT_KEY, "date_time", chunk_rows,
+                           segment_rows).repartition(*keys)
     chunks = rows.groupBy(*keys).agg(*chunk_edges(cols, "date_time"))
     chunks = chunk_carry(chunks, SEGMENT_KEY, "_chunk", cols, backward=False)
     filled = local_fill(rows, keys, order, cols)

@@ -21,10 +21,16 @@ def read_fact(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
-def store_fact(df: DataFrame, path: str) -> None:
-    """Write a fact table partitioned by db (one folder per database)."""
-    df.repartition("db").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("db").parquet(path)
+def store_fact(df: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+    """Write a fact table partitioned by db (one folder per database).
+
+    Every task writes its own rows (sorted by db, so one file is open at a
+    time); nothing is shuffled by db, so a database holding most rows is still
+    written by all tasks. Files are capped at `max_records_per_file` rows."""
+    (df.sortWithinPartitions("db").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", int(max_records_per_file))
+     .partitionBy("db").parquet(path))
 
 
 def fact_profile(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
