@@ -77,11 +77,17 @@ def write_metadata(items: DataFrame, run_windows: DataFrame, path: str) -> None:
     write_partitioned_csv(rows, path, ["window_seq"], plain_columns=doubles)
 
 
-def write_series(series: DataFrame, path: str) -> None:
+# Rows of one series file at most: a longer series is cut into blocks of
+# consecutive Data_Point values written by different tasks.
+SERIES_ROWS_PER_FILE = 4_000_000
+
+
+def write_series(series: DataFrame, path: str, rows_per_file: int = SERIES_ROWS_PER_FILE) -> None:
     cols = ["name", "Data_Point", *SERIES_COLUMNS]
     doubles = [f.name for f in series.schema.fields if f.dataType.typeName() == "double"]
     write_partitioned_csv(series.select(*[F.col(f"`{c}`") for c in cols]), path,
-                          ["Data_Point"], plain_columns=doubles)
+                          ["Data_Point"], plain_columns=doubles,
+                          block=F.expr(f"Data_Point div {int(rows_per_file)}"))
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
