@@ -133,7 +133,7 @@ def test_shelf_reading_at_cell_tick(spark):
     shelves = seg.shelf_temperatures(t.aux_readings, segs, 1)
     exact = auxiliary.shelf_exact_join(cell, shelves).collect()
     assert [(r["Temperature"], r["Shelf_Temp"], r["Shelf_Temp2"]) for r in exact] == [(30.0, 21.0, 23.0)]
-    asof = auxiliary.shelf_asof_join(cell, shelves, 1, chunk_rows=1).collect()
+    asof = auxiliary.shelf_asof_join(t.aux_readings, segs, 1, chunk_rows=1).collect()
     assert [(r["Temperature"], r["Shelf_Temp"], r["Shelf_Temp2"]) for r in asof] == [(30.0, 20.0, None)]
 
 
@@ -143,5 +143,5 @@ def test_shelf_asof_drops_cells_without_earlier_reading(spark):
     segs = windows.assign_segments(windows.extend_stop_time(t.run_windows, t.step_events), NOW)
     cell = seg.scan_aux(t.aux_readings, segs, 1)
     shelves = seg.shelf_temperatures(t.aux_readings, segs, 1)
-    assert auxiliary.shelf_asof_join(cell, shelves, 1).count() == 0
+    assert auxiliary.shelf_asof_join(t.aux_readings, segs, 1).count() == 0
     assert shelves.where(F.col("sensor") == 2).count() == 1

@@ -311,7 +311,9 @@ def shelf_exact_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW) ->
 def shelf_asof_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
                     chunk_rows: int = auxiliary.DEFAULT_ASOF_CHUNK_ROWS) -> DataFrame:
     """Each cell temperature with the last earlier reading of each shelf sensor."""
-    return auxiliary.shelf_asof_join(*_cell_and_shelves(spark, root, now), chunk_rows=chunk_rows)
+    t = tables(spark, root)
+    s, n = _segments(t, now)
+    return auxiliary.shelf_asof_join(t.aux_readings, s, n, chunk_rows=chunk_rows)
 
 
 # Export state and passes ------------------------------------------------------

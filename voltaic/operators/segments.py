@@ -131,14 +131,19 @@ def filter_channel_range(readings: DataFrame, windows: DataFrame, window_rows: i
                     "data_value"))
 
 
-def shelf_temperatures(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
-                       code: int = AUX_TEMPERATURE) -> DataFrame:
-    """The two shelf sensors of each segment's channel band, de-duplicated
-    per (segment, sensor, tick) by lowest seq."""
+def scan_sensors(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
+                 code: int = AUX_TEMPERATURE, with_cell: bool = False) -> DataFrame:
+    """Readings of one code from the two shelf sensors of each segment's
+    channel band (sensor 1 and 2) and, `with_cell`, from the cell's own sensor
+    (sensor 0), repeats kept. One interval join serves all sensors: each
+    segment is listed once per sensor id. Columns: the segment key (with the
+    cell's channel), sensor, aux_ch_id, date_time, seq, data_value."""
     id1, id2 = shelf_sensor_ids("channel_id")
-    sensors = segments.select(*SEG_BOUNDS, F.explode(F.array(
-        F.struct(F.lit(1).alias("sensor"), id1.alias("aux_ch_id")),
-        F.struct(F.lit(2).alias("sensor"), id2.alias("aux_ch_id")))).alias("_s"))
+    targets = [F.struct(F.lit(1).alias("sensor"), id1.alias("aux_ch_id")),
+               F.struct(F.lit(2).alias("sensor"), id2.alias("aux_ch_id"))]
+    if with_cell:
+        targets.insert(0, F.struct(F.lit(0).alias("sensor"), F.col("channel_id").alias("aux_ch_id")))
+    sensors = segments.select(*SEG_BOUNDS, F.explode(F.array(*targets)).alias("_s"))
     sensors = sensors.select(*SEGMENT_KEY, "db", "lo_tick", "hi_tick",
                              F.col("_s.sensor").cast("int").alias("sensor"),
                              F.col("_s.aux_ch_id").alias("aux_ch_id"),
@@ -147,8 +152,16 @@ def shelf_temperatures(aux_readings: DataFrame, segments: DataFrame, segment_row
     sensors = sensors.drop("channel_id").withColumn("channel_id", F.col("aux_ch_id"))
     facts = (aux_readings.where(F.col("data_type") == int(code))
              .select("db", F.col("aux_ch_id").alias("_sensor_ch"), "date_time", "seq", "data_value"))
-    scanned = assign_to_segments(facts, sensors, segment_rows=2 * segment_rows,
+    scanned = assign_to_segments(facts, sensors, segment_rows=len(targets) * segment_rows,
                                  channel_col="_sensor_ch")
-    return (scanned.groupBy("test_id", F.col("cell_channel_id").alias("channel_id"), "window_seq",
-                            "db_pos", "sensor", "aux_ch_id", "date_time")
+    return scanned.select("test_id", F.col("cell_channel_id").alias("channel_id"), "window_seq",
+                          "db_pos", "sensor", "aux_ch_id", "date_time", "seq", "data_value")
+
+
+def shelf_temperatures(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
+                       code: int = AUX_TEMPERATURE) -> DataFrame:
+    """The two shelf sensors of each segment's channel band, de-duplicated
+    per (segment, sensor, tick) by lowest seq."""
+    return (scan_sensors(aux_readings, segments, segment_rows, code)
+            .groupBy(*SEGMENT_KEY, "sensor", "aux_ch_id", "date_time")
             .agg(F.min_by("data_value", "seq").alias("value")))

@@ -5,9 +5,9 @@ keeps the ticks where the cell and both shelf sensors logged; `shelf_asof_join`
 pairs every cell reading with the latest reading of each shelf sensor strictly
 before it.
 
-The as-of join is a union of cell and shelf rows ordered by (tick, side) with
-cell rows first on equal ticks, and a running `last(value, ignorenulls)`; no
-inequality join is formed. The scan is split into tick chunks per segment
+The as-of join orders cell and shelf rows by (tick, side) with cell rows first
+on equal ticks and takes a running `last(value, ignorenulls)`; no inequality
+join is formed. The scan is split into tick chunks per segment
 with a small carry table between chunks (see `operators.fill`).
 """
 
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from voltaic.operators.fill import (adaptive_chunks, chunk_carry, chunk_edges, local_fill,
                                    resolve_fill)
-from voltaic.schema import SEGMENT_KEY
+from voltaic.operators.segments import scan_sensors
+from voltaic.schema import AUX_TEMPERATURE, SEGMENT_KEY
+from voltaic.session import checkpoint_root
 
 DEFAULT_ASOF_CHUNK_ROWS = 1_000_000
 
@@ -35,27 +37,40 @@ def shelf_exact_join(cell: DataFrame, shelves: DataFrame) -> DataFrame:
             .join(_sensor(shelves, 2, "Shelf_Temp2"), [*SEGMENT_KEY, "date_time"]))
 
 
-def shelf_asof_join(cell: DataFrame, shelves: DataFrame, segment_rows: int,
+def shelf_asof_join(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
+                    code: int = AUX_TEMPERATURE,
                     chunk_rows: int = DEFAULT_ASOF_CHUNK_ROWS) -> DataFrame:
-    """Each cell reading with the latest reading of each shelf sensor strictly
-    before its tick (its value, even a null one); cell rows lacking an earlier
-    reading of either sensor are dropped. `segment_rows` is the number of
-    segments, which bounds the per-segment chunk table."""
+    """Each cell temperature (one per tick, lowest seq) with the latest
+    reading of each shelf sensor strictly before its tick (its value, even a
+    null one); cell rows lacking an earlier reading of either sensor are
+    dropped. `segments` has the segment key and bounds; `segment_rows` is its
+    row count, which decides the interval join and bounds the chunk table.
+
+    Cell and shelf readings come from one scan of the auxiliary table. They
+    are shuffled once by (segment, chunk), de-duplicated on that partitioning
+    and checkpointed, so the chunk table and the running fill read the rows
+    without scanning or shuffling again."""
+    keys = [*SEGMENT_KEY, "_chunk"]
+    raw = scan_sensors(aux_readings, segments, segment_rows, code, with_cell=True)
+    deduped = (adaptive_chunks(raw, SEGMENT_KEY, "date_time", chunk_rows, segment_rows)
+               .repartition(*keys)
+               .groupBy(*keys, "date_time", "sensor")
+               .agg(F.min_by("data_value", "seq").alias("value")))
+    # Values are null only where no reading exists: a shelf reading whose value
+    # is null (NaN in the source) is carried as NaN and turned back into null.
     nan = F.lit(float("nan"))
     no_value = F.lit(None).cast("double")
-    cells = cell.select(*SEGMENT_KEY, "date_time", F.lit(0).alias("_side"), "Temperature",
-                        no_value.alias("_s1"), no_value.alias("_s2"))
-    # Values are null only where no reading exists: a reading whose value is
-    # null (NaN in the source) is carried as NaN and turned back into null.
-    shelf = shelves.select(*SEGMENT_KEY, "date_time", F.lit(1).alias("_side"),
-                           no_value.alias("Temperature"),
-                           F.when(F.col("sensor") == 1, F.coalesce("value", nan)).alias("_s1"),
-                           F.when(F.col("sensor") == 2, F.coalesce("value", nan)).alias("_s2"))
-    keys = [*SEGMENT_KEY, "_chunk"]
+    sensor = F.col("sensor")
+    rows = deduped.select(*keys, "date_time",
+                          F.when(sensor == 0, F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+                          F.when(sensor == 0, F.col("value")).alias("Temperature"),
+                          F.when(sensor == 1, F.coalesce("value", nan)).alias("_s1"),
+                          F.when(sensor == 2, F.coalesce("value", nan)).alias("_s2"))
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+
     order = ["date_time", "_side"]
     cols = ["_s1", "_s2"]
-    rows = adaptive_chunks(cells.unionByName(shelf), SEGMENT_KEY, "date_time", chunk_rows,
-                           segment_rows).repartition(*keys)
     chunks = rows.groupBy(*keys).agg(*chunk_edges(cols, "date_time"))
     chunks = chunk_carry(chunks, SEGMENT_KEY, "_chunk", cols, backward=False)
     filled = local_fill(rows, keys, order, cols)
