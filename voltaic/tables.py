@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,15 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> Da
     return out
 
 
-@dataclass(frozen=True)
 class CyclerTables:
     """Catalog, fact and state tables as DataFrames.
 
     Fact tables carry a `db` column naming the result database each row came
     from; `seq` is the source row number used to break duplicate ties.
+
+    A table may be given as a DataFrame or as a function returning one; the
+    function is called on first use, so a job that reads three tables does
+    not open (and infer the schema of) the other five.
     """
 
     tests: DataFrame
@@ -43,12 +46,26 @@ class CyclerTables:
     export_state: DataFrame
     excluded_tests: DataFrame
 
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        if set(tables) != set(TABLE_SCHEMAS):
+            raise ValueError(f"expected tables {sorted(TABLE_SCHEMAS)}, got {sorted(tables)}")
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = self.__dict__.get("_tables")
+        if tables is None or name not in tables:
+            raise AttributeError(name)
+        value = tables[name]
+        if not isinstance(value, DataFrame):
+            value = tables[name] = value()
+        return value
+
     @property
     def spark(self) -> SparkSession:
         return self.tests.sparkSession
 
     def with_tables(self, **tables: DataFrame) -> "CyclerTables":
-        return replace(self, **tables)
+        return CyclerTables(**{**self._tables, **tables})
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "CyclerTables":
@@ -61,12 +78,15 @@ class CyclerTables:
     def from_parquet(cls, spark: SparkSession, root: str,
                      paths: dict[str, str] | None = None) -> "CyclerTables":
         """Read every table from `<root>/<name>.parquet` (a file or a directory,
-        e.g. facts partitioned by db); `paths` overrides single tables."""
+        e.g. facts partitioned by db); `paths` overrides single tables. Each
+        table is opened on first use."""
         paths = dict(paths or {})
-        frames = {}
-        for name in TABLE_SCHEMAS:
+
+        def loader(name: str, schema: T.StructType) -> Callable[[], DataFrame]:
             path = paths.get(name) or os.path.join(root, f"{name}.parquet")
             if not path.endswith(".parquet") and not paths.get(name):
                 path = os.path.join(root, name)
-            frames[name] = spark.read.parquet(path)
-        return cls.from_frames(**frames)
+            return lambda: conform(spark.read.parquet(path), schema,
+                                   keep_extra=(name == "run_windows"))
+
+        return cls(**{name: loader(name, schema) for name, schema in TABLE_SCHEMAS.items()})
