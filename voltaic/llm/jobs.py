@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import chat, fingerprints, packing, quality, token_files, toxicity, url_filters
+from voltaic.llm import (chat, fingerprints, mixing, near_dedup, packing, quality, repeats, token_files,
+                         toxicity, url_filters)
 from voltaic.session import work_dir
 
 # Sites by top-level domain and language section, and hosts known for spam.
@@ -21,6 +22,8 @@ URL_RULES = [
     *[url_filters.host_word_rule(w) for w in ("spam-farm", "casino", "porn", "warez")],
 ]
 TOXIC_SCORE = 0.3
+# Shares of all tokens that each language is to have.
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,6 +40,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.edit_sensitivity(_table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Cut passages of 50 bytes or more that an earlier document holds."""
+    return repeats.repeat_digest(_table(spark, root, "documents"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filters.judge_urls(_table(spark, root, "pages"), URL_RULES)
@@ -62,11 +70,30 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group near-duplicate documents and keep one of each group."""
+    return near_dedup.near_duplicates(_table(spark, root, "documents"))
+
+
 def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Render every logged conversation that is not the beginning of a longer one."""
     return chat.chat_transcripts(_table(spark, root, "conversations"))
 
 
+def languages_of_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents of good quality, with their language as domain."""
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    return docs.join(good, "doc_id", "left_semi").select("doc_id", "text", F.col("lang").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take each document so that every language gets its share of tokens."""
+    docs = _table(spark, root, "documents")
+    labelled = languages_of_labelled(docs, _table(spark, root, "labels"))
+    plan = mixing.fit_mixture(docs, labelled, LANGUAGE_TARGETS)
+    return mixing.with_rates(docs.select("doc_id", "text"), plan).drop("text")
+
+
 def token_files_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token files, read them back and sum up each document."""
     path = work_dir(spark, "token-files")

@@ -220,3 +220,15 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                                 "evidence": [e for _, e in scored]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, evidence array<long>")
+
+
+def drop_toxic(docs: DataFrame, index: ExampleIndex, threshold: float) -> DataFrame:
+    """The documents that score below `threshold`, in the same columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        count = TermCounter(shared.value.terms)
+        return pd.Series([shared.value.score(count(t))[0] for t in texts], dtype=float)
+
+    return docs.where(score("text") < threshold)
