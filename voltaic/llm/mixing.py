@@ -19,12 +19,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.llm.quality import shares, with_text_counts
+from voltaic.llm.quality import COMMON_WORDS
 from voltaic.llm.storage import staged
 
 MAX_LABELLED = 20_000
 MAX_STEPS = 60
 TOLERANCE = 0.002
+# a to z, and the letters with accents of Western European languages.
+LETTERS = [*range(0x61, 0x7B), *range(0xDF, 0x100)]
 
 
 @dataclass
@@ -61,10 +63,23 @@ def _with_domains(docs: DataFrame, plan: MixturePlan) -> DataFrame:
 
 def _featured(docs: DataFrame) -> DataFrame:
     """The documents as a struct `doc`, their word counts and the classifier's features: the
-    shares of character classes and of common words."""
-    counted = with_text_counts(docs.select(F.struct("*").alias("doc"), F.col("text").alias("text")))
-    return counted.select("doc", F.col("n_words").alias("tokens"),
-                          array_to_vector(F.concat(shares("classes"), shares("common"))).alias("features"))
+    shares of letters (case aside) and of frequent function words."""
+    common = {w: i for i, w in enumerate(COMMON_WORDS)}
+
+    @F.pandas_udf("tokens long, features array<double>")
+    def measured(texts: pd.Series) -> pd.DataFrame:
+        sizes, found = [], []
+        for text in texts:
+            words = (text or "").lower().split()
+            used = np.bincount([common[w] for w in words if w in common], minlength=len(common))
+            letters = np.frombuffer("".join(words).encode("latin-1", "replace"), np.uint8)
+            spread = np.bincount(letters, minlength=256)[LETTERS]
+            sizes.append(len(words))
+            found.append(np.concatenate([used / max(len(words), 1), spread / max(len(letters), 1)]))
+        return pd.DataFrame({"tokens": sizes, "features": found})
+
+    return (docs.select(F.struct("*").alias("doc"), measured("text").alias("m"))
+            .select("doc", "m.tokens", array_to_vector("m.features").alias("features")))
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, lowest: float = 0.0,

@@ -39,25 +39,27 @@ def _kept_chars(text: str, pattern: str) -> Column:
 def with_repeat_words(df: DataFrame, words: str, name: str) -> DataFrame:
     """Add how many words stand in three-word runs that the text holds twice or more.
 
-    Runs are sorted by hash with their positions, so equal ones are neighbours; the
-    sorted positions of repeated runs then give the words they cover.
+    Most texts repeat no run and end there. In the others runs are sorted by hash with their
+    positions, so equal ones are neighbours; the sorted positions of repeated runs then give
+    the words they cover.
     """
-    hashes, runs, at = f"{name}_hashes", f"{name}_runs", f"{name}_at"
+    hashes, runs, placed, at = (f"{name}_{x}" for x in ("hashes", "runs", "placed", "at"))
     df = df.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
-    df = df.withColumn(runs, F.when(F.size(hashes) >= 3, F.sort_array(F.transform(
+    df = df.withColumn(runs, F.when(F.size(hashes) >= 3, F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(hashes) - 3, F.lit(0))),
-        lambda i: F.struct(F.xxhash64(*[F.get(hashes, i + k) for k in range(3)]).alias("run"),
-                           i.alias("at"))))))
+        lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(3)]))))
+    df = df.withColumn(placed, F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(
+        F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))
 
-    def repeated(run: Column, i: Column) -> Column:
-        return F.when((F.get(runs, i + 1)["run"] == run["run"]) | (F.get(runs, i - 1)["run"] == run["run"]),
-                      run["at"])
+    def repeated(x: Column, i: Column) -> Column:
+        return F.when((F.get(placed, i + 1)["run"] == x["run"]) | (F.get(placed, i - 1)["run"] == x["run"]),
+                      x["at"])
 
-    df = df.withColumn(at, F.sort_array(F.array_compact(F.transform(runs, repeated))))
+    df = df.withColumn(at, F.sort_array(F.array_compact(F.transform(placed, repeated))))
     covered = F.aggregate(at, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
                           lambda seen, i: F.struct((seen["n"] + F.least(F.lit(3), i - seen["last"])).alias("n"),
                                                    i.alias("last")), lambda seen: seen["n"])
-    return df.withColumn(name, F.coalesce(covered, F.lit(0)).cast("long")).drop(hashes, runs, at)
+    return df.withColumn(name, F.coalesce(covered, F.lit(0)).cast("long")).drop(hashes, runs, placed, at)
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
@@ -68,27 +70,28 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("words", F.filter(F.split("text", SPACE), lambda w: w != ""))
     docs = docs.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     docs = with_repeat_words(docs, "words", "n_repeat_words")
+    # Each common word becomes one letter, so that counting it is counting that letter.
+    letters = "".join(chr(0x100 + i) for i in range(len(COMMON_WORDS)))
+    short = F.filter("words", lambda w: F.octet_length(w) <= max(len(w.encode()) for w in COMMON_WORDS))
+    coded = F.array_join(F.transform(short, lambda w: F.substring(
+        F.lit("-" + letters), F.array_position(F.lit(COMMON_WORDS), F.lower(w)).cast("int") + 1, F.lit(1))), "")
     docs = docs.withColumns({
         "n_words": F.size("words").cast("long"),
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
-        "n_symbols": _kept_chars("text", SYMBOLS).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "capitals": _kept_chars("text", r"\p{Lu}"), "digits": _kept_chars("text", r"\p{N}"),
-        "marks": _kept_chars("text", r"\p{P}&&[^#*%&]"),
-        "hits": F.filter(F.transform("words", lambda w: F.array_position(F.lit(COMMON_WORDS), F.lower(w))),
-                         lambda at: at > 0)})
-    rest = F.col("word_chars") - F.col("n_symbols") - F.col("capitals") - F.col("digits") - F.col("marks")
+        "marked": F.regexp_replace("text", r"[^\p{Lu}\p{N}\p{P}\p{S}]+", ""),
+        "coded": F.replace(coded, F.lit("-"), F.lit(""))})
+    docs = docs.withColumns({
+        "n_symbols": _kept_chars("marked", SYMBOLS).cast("long"),
+        "capitals": _kept_chars("marked", r"\p{Lu}"), "digits": _kept_chars("marked", r"\p{N}")})
+    marks = F.length("marked") - F.col("n_symbols") - F.col("capitals") - F.col("digits")
     docs = docs.withColumn("classes", F.array(*[c.cast("double") for c in (
-        F.greatest(rest, F.lit(0)), F.col("capitals"), F.col("digits"), F.col("marks"), F.col("n_symbols"),
+        F.col("word_chars") - F.length("marked"), F.col("capitals"), F.col("digits"), marks, F.col("n_symbols"),
         F.length("text") - F.col("word_chars"))]))
-
-    def count_of(word: int) -> Column:
-        return F.size(F.filter("hits", lambda at: at == word + 1))
-
-    common = [count_of(i) for i in range(len(COMMON_WORDS))]
+    common = [F.length("coded") - F.length(F.replace("coded", F.lit(x), F.lit(""))) for x in letters]
     docs = docs.withColumn("common", F.array(*[c.cast("double") for c in
-                                               (*common, F.col("n_words") - F.size("hits"))]))
-    return docs.drop("text", "words", "lines", "capitals", "digits", "marks", "hits")
+                                               (*common, F.col("n_words") - F.length("coded"))]))
+    return docs.drop("text", "words", "lines", "marked", "coded", "capitals", "digits")
 
 
 def shares(histogram: str) -> Column:
