@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from struct import Struct
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
 BLOCK_STARTS = 64
+MARK_BITS = 48
 SORTED_BYTES = 4_000_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -46,9 +48,8 @@ def window_marks(data: np.ndarray) -> np.ndarray:
     h = {1: _LETTER[data]}
     for size in (1, 2, 4, 8):
         h[2 * size] = join(h[size], h[size], size, size)
-    grams = join(h[16], h[4], 16, 4)
-    grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    low, width = grams ^ grams >> np.uint64(32), 1
+    grams = (h[GRAM] ^ h[GRAM] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    low, width = grams >> np.uint64(64 - MARK_BITS), 1
     while width < LENGTH - GRAM + 1:
         step = min(width, LENGTH - GRAM + 1 - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
@@ -138,8 +139,11 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
 
 
 _MARK = "doc_id long, mark long"
-_BLOCK = "mark long, block binary, doc_id long, same_text long, start int, stop int"
-_SPAN = "doc_id long, same_text long, start int, stop int"
+_BLOCK = "mark long, block binary"
+_SPAN = "doc_id long, same_text int, start int, stop int"
+# A block's bytes are followed by where they stand, in an order that sorts by bytes, then document.
+_SIZE, _PLACE = Struct(">H"), Struct(">QiII")
+_SIGN = 2**63
 
 
 def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +161,8 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first: dict[tuple[int, bytes], int] = {}
         rows = []
-        for doc_id, text, same_text, shared in sorted(zip(*(c.to_pylist() for c in batch.columns)),
-                                                      key=lambda r: r[0]):
+        given = [r for r in zip(*(c.to_pylist() for c in batch.columns)) if r[3] and r[0] is not None]
+        for doc_id, text, same_text, shared in sorted(given, key=lambda r: r[0]):
             data = _utf8(text)
             marks = window_marks(data).view(np.int64)
             edges = np.concatenate([[0], np.flatnonzero(np.diff(marks)) + 1, [len(marks)]])
@@ -168,10 +172,11 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start in range(run, end, BLOCK_STARTS):
                     stop = min(end, start + BLOCK_STARTS) + LENGTH - 1
                     block = data[start:stop].tobytes()
+                    place = _PLACE.pack(doc_id + _SIGN, same_text, start, stop)
                     if first.setdefault((mark, block), doc_id) < doc_id:
-                        rows.append((mark ^ doc_id * _SPREAD % 2**62, None, doc_id, same_text, start, stop))
+                        rows.append((mark ^ (doc_id * _SPREAD + start) % 2**MARK_BITS, _SIZE.pack(0) + place))
                     else:
-                        rows.append((mark, block, doc_id, same_text, start, stop))
+                        rows.append((mark, _SIZE.pack(len(block)) + block + place))
         yield _batch(_BLOCK, rows)
 
 
@@ -185,18 +190,20 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compare() -> None:
         owners = np.array([p[0][0] for p in places], np.int64)
-        for found, (owner, *_), same in zip(first_owners(blocks, owners), (p[0] for p in places), places):
-            for start, stop in _spans(np.flatnonzero(found < owner)):
-                spans.extend((owner, text, at + start, at + stop) for _, text, at in same)
+        for found, same in zip(first_owners(blocks, owners), places):
+            for start, stop in _spans(np.flatnonzero(found < same[0][0])):
+                spans.extend((owner, text, at + start, at + stop) for owner, text, at in same)
         blocks.clear()
         places.clear()
 
     for batch in batches:
-        for mark, block, doc_id, same_text, start, stop in zip(*(c.to_pylist() for c in batch.columns)):
-            if block is None:
+        for mark, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            block = packed[_SIZE.size:-_PLACE.size]
+            doc_id, same_text, start, stop = _PLACE.unpack_from(packed, len(packed) - _PLACE.size)
+            doc_id -= _SIGN
+            if not block:
                 spans.append((doc_id, same_text, start, stop))
-                continue
-            if last != (mark, block):
+            elif last != (mark, block):
                 if last and last[0] != mark and size >= SORTED_BYTES:
                     compare()
                     size = 0
@@ -222,17 +229,19 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     doc_id come after none and before none, so they keep all their text; of rows that share
     a doc_id none is the smaller one. No documents give no rows.
     """
-    texts = docs.withColumn("same_text", F.xxhash64("text")).repartition("doc_id")
-    known = texts.where("doc_id is not null and text is not null")
-    marks = known.select("doc_id", "text").mapInArrow(_mark_rows, _MARK)
+    marks = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
+        _mark_rows, _MARK)
     shared = (marks.withColumn("n", F.count("*").over(Window.partitionBy("mark"))).where("n > 1")
               .groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
-    blocks = known.join(shared, "doc_id").select("doc_id", "text", "same_text", "shared").mapInArrow(
+    # Both joins are left joins on the same columns, so that Spark deals the texts once.
+    texts = docs.withColumn("same_text", F.hash("text")).repartition("doc_id")
+    blocks = texts.join(shared, "doc_id", "left").select("doc_id", "text", "same_text", "shared").mapInArrow(
         _block_rows, _BLOCK)
-    spans = (blocks.repartition("mark").sortWithinPartitions("mark", "block", "doc_id")
-             .mapInArrow(_repeated, _SPAN).groupBy("doc_id", "same_text")
-             .agg(F.collect_list(F.struct("start", "stop")).alias("repeats")))
-    return texts.join(spans, ["doc_id", "same_text"], "left").select(*docs.columns, "repeats")
+    spans = (blocks.repartition("mark").sortWithinPartitions("mark", "block")
+             .mapInArrow(_repeated, _SPAN).groupBy("doc_id")
+             .agg(F.collect_list(F.struct("same_text", "start", "stop")).alias("spans")))
+    own = F.filter("spans", lambda x: x["same_text"] == F.col("same_text"))
+    return texts.join(spans, "doc_id", "left").withColumn("repeats", own).select(*docs.columns, "repeats")
 
 
 def _kept(text: str | None, repeats: Iterable[dict] | None) -> tuple[np.ndarray, np.ndarray]:
