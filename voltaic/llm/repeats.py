@@ -221,6 +221,17 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(_SPAN, spans)
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text a smaller one has: doc_id and `copied`, the texts' short
+    hashes. They are not searched, since all their windows are known to go."""
+    keys = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.hash("text").alias("same_text"), F.xxhash64("text").alias("long_hash"), F.length("text").alias("size"))
+    key = ["same_text", "long_hash", "size"]
+    first = keys.groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (keys.join(first, key).where("doc_id > first")
+            .groupBy("doc_id").agg(F.collect_set("same_text").alias("copied")))
+
+
 def with_repeats(docs: DataFrame) -> DataFrame:
     """Add `repeats` to every document: the byte ranges (start, stop) of its text, in no order
     and maybe overlapping, that strings of LENGTH bytes from smaller documents cover.
@@ -229,19 +240,27 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     doc_id come after none and before none, so they keep all their text; of rows that share
     a doc_id none is the smaller one. No documents give no rows.
     """
-    marks = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
-        _mark_rows, _MARK)
+    # All joins are left joins on the same columns, so that Spark deals the texts once.
+    texts = docs.withColumn("same_text", F.hash("text")).repartition("doc_id")
+    copies = _copies(docs)
+    is_copy = F.coalesce(F.array_contains("copied", F.col("same_text")), F.lit(False))
+    marks = (texts.join(copies, "doc_id", "left")
+             .select("doc_id", F.when(~is_copy & F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
+             .mapInArrow(_mark_rows, _MARK))
     shared = (marks.withColumn("n", F.count("*").over(Window.partitionBy("mark"))).where("n > 1")
               .groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
-    # Both joins are left joins on the same columns, so that Spark deals the texts once.
-    texts = docs.withColumn("same_text", F.hash("text")).repartition("doc_id")
-    blocks = texts.join(shared, "doc_id", "left").select("doc_id", "text", "same_text", "shared").mapInArrow(
-        _block_rows, _BLOCK)
+    blocks = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left")
+              .select("doc_id", "text", "same_text", F.when(~is_copy, F.col("shared")).alias("shared"))
+              .mapInArrow(_block_rows, _BLOCK))
     spans = (blocks.repartition("mark").sortWithinPartitions("mark", "block")
              .mapInArrow(_repeated, _SPAN).groupBy("doc_id")
              .agg(F.collect_list(F.struct("same_text", "start", "stop")).alias("spans")))
     own = F.filter("spans", lambda x: x["same_text"] == F.col("same_text"))
-    return texts.join(spans, "doc_id", "left").withColumn("repeats", own).select(*docs.columns, "repeats")
+    size = F.octet_length("text")
+    whole = F.array(F.struct("same_text", F.lit(0).alias("start"), size.alias("stop")))
+    return (texts.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
+            .withColumn("repeats", F.when(is_copy & (size >= LENGTH), whole).otherwise(own))
+            .select(*docs.columns, "repeats"))
 
 
 def _kept(text: str | None, repeats: Iterable[dict] | None) -> tuple[np.ndarray, np.ndarray]:
