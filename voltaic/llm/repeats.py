@@ -28,7 +28,7 @@ LENGTH = 50
 GRAM = 16
 BLOCK_STARTS = 64
 MARK_BITS = 48
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = 0x9E3779B97F4A7C1
@@ -186,7 +186,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans: list[tuple] = []
     blocks: list[bytes] = []
     places: list[list[tuple[int, int, int]]] = []
-    size, last = 0, None
+    size, opened, last = 0, 0, None
 
     def compare() -> None:
         owners = np.array([p[0][0] for p in places], np.int64)
@@ -204,9 +204,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not block:
                 spans.append((doc_id, same_text, start, stop))
             elif last != (mark, block):
-                if last and last[0] != mark and size >= SORTED_BYTES:
-                    compare()
-                    size = 0
+                if last and last[0] != mark:
+                    if len(blocks) == opened + 1:  # a block has nothing to match but others of its mark
+                        size -= len(blocks.pop())
+                        places.pop()
+                    if size >= SORTED_BYTES:
+                        compare()
+                        size = 0
+                    opened = len(blocks)
                 last, size = (mark, block), size + len(block)
                 blocks.append(block)
                 places.append([(doc_id, same_text, start)])
