@@ -49,7 +49,7 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer
     file's own `encode(text, add_special_tokens=False)` gives them."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         letters, merge = _byte_letters(), self.tokenizer.model.tokenize

@@ -43,15 +43,15 @@ def word_terms(word: str) -> list[str]:
 class TermCounter:
     """Counts the known terms of texts; remembers the terms of words it has seen."""
 
-    def __init__(self, terms: list[str], remembered: int = 500_000):
+    def __init__(self, terms: list[str], remembered: int = 200_000):
         self.ids = {t: i for i, t in enumerate(terms)}
         self.remembered = remembered
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
 
-    def _known(self, word: str) -> list[int]:
+    def _known(self, word: str) -> tuple[int, ...]:
         known = self.words.get(word)
         if known is None:
-            known = [self.ids[t] for t in word_terms(word) if t in self.ids]
+            known = tuple([self.ids[t] for t in word_terms(word) if t in self.ids])
             if len(self.words) < self.remembered:
                 self.words[word] = known
         return known
