@@ -21,6 +21,13 @@ ROWS = [
     ("a b _CH1", 3, None, None),
     ("other_CH2", 1, "", -12345678.125),
     ("other_CH2", 2, "plain", 0.1),
+    ("other_CH2", 3, "  x  ", 1.2345678901234567e-9),
+    ("other_CH2", 4, " ", -4e-21),
+    ("other_CH2", 5, "\t", 5e-324),
+    ("other_CH2", 6, "x ", 1.7976931348623157e308),
+    ("other_CH2", 7, "y", 12345678.901234),
+    ("other_CH2", 8, "z", 1e22),
+    ("other_CH2", 9, "0", 0.0),
 ]
 
 

@@ -132,3 +132,12 @@ def test_rerun_after_stop_equals_one_pass(spark, tmp_path, first_pass):
     state = export.run_pass(t, layout, NOW)
     assert _state(state) == _state(first_pass[1])
     assert _files(layout.root) == _files(first_pass[0].root)
+
+
+def test_second_pass_goes_on_from_the_saved_state(spark, tmp_path):
+    """The tables are the same object, with the state from before the first pass."""
+    layout = export.ExportLayout(str(tmp_path))
+    tables = _tables(spark)
+    export.run_pass(tables, layout, NOW)
+    written = {r.name for r in export.plan_pass(tables, layout, NOW).written.collect()}
+    assert written == {"case3_CH4", "case4_CH5", "case6_CH7"}  # those still running

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.builders import make_tables, tick
 from voltaic.plans.export import ExportLayout
 from voltaic.plans.timeseries import channel_timeseries
 from voltaic.schema import SERIES_COLUMNS
@@ -47,3 +48,43 @@ def test_stream_equals_batch_rebuild(spark, data_dir, tmp_path):
             .toPandas())
     problems = compare_frames(got, want)
     assert not problems, problems[:5]
+
+
+def test_event_on_one_channel_and_new_test_refresh_exports(spark, tmp_path):
+    """A late event extends the stop of the test's other channel, and a test added to the
+    catalog between two batches is exported."""
+    def catalog_rows(tests):
+        return make_tables(spark, tests=[(t, 10, f"t{t}") for t in tests],
+                           test_channels=[(t, c) for t in tests for c in (3 * t, 3 * t + 1)],
+                           run_windows=[(t, c, 10, 20, "d1,") for t in tests for c in (3 * t, 3 * t + 1)])
+
+    def events(*rows):
+        return make_tables(spark, step_events=[("d1", t, c, tick(s, 0), s, 1, 1) for t, c, s in rows],
+                           readings=[("d1", c, tick(s, 0), 22, 100 * c + s, 1.0) for c in (3, 4, 6)
+                                     for s in (12, 15, 25)] if len(rows) > 1 else [])
+
+    root = str(tmp_path / "catalog")
+    landed = LandedFacts(*(str(tmp_path / "landing" / t) for t in ("step_events", "readings", "aux_readings")))
+    layout = ExportLayout(str(tmp_path / "exports"))
+
+    def save(tests):
+        tables = catalog_rows(tests)
+        for name in ("tests", "test_channels", "run_windows", "export_state", "excluded_tests"):
+            getattr(tables, name).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+    def refresh(facts):
+        _land(facts, landed, ["d1"])
+        for path in landed.paths().values():
+            os.makedirs(path, exist_ok=True)
+        query = start_refresh(spark, catalog, landed, layout, now=lambda: 1_000)
+        query.awaitTermination(600)
+        assert query.exception() is None
+        rows = read_partitioned_csv(spark, layout.series, SERIES_SCHEMA).groupBy("name").count().collect()
+        return {r["name"]: r["count"] for r in rows}
+
+    save([1])
+    catalog = CyclerTables.from_parquet(spark, root)
+    assert refresh(events((1, 3, 11), (1, 4, 11))) == {"t1_CH4": 2, "t1_CH5": 2}
+    save([1, 2])
+    assert refresh(events((1, 4, 30)))["t1_CH4"] == 3
+    assert refresh(events((2, 6, 11)))["t2_CH7"] == 2

@@ -353,10 +353,14 @@ def detect_stalled(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> Da
     return _stalled(tables(spark, root), now)
 
 
-def upsert_state(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
-    """The saved state with the written items' new rows merged in."""
+def upsert_state(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
+                 out: str | None = None) -> DataFrame:
+    """Merge the written items' new rows into the saved state, save that as a new version
+    and return it."""
     t = tables(spark, root)
-    return st.upsert_state(t.export_state, _stalled(t, now))
+    store = StateStore(spark, out or work_dir(spark, "upsert_state"))
+    store.write(st.upsert_state(store.read(t.export_state), _stalled(t, now)))
+    return store.read()
 
 
 def _layout(spark: SparkSession, name: str, out: str | None) -> export.ExportLayout:
@@ -381,12 +385,12 @@ def export_pass_retry(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
 
 def repeat_pass_stable(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
                        out: str | None = None) -> DataFrame:
-    """Two passes on unchanged input, the second reading the state the first
+    """Two passes on unchanged input, the second going on from the state the first
     saved; returns the state after the second."""
     t = tables(spark, root)
     layout = _layout(spark, "repeat_pass_stable", out)
-    first = export.run_pass(t, layout, now)
-    return export.run_pass(t.with_tables(export_state=first), layout, now)
+    export.run_pass(t, layout, now)
+    return export.run_pass(t, layout, now)
 
 
 def metadata_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -421,8 +425,3 @@ def load_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFr
         fact_io.store_fact(fact_io.read_fact(spark, f"{root}/{table}.parquet", table), path)
         stored[table] = path
     return fact_io.fact_profile(spark, stored)
-
-
-def state_versions(spark: SparkSession, state_root: str) -> list[int]:
-    return StateStore(spark, state_root).versions()
-

@@ -108,6 +108,10 @@ class PassPlan:
 
 
 def plan_pass(tables: CyclerTables, layout: ExportLayout, now: int) -> PassPlan:
+    """Decide what to write. The pass goes on from the newest state saved under the layout;
+    `tables.export_state` counts only while there is none."""
+    saved = StateStore(tables.spark, layout.state).read(tables.export_state)
+    tables = tables.with_tables(export_state=saved)
     items = work_list(tables.tests, tables.test_channels, tables.excluded_tests)
     state = lookup_state(items, tables.export_state)
     high_water = channel_high_water(extend_stop_time(tables.run_windows, tables.step_events))

@@ -95,6 +95,29 @@ def series_segments(tables: CyclerTables, now: int, items: DataFrame) -> DataFra
     return assign_segments(ext, now).join(items.select("name", *CHANNEL_KEY), CHANNEL_KEY)
 
 
+MAX_PRUNED_KEYS = 1_000
+
+
+def facts_within(tables: CyclerTables, segments: DataFrame) -> tuple[int, CyclerTables]:
+    """The number of segments, and the tables with their facts restricted to the segments'
+    time range, databases and channels. The bounds are literals, so they reach the file scans
+    and skip partitions and row groups; long lists of databases or channels are left out."""
+    n, lo, hi, *keys = segments.agg(
+        F.count("*"), F.min("lo_tick"), F.max("hi_tick"), F.approx_count_distinct("db"),
+        F.approx_count_distinct("channel_id")).first()
+    if not n:
+        return 0, tables
+    bound = (F.col("date_time") > lo) & (F.col("date_time") < hi)
+    on_channel = bound
+    if max(keys) < MAX_PRUNED_KEYS:
+        dbs, channels = segments.agg(F.collect_set("db"), F.collect_set("channel_id")).first()
+        bound = bound & F.col("db").isin(dbs)
+        on_channel = bound & F.col("channel_id").isin(channels)
+    return n, tables.with_tables(readings=tables.readings.where(on_channel),
+                                 step_events=tables.step_events.where(on_channel),
+                                 aux_readings=tables.aux_readings.where(bound))
+
+
 def live_segments(tables: CyclerTables, segments: DataFrame, segment_rows: int,
                   options: SeriesOptions) -> DataFrame:
     """Segments that hold readings, with their reading statistics and a chunk
@@ -236,5 +259,6 @@ def channel_timeseries(tables: CyclerTables, now: int, items: DataFrame | None =
         items = work_list(tables.tests, tables.test_channels, tables.excluded_tests)
     items = items.select("name", *CHANNEL_KEY)
     segments = materialize(series_segments(tables, now, items))
-    live = materialize(live_segments(tables, segments, segments.count(), options))
+    n_segments, tables = facts_within(tables, segments)
+    live = materialize(live_segments(tables, segments, n_segments, options))
     return build_series(tables, live, live.count(), options)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "nullValue": ""}
+               "nullValue": "", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 _EMPTY = "\u0000"
@@ -31,11 +32,22 @@ def _q(c: str) -> F.Column:
     return F.col(f"`{c}`")
 
 
-def plain_number(c: str, scale: int = 20) -> F.Column:
-    """A double as a fixed-point string (no exponent); null stays null."""
-    return F.when(_q(c).isNull() | F.isnan(_q(c)), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(F.regexp_replace(
-            F.format_number(_q(c), scale).cast("string"), ",", ""), r"\.0*$|(\.\d*?)0+$", "$1"))
+def plain_number(c: str) -> F.Column:
+    """A double as a string with all its digits and no exponent; null and NaN give null.
+
+    Spark's own text of a double reads back equal, but has an exponent for large and small
+    values; there the point is moved and the gap filled with zeros."""
+    text = _q(c).cast("string")
+    short = F.regexp_replace(text, r"\.0$", "")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), r"^-|\.0$|\.", "")
+    exponent = F.regexp_extract(text, "E(.*)$", 1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    moved = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(~F.isnan(_q(c)), F.when(text.contains("E"), moved).otherwise(short))
 
 
 def write_partitioned_csv(df: DataFrame, path: str, order: Sequence[str],

@@ -37,7 +37,7 @@ def fact_profile(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
     """Per stored table and database: row count and null data values."""
     frames = []
     for table, path in stored.items():
-        df = spark.read.parquet(path)
+        df = spark.read.schema(FACT_SCHEMAS[table]).parquet(path)  # a database may be named 001
         nulls = (F.count(F.when(F.col("data_value").isNull(), 1)) if "data_value" in df.columns
                  else F.lit(0))
         frames.append(df.groupBy("db").agg(F.count(F.lit(1)).alias("rows"),

@@ -2,10 +2,11 @@
 
 Fact files (step events, readings, auxiliary readings) land in Parquet folders
 partitioned by result database. A streaming query watches the three folders
-and, for each micro-batch, takes only the (database, channel) pairs the new
-files touch. It then rebuilds the full series of every work item whose
-segments cover a touched pair, reading all landed facts, and overwrites those
-items' export folders; other exports are left alone.
+and, for each micro-batch, takes only the (database, channel) pairs and the tests
+the new files touch. It then rebuilds the full series of every work item whose
+segments cover a touched pair or whose test has new step events (an event on one
+channel can extend the stop of the test's other channels), reading all landed
+facts, and overwrites those items' export folders; other exports are left alone.
 
 A whole channel is rebuilt rather than appended to, because new rows can
 change earlier output: back-filling, the zero defaults of absent metrics and
@@ -30,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltaic.operators.catalog import work_list
 from voltaic.plans.export import ExportLayout, write_metadata, write_series
-from voltaic.plans.timeseries import SeriesOptions, channel_timeseries, series_segments
+from voltaic.plans.timeseries import (SeriesOptions, channel_timeseries, materialize,
+                                      series_segments)
 from voltaic.schema import CHANNEL_KEY, FACT_SCHEMAS
 from voltaic.tables import CyclerTables, conform
 
@@ -59,9 +61,11 @@ def read_landed(spark: SparkSession, landed: LandedFacts) -> dict[str, DataFrame
 
 
 def touched_pairs(stream: DataFrame, table: str) -> DataFrame:
-    """The (db, channel_id) pairs a batch of one fact table touches."""
+    """The (db, channel_id) pairs a batch of one fact table touches, and the test_id of
+    step events."""
     channel = "aux_ch_id" if table == "aux_readings" else "channel_id"
-    return stream.select("db", F.col(channel).alias("channel_id"))
+    test = F.col("test_id") if table == "step_events" else F.lit(None).cast("long")
+    return stream.select("db", F.col(channel).alias("channel_id"), test.alias("test_id"))
 
 
 def refresh_batch(catalog: CyclerTables, landed: LandedFacts, layout: ExportLayout,
@@ -71,14 +75,17 @@ def refresh_batch(catalog: CyclerTables, landed: LandedFacts, layout: ExportLayo
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = materialize(batch.distinct())
         touched = batch.select("db", "channel_id").distinct()
+        tests = batch.where("test_id is not null").select("test_id").distinct()
         facts = read_landed(spark, landed)
-        tables = catalog.with_tables(**facts)
+        tables = catalog.reopened().with_tables(**facts)
         clock = int(now())
         items = work_list(tables.tests, tables.test_channels, tables.excluded_tests)
         hit = (series_segments(tables, clock, items)
                .join(touched, ["db", "channel_id"], "left_semi")
-               .select(*CHANNEL_KEY).distinct())
+               .select(*CHANNEL_KEY)
+               .union(items.join(tests, "test_id", "left_semi").select(*CHANNEL_KEY)).distinct())
         written = items.join(hit, CHANNEL_KEY, "left_semi")
         write_series(channel_timeseries(tables, clock, items=written, options=options), layout.series)
         write_metadata(written, tables.run_windows, layout.metadata)
@@ -91,8 +98,8 @@ def start_refresh(spark: SparkSession, catalog: CyclerTables, landed: LandedFact
                   now: Callable[[], int] = lambda: int(time.time()),
                   options: SeriesOptions = SeriesOptions(),
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the refresh stream. `catalog` supplies the catalog tables (they
-    are re-read in every batch when they are backed by files); `trigger` is
+    """Start the refresh stream. `catalog` supplies the catalog tables
+    (those read from files are opened anew in every batch); `trigger` is
     passed to DataStreamWriter.trigger, by default availableNow."""
     streams = []
     for table, path in landed.paths().items():

@@ -50,6 +50,7 @@ class CyclerTables:
         if set(tables) != set(TABLE_SCHEMAS):
             raise ValueError(f"expected tables {sorted(TABLE_SCHEMAS)}, got {sorted(tables)}")
         self._tables = dict(tables)
+        self._given = dict(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("_tables")
@@ -64,6 +65,11 @@ class CyclerTables:
     def spark(self) -> SparkSession:
         return self.tests.sparkSession
 
+    def reopened(self) -> "CyclerTables":
+        """The same tables, with those read from files opened anew: a DataFrame keeps
+        the file list it was opened with, so rows added since are seen only this way."""
+        return CyclerTables(**self._given)
+
     def with_tables(self, **tables: DataFrame) -> "CyclerTables":
         return CyclerTables(**{**self._tables, **tables})
 
