@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 PERCENT = 85
 BANDS, ROWS = 20, 4
 LEADERS = 4
+ROUNDS = 3
 SKETCH_WORDS = 8
 # At the threshold 12 of the 80 samples differ on average, and more than 32 once in 1e8 pairs.
 MAX_SKETCH_BITS = 2 * 32
@@ -145,6 +146,14 @@ def connected(links: DataFrame) -> DataFrame:
         groups = moved.select("id", "group")
 
 
+def _apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (band, id, group) of the buckets that hold more than one group."""
+    placed = crowded.select("band", "id").join(groups, "id", "left").select(
+        "band", "id", F.coalesce("group", "id").alias("group"))
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return staged(placed.join(mixed.select("band"), "band"), "apart")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group near-duplicates: doc_id, n_shingles, component_id (the smallest doc_id of the
     group) and kept (whether the document is that one).
@@ -170,11 +179,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = staged(_linked(stars, classes, docs, percent), "star-links")
     groups = connected(links)
 
-    # Members of one bucket that are still in different groups.
-    placed = crowded.select("band", "id").join(groups, "id", "left").select(
-        "band", "id", F.coalesce("group", "id").alias("group"))
-    apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = staged(placed.join(apart.select("band"), "band"), "apart")
+    # Members outside their bucket's largest group meet more leaders of it.
+    for i in range(1, ROUNDS + 1):
+        placed = _apart(crowded, groups)
+        if placed.isEmpty():
+            break
+        main = placed.groupBy("band", "group").count().groupBy("band").agg(
+            F.max_by("group", F.struct("count", "group")).alias("main"))
+        placed = placed.join(main, "band")
+        drawn = [F.min_by("id", F.xxhash64("id", F.lit(i * LEADERS + k))) for k in range(LEADERS)]
+        more = placed.where("group = main").groupBy("band").agg(F.array(*drawn).alias("leaders"))
+        pairs = (placed.where("group != main").join(more, "band").select("id", F.explode("leaders").alias("leader"))
+                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+        links = staged(links.union(_linked(pairs, classes, docs, percent)), "more-links")
+        groups = connected(links)
+
+    # What is still apart is compared in full.
+    placed = _apart(crowded, groups)
     other = placed.select("band", F.col("id").alias("b"), F.col("group").alias("b_group"))
     rest = (placed.withColumnRenamed("id", "a").join(other, "band").where("a < b and group != b_group")
             .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
