@@ -7,13 +7,17 @@ sets' Jaccard similarity reaches a threshold, and linked documents form groups.
 * MinHash samples in BANDS bands of ROWS find candidates: a pair at similarity 0.85
   shares no band with a probability under 1e-6.
 * The samples are also folded into an odd sketch, a bitmap in which each sample flips one
-  bit. Two sketches differ in at most two bits per differing sample, so one population
-  count rejects candidates that are too far apart.
+  bit. Two sketches differ in at most one bit per sample that only one of them has, so one
+  population count rejects candidates that are too far apart.
+* A second bitmap folds the whole set in the same way. It differs in no more bits than the
+  sets differ in shingles, so for sets up to a few thousand shingles it rejects nearly all
+  candidates below the threshold, and never one above it.
 * What is left is compared on full sets.
 
 A band bucket may hold a large share of the corpus. Its members are therefore compared with
 a few leaders of the bucket, not with each other; only members that no link has joined
-by then are compared across groups. No link between groups is left out.
+by then are compared across groups, and only pairs whose bitmaps are close leave that
+comparison. No link between groups is left out.
 """
 
 from __future__ import annotations
@@ -69,36 +73,54 @@ def samples(shingles: np.ndarray) -> np.ndarray:
     return best
 
 
-def odd_sketch(sampled: np.ndarray) -> np.ndarray:
-    """Bitmap of the samples' parities, as 64-bit words."""
-    bits = np.bincount((_mixed(sampled + _FLIP) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                       minlength=64 * SKETCH_WORDS) & 1
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Bitmap, as 64-bit words, in which every hash flips one bit."""
+    bits = np.bincount((hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
+def odd_sketch(sampled: np.ndarray) -> np.ndarray:
+    """Bitmap of the parities of the MinHash samples."""
+    return parities(_mixed(sampled + _FLIP))
+
+
+def _close(a: str, b: str, percent: int) -> F.Column:
+    """Whether the bitmaps of two classes, structs of n_shingles, sketch and folded, allow a link."""
+    def differing(name: str) -> F.Column:
+        words = [F.bit_count(F.col(f"{a}.{name}")[i].bitwiseXOR(F.col(f"{b}.{name}")[i])) for i in range(SKETCH_WORDS)]
+        return sum(words[1:], words[0])
+
+    # At the threshold the sets differ in (100 - percent) % of their union.
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (((100 + percent) * differing("folded") <= (100 - percent) * total)
+            & (differing("sketch") <= MAX_SKETCH_BITS))
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash of the set, its bands and its sketch."""
+    """doc_id, n_shingles, a 128-bit hash of the set, its bands and its two bitmaps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 s = shingle_set(text.as_py())
                 if not len(s):
-                    rows.append((0, 0, 0, [], []))
+                    rows.append((0, 0, 0, [], [], []))
                     continue
                 m = samples(s)
                 bands = _mixed((m.reshape(BANDS, ROWS) * _BAND).sum(axis=1, dtype=np.uint64)
                                + np.arange(BANDS, dtype=np.uint64))
                 keys = np.array([s.sum(dtype=np.uint64), _mixed(s).sum(dtype=np.uint64)]).view(np.int64)
-                rows.append((len(s), *keys.tolist(), bands.view(np.int64), odd_sketch(m).view(np.int64)))
-            columns = list(zip(*rows)) if rows else [[]] * 5
+                rows.append((len(s), *keys.tolist(), bands.view(np.int64), odd_sketch(m).view(np.int64),
+                             parities(s).view(np.int64)))
+            columns = list(zip(*rows)) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), *[pa.array(c, pa.int64()) for c in columns[:3]],
                  *[pa.array(c, pa.list_(pa.int64())) for c in columns[3:]]],
-                ["doc_id", "n_shingles", "set1", "set2", "bands", "sketch"])
+                ["doc_id", "n_shingles", "set1", "set2", "bands", "sketch", "folded"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>, sketch array<long>")
+        run, "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>, sketch array<long>, "
+             "folded array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -111,18 +133,19 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _bitmaps(classes: DataFrame, name: str) -> DataFrame:
+    return classes.select(F.col("id").alias(name), F.struct("n_shingles", "sketch", "folded").alias(f"{name}_bits"))
+
+
+def _linked(near: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of class representatives whose full sets are similar enough."""
-    def side(table: DataFrame, name: str, column: str) -> DataFrame:
-        return table.select(F.col("id").alias(name), F.col(column).alias(f"{name}_{column}"))
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
-    differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda n, x: n + x)
-    near = staged(pairs.join(side(classes, "a", "sketch"), "a").join(side(classes, "b", "sketch"), "b")
-                  .where(differing <= MAX_SKETCH_BITS).select("a", "b"), "near-pairs")
+    near = staged(near, "near-pairs")
     ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(_sets(docs.select("doc_id", "text").join(ids, "doc_id")), "shingle-sets")
-    compared = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b").select(
+    compared = near.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", (F.size("a_shingles") + F.size("b_shingles")).alias("total"),
         F.size(F.array_intersect("a_shingles", "b_shingles")).alias("shared"))
     return compared.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
@@ -158,8 +181,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     signed = staged(_signatures(docs), "signatures")
     key = ["n_shingles", "set1", "set2"]
     classes = staged(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(
-        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")),
-        "classes")
+        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"),
+        F.any_value("folded").alias("folded")), "classes")
     members = classes.select("id", F.explode("bands").alias("band"))
     draws = [F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"leader{i}") for i in range(LEADERS)]
     leaders = members.groupBy("band").agg(F.count("*").alias("n"), *draws).where("n > 1")
@@ -167,18 +190,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     stars = (crowded.select("id", F.explode(F.array(*[f"leader{i}" for i in range(LEADERS)])).alias("leader"))
              .where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
              .distinct())
-    links = staged(_linked(stars, classes, docs, percent), "star-links")
+    near = (stars.join(_bitmaps(classes, "a"), "a").join(_bitmaps(classes, "b"), "b")
+            .where(_close("a_bits", "b_bits", percent)).select("a", "b"))
+    links = staged(_linked(near, docs, percent), "star-links")
     groups = connected(links)
 
     # Members of one bucket that are still in different groups.
     placed = crowded.select("band", "id").join(groups, "id", "left").select(
         "band", "id", F.coalesce("group", "id").alias("group"))
     apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = staged(placed.join(apart.select("band"), "band"), "apart")
-    other = placed.select("band", F.col("id").alias("b"), F.col("group").alias("b_group"))
-    rest = (placed.withColumnRenamed("id", "a").join(other, "band").where("a < b and group != b_group")
-            .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    groups = connected(links.union(_linked(rest, classes, docs, percent)))
+    placed = staged(placed.join(apart.select("band"), "band").withColumnRenamed("id", "a")
+                    .join(_bitmaps(classes, "a"), "a"), "apart")
+    other = placed.select(F.col("band").alias("b_band"), F.col("a").alias("b"), F.col("group").alias("b_group"), F.col("a_bits").alias("b_bits"))
+    rest = (placed.join(other, (F.col("band") == F.col("b_band")) & (F.col("a") < F.col("b"))
+                        & (F.col("group") != F.col("b_group")) & _close("a_bits", "b_bits", percent))
+            .select("a", "b").distinct())
+    groups = connected(links.union(_linked(rest, docs, percent)))
 
     named = classes.join(groups, "id", "left").select(
         *key, F.coalesce("group", "id").alias("component_id"))
