@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from tests.builders import make_tables, tick
+from tests.builders import B, make_tables, tick
 from voltaic.plans import export
 from voltaic.schema import SERIES_COLUMNS
 from voltaic.sources.csv_export import read_partitioned_csv
@@ -141,3 +141,24 @@ def test_second_pass_goes_on_from_the_saved_state(spark, tmp_path):
     export.run_pass(tables, layout, NOW)
     written = {r.name for r in export.plan_pass(tables, layout, NOW).written.collect()}
     assert written == {"case3_CH4", "case4_CH5", "case6_CH7"}  # those still running
+
+
+def test_later_pass_sees_new_data_and_goes_on_from_saved_state(spark, tmp_path):
+    """A finished run is exported once; one that was still running at the first pass again."""
+    tables = make_tables(
+        spark, tests=[(1, B, "done"), (2, B, "running"), (3, B + 500, "new")],
+        test_channels=[(1, 0), (2, 1), (3, 2)],
+        run_windows=[(1, 0, B, B + 50, "r1,"), (2, 1, B, B + 200, "r1,"), (3, 2, B + 500, B + 600, "r1,")],
+        step_events=[("r1", i, i - 1, tick(s), i, 1, 1) for i, s in ((1, 5), (2, 5), (3, 505))],
+        readings=[("r1", ch, tick(s), 22, ch * 1000 + s, 1.0)
+                  for ch, s in ((0, 10), (1, 10), (1, 150), (2, 510))])
+    layout = export.ExportLayout(str(tmp_path))
+    found = {}
+    for now in (B + 100, B + 1000):
+        plan = export.plan_pass(tables.as_of(now), layout, now)
+        for r in export.pass_report(plan, export.finish_pass(plan)).collect():
+            found[r.pass_time - B, r.name] = r.written, r.last_time, r.record_length
+    assert found == {
+        (100, "done_CH1"): (True, B + 50.0, 1), (100, "running_CH2"): (True, 0.0, 1),
+        (1000, "done_CH1"): (False, B + 50.0, 1), (1000, "running_CH2"): (True, B + 200.0, 2),
+        (1000, "new_CH3"): (True, B + 600.0, 1)}

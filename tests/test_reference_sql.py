@@ -8,7 +8,7 @@ import os
 import pytest
 
 from voltaic import jobs
-from voltaic.operators import catalog_sql, segments_sql, state_sql, windows_sql
+from voltaic.operators import catalog_sql, coverage_sql, segments_sql, state_sql, windows_sql
 from voltaic.plans import timeseries_sql
 from voltaic.plans.timeseries import SeriesOptions
 from voltaic.sources import facts_sql
@@ -57,6 +57,8 @@ CASES = {
     "summary_export": (jobs.summary_export, timeseries_sql.SUMMARY_EXPORT),
     "classify_phase": (jobs.classify_phase, timeseries_sql.CLASSIFY_PHASE),
     "distinct_cycles": (jobs.distinct_cycles, timeseries_sql.DISTINCT_CYCLES),
+    "capacity_fade": (jobs.capacity_fade, timeseries_sql.CAPACITY_FADE),
+    "reading_coverage": (jobs.reading_coverage, coverage_sql.READING_COVERAGE),
     "record_length": (jobs.record_length, timeseries_sql.RECORD_LENGTH),
     "lookup_state": (jobs.lookup_state, state_sql.LOOKUP_STATE),
     "export_decision": (jobs.export_decision, state_sql.EXPORT_DECISION),

@@ -10,12 +10,14 @@ facts) write to a new folder under the shared checkpoint folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions import metric_name
 from voltaic.functions import shelf_sensor_ids as _shelf_ids
-from voltaic.operators import catalog, segments as seg, state as st, summary, windows
+from voltaic.operators import catalog, coverage, segments as seg, state as st, summary, windows
 from voltaic.plans import auxiliary, export
 from voltaic.plans.timeseries import SeriesOptions, channel_timeseries as _series, materialize
 from voltaic.schema import AUX_TEMPERATURE, FACT_SCHEMAS, SUMMARY_COLUMNS
@@ -273,6 +275,19 @@ def cycle_summary(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> Dat
     return summary.cycle_summary(channel_timeseries(spark, root, now))
 
 
+def capacity_fade(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Discharge capacity of each test's cells by cycle, relative to each cell's first."""
+    return summary.capacity_fade(cycle_summary(spark, root, now), _items(tables(spark, root)))
+
+
+def reading_coverage(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """How many readings of each database and channel are exported, logged for other runs or
+    in no run window: what would be lost with the database."""
+    t = tables(spark, root)
+    s, n = _segments(t, now)
+    return coverage.reading_coverage(t.readings, s, n, _items(t))
+
+
 def record_length(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Each item's count of series rows with a cycle label."""
     t = tables(spark, root)
@@ -393,6 +408,20 @@ def repeat_pass_stable(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
     return export.run_pass(t, layout, now)
 
 
+def continued_passes(spark: SparkSession, root: str, clocks: tuple[int, ...] = (1780272000, DEFAULT_NOW),
+                     out: str | None = None) -> DataFrame:
+    """Passes at several times, each over the tables as they were then. The first has no saved
+    state, and each later one goes on from the state before it; returns what every pass did."""
+    t = tables(spark, root)
+    t = t.with_tables(export_state=t.export_state.limit(0))
+    layout = _layout(spark, "continued_passes", out)
+    reports = []
+    for now in clocks:
+        plan = export.plan_pass(t.as_of(now), layout, now)
+        reports.append(export.pass_report(plan, export.finish_pass(plan)))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def metadata_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each work item's run-window rows written as one CSV per export name,
     read back."""

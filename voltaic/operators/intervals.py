@@ -26,7 +26,8 @@ DEFAULT_BUCKET_TICKS = 86_400 * TICKS_PER_SECOND
 def assign_to_segments(facts: DataFrame, segments: DataFrame, *, segment_rows: int,
                        channel_col: str = "channel_id", match_db: bool = True,
                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_SEGMENTS,
-                       bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
+                       bucket_ticks: int = DEFAULT_BUCKET_TICKS,
+                       keep_unassigned: bool = False) -> DataFrame:
     """Join every fact to each segment containing it.
 
     `facts` needs db, `channel_col` and date_time; `segments` needs db,
@@ -34,7 +35,8 @@ def assign_to_segments(facts: DataFrame, segments: DataFrame, *, segment_rows: i
     only with `match_db`; without it intervals match on channel alone). `segment_rows`
     is the counted size of `segments`, which decides the join strategy. The
     result has every segment column and every fact column except the fact's db
-    and channel.
+    and channel. With `keep_unassigned`, facts in no segment come too, with their own
+    db and channel and nulls in the other segment columns.
     """
     f = facts.withColumnRenamed("db", "_f_db").withColumnRenamed(channel_col, "_f_ch")
     fact_cols = [c for c in f.columns if c not in ("_f_db", "_f_ch")]
@@ -46,17 +48,19 @@ def assign_to_segments(facts: DataFrame, segments: DataFrame, *, segment_rows: i
     same = f["_f_ch"] == s["channel_id"]
     if match_db:
         same = same & (f["_f_db"] == s["db"])
+    how = "left" if keep_unassigned else "inner"
     if segment_rows <= max_broadcast_rows:
         cond = same & in_range
-        joined = f.join(F.broadcast(s), cond, "inner")
+        joined = f.join(F.broadcast(s), cond, how)
     else:
         first = F.expr(f"(lo_tick + 1) div {int(bucket_ticks)}")
         last = F.expr(f"(hi_tick - 1) div {int(bucket_ticks)}")
         s = s.withColumn("_bucket", F.explode(F.sequence(first, last)))
         f = f.withColumn("_f_bucket", F.expr(f"date_time div {int(bucket_ticks)}"))
         cond = same & (f["_f_bucket"] == s["_bucket"]) & in_range
-        joined = f.join(s, cond, "inner").drop("_bucket", "_f_bucket")
-    out = joined.select(*[s[c] for c in segments.columns], *[f[c] for c in fact_cols])
+        joined = f.join(s, cond, how).drop("_bucket", "_f_bucket")
+    own = {"db": f["_f_db"].alias("db"), "channel_id": f["_f_ch"].alias("channel_id")} if keep_unassigned else {}
+    out = joined.select(*[own.get(c, s[c]) for c in segments.columns], *[f[c] for c in fact_cols])
     if not match_db and "_f_db" in f.columns:
         out = joined.select(*[s[c] for c in segments.columns], f["_f_db"].alias("db"),
                             *[f[c] for c in fact_cols])

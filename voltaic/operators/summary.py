@@ -6,7 +6,7 @@ a long channel is spread over its cycles and pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions import phase
@@ -50,3 +50,20 @@ def cycle_summary(series: DataFrame) -> DataFrame:
     return (series.where(F.col("Cycle_Index").isNotNull())
             .groupBy("name", *CHANNEL_KEY, "Cycle_Index")
             .agg(*[aggs[c].cast("double").alias(c) for c in SUMMARY_COLUMNS]))
+
+
+def capacity_fade(summary: DataFrame, items: DataFrame) -> DataFrame:
+    """How the cells of each test fade: per test name and cycle, the number of cells and the
+    mean, least and greatest retention. Retention is a cycle's discharge capacity divided by
+    that of the cell's first cycle with a capacity above 0; cells without one are left out."""
+    cell = Window.partitionBy(*CHANNEL_KEY)
+    capacity = F.col("Discharge_Capacity")
+    started = F.when(capacity > 0, F.col("Cycle_Index"))
+    cycles = (summary.select(*CHANNEL_KEY, "Cycle_Index", "Discharge_Capacity")
+              .withColumn("first_cycle", F.min(started).over(cell))
+              .withColumn("retention", capacity / F.min_by(capacity, started).over(cell))
+              .where((F.col("Cycle_Index") >= F.col("first_cycle")) & F.col("retention").isNotNull()))
+    return (cycles.join(items.select("test_name", *CHANNEL_KEY), CHANNEL_KEY)
+            .groupBy("test_name", "Cycle_Index")
+            .agg(F.count("*").alias("cells"), F.avg("retention").alias("mean_retention"),
+                 F.min("retention").alias("min_retention"), F.max("retention").alias("max_retention")))

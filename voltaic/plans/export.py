@@ -147,8 +147,24 @@ def save_state(plan: PassPlan, staged: DataFrame) -> str:
 def run_pass(tables: CyclerTables, layout: ExportLayout, now: int,
              options: SeriesOptions = SeriesOptions(), with_summary: bool = False) -> DataFrame:
     """One complete pass; returns the saved state version."""
-    plan = plan_pass(tables, layout, now)
+    return finish_pass(plan_pass(tables, layout, now), options, with_summary)
+
+
+def finish_pass(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
+                with_summary: bool = False) -> DataFrame:
+    """Write what the plan decided, then save and return the new state."""
+    spark = plan.tables.spark
     staged = write_exports(plan, options, with_summary)
     path = save_state(plan, staged)
-    fs.remove_own(tables.spark, plan.layout.staging(f"series-{plan.now}"))
-    return tables.spark.read.parquet(path)
+    fs.remove_own(spark, plan.layout.staging(f"series-{plan.now}"))
+    return spark.read.parquet(path)
+
+
+def pass_report(plan: PassPlan, state: DataFrame) -> DataFrame:
+    """What a finished pass did: every item, whether it was written, and the mark and count
+    that the state now holds for its name."""
+    held = lookup_state(plan.decision, state).select(
+        *CHANNEL_KEY, F.col("prev_last_time").alias("last_time"), F.col("prev_length").alias("record_length"))
+    return (plan.decision.select("name", *CHANNEL_KEY, F.col("write").alias("written")).join(held, CHANNEL_KEY)
+            .select(F.lit(plan.now).cast("long").alias("pass_time"), "name", *CHANNEL_KEY, "written",
+                    "last_time", "record_length"))

@@ -167,6 +167,20 @@ SELECT name, Cycle_Index, Test_Time, DateTime, Mean_Charge_Current, Mean_Dischar
        Mean_Charge_Temperature, Mean_Discharge_Temperature
 FROM cycle_summary""")
 
+CAPACITY_FADE = ("WITH " + SUMMARY_CTE + """,
+fresh AS (
+    SELECT DISTINCT ON (test_id, channel_id) test_id, channel_id, Cycle_Index AS first_cycle, Discharge_Capacity AS first_capacity
+    FROM cycle_summary WHERE Discharge_Capacity > 0 ORDER BY test_id, channel_id, Cycle_Index)
+SELECT w.test_name, c.Cycle_Index, count(*) AS cells,
+       avg(c.Discharge_Capacity / f.first_capacity) AS mean_retention,
+       min(c.Discharge_Capacity / f.first_capacity) AS min_retention,
+       max(c.Discharge_Capacity / f.first_capacity) AS max_retention
+FROM cycle_summary c
+JOIN fresh f ON f.test_id = c.test_id AND f.channel_id = c.channel_id AND c.Cycle_Index >= f.first_cycle
+JOIN work_list w ON w.test_id = c.test_id AND w.channel_id = c.channel_id
+WHERE c.Discharge_Capacity IS NOT NULL
+GROUP BY w.test_name, c.Cycle_Index""")
+
 CLASSIFY_PHASE = ("WITH " + SERIES_CTE + """
 SELECT test_id, channel_id, Data_Point, Cycle_Index, Current,
        CASE WHEN Current > 0 THEN 'charge' WHEN Current < 0 THEN 'discharge' END AS phase

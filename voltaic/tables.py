@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaic.schema import TABLE_SCHEMAS
+from voltaic.schema import FACT_SCHEMAS, TABLE_SCHEMAS, TICKS_PER_SECOND
 
 
 def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:
@@ -73,6 +73,16 @@ class CyclerTables:
     def with_tables(self, **tables: DataFrame) -> "CyclerTables":
         return CyclerTables(**{**self._tables, **tables})
 
+    def as_of(self, now: int) -> "CyclerTables":
+        """The tables as a pass at `now` (seconds) saw them: without later runs, windows and
+        facts, and with windows that had not stopped yet still running."""
+        stop = F.when(F.col("last_end") <= now, F.col("last_end")).otherwise(0).cast("long")
+        facts = {name: getattr(self, name).where(F.col("date_time") <= now * TICKS_PER_SECOND)
+                 for name in FACT_SCHEMAS}
+        return self.with_tables(tests=self.tests.where(F.col("first_start") <= now),
+                                run_windows=self.run_windows.where(F.col("first_start") <= now)
+                                .withColumn("last_end", stop), **facts)
+
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "CyclerTables":
         """Conform DataFrames given by table name; run_windows keeps any further
