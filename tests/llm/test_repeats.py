@@ -28,8 +28,8 @@ def test_first_owners():
     for b, o in zip(blocks, owners.tolist()):
         for s in range(len(b) - 49):
             least[b[s:s + 50]] = min(o, least.get(b[s:s + 50], o))
-    for b, found in zip(blocks, first_owners(blocks, owners)):
-        assert found.tolist() == [least[b[s:s + 50]] for s in range(len(b) - 49)]
+    for b, found in zip(blocks, np.split(first_owners(blocks, owners), np.cumsum([len(b) for b in blocks]))):
+        assert found.tolist() == [least[b[s:s + 50]] for s in range(len(b) - 49)] + [2**63 - 1] * 49
 
 
 def made_up_corpus():

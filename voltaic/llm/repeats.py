@@ -56,14 +56,15 @@ def window_marks(data: np.ndarray) -> np.ndarray:
     return low
 
 
-def _names(*keys: np.ndarray) -> np.ndarray:
-    """Ranks, from 1, of the tuples that the key columns form; equal tuples rank alike."""
-    packed = keys[0].astype(np.int64)
-    for key in keys[1:]:
-        if int(packed.max(initial=0)) * (int(key.max(initial=0)) + 1) >= 2**62:
+def _keys(*columns: np.ndarray) -> np.ndarray:
+    """Integers that order and equal each other as the tuples that the columns form."""
+    packed = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        size = int(column.max(initial=0)) + 1
+        if (int(packed.max(initial=0)) + 1) * size >= 2**63:
             packed = np.unique(packed, return_inverse=True)[1]
-        packed = packed * (int(key.max(initial=0)) + 1) + key
-    return np.unique(packed, return_inverse=True)[1] + 1
+        packed = packed * size + column
+    return packed
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -77,31 +78,33 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     padded = np.concatenate([text, np.zeros(4, text.dtype)]).astype(np.int64)
     one, two = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([one, two])
-    names = _names(padded[sample], padded[sample + 1], padded[sample + 2])
+    names = np.unique(_keys(padded[sample], padded[sample + 1], padded[sample + 2]), return_inverse=True)[1] + 1
     rank = np.zeros(n + 4, np.int64)
     if depth > 3 and names.max(initial=0) < len(names):
         order = suffix_order(names, -(-depth // 3))
         # Equal up to the depth is equal: such suffixes keep different, adjacent ranks.
         rank[sample[order]] = np.arange(1, len(order) + 1)
     else:
+        order = np.argsort(names)
         rank[sample] = names
+    sampled = sample[order]
+    sampled = sampled[sampled < n]
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], padded[rest]))]
-    sampled = sample[sample < n]
-    sampled = sampled[np.argsort(rank[sampled], kind="stable")]
+    rest = rest[np.argsort(_keys(padded[rest], rank[rest + 1]))]
 
     def before(at: np.ndarray, symbols: int) -> np.ndarray:
         """How many of the ordered suffixes `at` precede each of the rest, read as so many
         symbols and the sampled suffix behind them."""
         both = np.concatenate([at, rest])
-        keys = _names(*[padded[both + i] for i in range(symbols)], rank[both + symbols])
+        keys = _keys(*[padded[both + i] for i in range(symbols)], rank[both + symbols])
         return np.searchsorted(keys[:len(at)], keys[len(at):])
 
     return np.insert(sampled, before(sampled[sampled % 3 == 1], 1) + before(sampled[sampled % 3 == 2], 2), rest)
 
 
-def first_owners(blocks: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For every window of every block, the smallest owner of an equal window."""
+def first_owners(blocks: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """The smallest owner of an equal window, for the window at every byte of the joined blocks.
+    A byte at which no window of its block starts has the largest integer."""
     sizes = np.array([len(b) for b in blocks])
     text = np.frombuffer(b"".join(blocks), np.uint8)
     ends = np.cumsum(sizes)
@@ -109,20 +112,30 @@ def first_owners(blocks: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     block = np.searchsorted(ends, order, side="right")
     whole = order + LENGTH <= ends[block]
     order, block = order[whole], block[whole]
+    # Neighbours are compared eight bytes at a time; the last eight overlap those before.
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     same = np.ones(len(order) - 1, bool)
-    for i in range(LENGTH):
-        same &= text[order[1:] + i] == text[order[:-1] + i]
+    for i in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        found = words[order + i]
+        same &= found[1:] == found[:-1]
     runs = np.flatnonzero(np.concatenate([[True], ~same]))
     least = np.minimum.reduceat(owners[block], runs)
-    found = np.empty(len(text), np.int64)
-    found[order] = np.repeat(least, np.diff(np.append(runs, len(order))))
-    return [found[end - size:end - LENGTH + 1] for end, size in zip(ends, sizes)]
+    owner = np.full(len(text), np.iinfo(np.int64).max)
+    owner[order] = np.repeat(least, np.diff(np.append(runs, len(order))))
+    return owner
 
 
-def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
-    """Byte ranges covered by windows at the given ascending starts, joined where they meet."""
-    cuts = np.flatnonzero(np.diff(starts) > LENGTH) + 1
-    return [(int(p[0]), int(p[-1]) + LENGTH) for p in np.split(starts, cuts) if len(p)]
+def owned_before(blocks: list[bytes], owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Byte ranges that windows of smaller owners cover: block, start and stop."""
+    sizes = np.array([len(b) for b in blocks])
+    begins = np.cumsum(sizes) - sizes
+    starts = np.flatnonzero(first_owners(blocks, owners) < np.repeat(owners, sizes))
+    block = np.repeat(np.arange(len(blocks)), sizes)[starts]
+    new = np.ones(len(starts) + 1, bool)
+    new[1:-1] = (np.diff(starts) > LENGTH) | (np.diff(block) > 0)
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    at = block[first]
+    return zip(at.tolist(), (starts[first] - begins[at]).tolist(), (starts[last] - begins[at] + LENGTH).tolist())
 
 
 def _utf8(text: str | None) -> np.ndarray:
@@ -190,9 +203,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compare() -> None:
         owners = np.array([p[0][0] for p in places], np.int64)
-        for found, same in zip(first_owners(blocks, owners), places):
-            for start, stop in _spans(np.flatnonzero(found < same[0][0])):
-                spans.extend((owner, text, at + start, at + stop) for owner, text, at in same)
+        for block, start, stop in owned_before(blocks, owners):
+            spans.extend((owner, text, at + start, at + stop) for owner, text, at in places[block])
         blocks.clear()
         places.clear()
 
