@@ -55,30 +55,20 @@ def test_rewrite_replaces_only_written_names(spark, tmp_path):
     assert back == {("a b _CH1", 1), ("a b _CH1", 2), ("a b _CH1", 3), ("other_CH2", 9)}
 
 
-def test_blocks_spread_a_large_name_over_sorted_files(spark, tmp_path):
-    from pyspark.sql import functions as F
+def test_a_large_name_is_split_into_files_that_follow_its_order(spark, tmp_path):
     path = str(tmp_path / "out")
     rows = [("hot_CH1", k, f"r{k}", float(k)) for k in range(1000)] + [("cold_CH2", 0, "c", 0.5)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     # Tiny test data would otherwise be merged back into one shuffle partition.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        write_partitioned_csv(df, path, ["k"], plain_columns=["x"], block=F.expr("k div 100"))
+        write_partitioned_csv(df, path, ["k"], plain_columns=["x"], split=True)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     hot = os.path.join(path, "name=hot_CH1")
-    files = [f for f in os.listdir(hot) if f.endswith(".csv")]
+    files = sorted(f for f in os.listdir(hot) if f.endswith(".csv"))
     assert len(files) > 1
-    seen = []
-    for f in files:
-        lines = open(os.path.join(hot, f), encoding="utf-8").read().splitlines()[1:]
-        keys = [int(line.split(",", 1)[0]) for line in lines]
-        assert keys == sorted(keys)
-        seen += keys
-        # A block is never cut between files.
-        blocks = {k // 100 for k in keys}
-        assert sum(1 for k in range(1000) if k // 100 in blocks) == len(keys)
-    assert sorted(seen) == list(range(1000))
-    assert len([f for f in os.listdir(os.path.join(path, "name=cold_CH2")) if f.endswith(".csv")]) == 1
+    lines = [line for f in files for line in open(os.path.join(hot, f), encoding="utf-8").read().splitlines()[1:]]
+    assert [int(line.split(",", 1)[0]) for line in lines] == list(range(1000))
     back = sorted(tuple(r) for r in read_partitioned_csv(spark, path, SCHEMA).collect())
     assert back == sorted(rows)

@@ -129,9 +129,7 @@ def test_shelf_reading_at_cell_tick(spark):
            ("r1", 50, tick(6), 1, None), ("r1", 50, tick(10), 1, 23.0)]
     t = _one_window(spark, readings=[(tick(1), 22, 1.0)], aux=aux)
     segs = windows.assign_segments(windows.extend_stop_time(t.run_windows, t.step_events), NOW)
-    cell = seg.scan_aux(t.aux_readings, segs, 1)
-    shelves = seg.shelf_temperatures(t.aux_readings, segs, 1)
-    exact = auxiliary.shelf_exact_join(cell, shelves).collect()
+    exact = auxiliary.shelf_exact_join(t.aux_readings, segs, 1).collect()
     assert [(r["Temperature"], r["Shelf_Temp"], r["Shelf_Temp2"]) for r in exact] == [(30.0, 21.0, 23.0)]
     asof = auxiliary.shelf_asof_join(t.aux_readings, segs, 1, chunk_rows=1).collect()
     assert [(r["Temperature"], r["Shelf_Temp"], r["Shelf_Temp2"]) for r in asof] == [(30.0, 20.0, None)]

@@ -40,3 +40,9 @@ def test_fact_scan_is_broadcast_joined_and_pruned(spark, root):
     text = df._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text) or re.findall(r"struct<[^>]*>", text)
     assert any(s == "struct<data_type:int>" for s in schemas), schemas
+
+
+def test_facts_meet_only_segments_of_their_time(spark, root):
+    plan = _executed(jobs.scan_readings(spark, root))
+    keys = re.search(r"BroadcastHashJoin \[(.*?)\], \[", plan).group(1)
+    assert "_f_bucket" in keys, keys

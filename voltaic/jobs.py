@@ -230,13 +230,12 @@ def pivot_readings(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> Da
     """Each segment's readings as one row per tick and one column per metric,
     metrics the segment never logged at 0 from its first reading."""
     scanned = scan_readings(spark, root, now)
-    return seg.pivot_readings(seg.dedup_readings(scanned),
-                              seg.default_missing_metrics(seg.segment_stats(scanned)))
+    return seg.pivot_readings(scanned, seg.default_missing_metrics(seg.segment_stats(scanned)))
 
 
 def pivot_readings_nulls(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """The same pivot with metrics a segment never logged left missing."""
-    return seg.pivot_readings(seg.dedup_readings(scan_readings(spark, root, now)))
+    return seg.pivot_readings(scan_readings(spark, root, now))
 
 
 def skip_empty_segments(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
@@ -311,16 +310,11 @@ def shelf_temperatures(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -
     return seg.shelf_temperatures(t.aux_readings, s, n)
 
 
-def _cell_and_shelves(spark: SparkSession, root: str, now: int):
-    t = tables(spark, root)
-    s, n = _segments(t, now)
-    return seg.scan_aux(t.aux_readings, s, n), seg.shelf_temperatures(t.aux_readings, s, n), n
-
-
 def shelf_exact_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Cell and both shelf temperatures where all three share a tick."""
-    cell, shelves, _ = _cell_and_shelves(spark, root, now)
-    return auxiliary.shelf_exact_join(cell, shelves)
+    t = tables(spark, root)
+    s, n = _segments(t, now)
+    return auxiliary.shelf_exact_join(t.aux_readings, s, n)
 
 
 def shelf_asof_join(spark: SparkSession, root: str, now: int = DEFAULT_NOW,

@@ -4,12 +4,13 @@ A fact belongs to a segment when it has the segment's database and channel and
 its tick lies strictly inside (lo_tick, hi_tick). Overlapping windows give a
 fact to each of them.
 
-The segment table comes from the catalog (one row per window and database), so
-it is small next to the facts. It is broadcast only when its counted size is
-under a limit: the facts then stream through a hash join on (db, channel) with
-the tick range as residual condition and are never shuffled. Past the limit,
-both sides are keyed by a coarse tick bucket as well and joined with a shuffle;
-the bucket spreads one busy channel over many tasks.
+Segments are listed once per coarse tick bucket that they touch, so a fact is
+compared only with the segments of its database, channel and bucket, however
+long the history of the channel is. That list comes from the catalog and is
+small next to the facts. It is broadcast only when its counted size is under a
+limit: the facts then stream through the hash join and are never shuffled. Past
+the limit both sides are shuffled on the same keys, and the bucket spreads one
+busy channel over many tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def assign_to_segments(facts: DataFrame, segments: DataFrame, *, segment_rows: i
     `facts` needs db, `channel_col` and date_time; `segments` needs db,
     channel_id, lo_tick and hi_tick and may carry more columns (db is needed
     only with `match_db`; without it intervals match on channel alone). `segment_rows`
-    is the counted size of `segments`, which decides the join strategy. The
+    is the counted size of `segments`; with the number of buckets they touch it decides the
+    join strategy, never the rows. The
     result has every segment column and every fact column except the fact's db
     and channel. With `keep_unassigned`, facts in no segment come too, with their own
     db and channel and nulls in the other segment columns.
@@ -49,16 +51,14 @@ def assign_to_segments(facts: DataFrame, segments: DataFrame, *, segment_rows: i
     if match_db:
         same = same & (f["_f_db"] == s["db"])
     how = "left" if keep_unassigned else "inner"
-    if segment_rows <= max_broadcast_rows:
-        cond = same & in_range
-        joined = f.join(F.broadcast(s), cond, how)
-    else:
-        first = F.expr(f"(lo_tick + 1) div {int(bucket_ticks)}")
-        last = F.expr(f"(hi_tick - 1) div {int(bucket_ticks)}")
-        s = s.withColumn("_bucket", F.explode(F.sequence(first, last)))
-        f = f.withColumn("_f_bucket", F.expr(f"date_time div {int(bucket_ticks)}"))
-        cond = same & (f["_f_bucket"] == s["_bucket"]) & in_range
-        joined = f.join(s, cond, how).drop("_bucket", "_f_bucket")
+    first = F.expr(f"(lo_tick + 1) div {int(bucket_ticks)}")
+    last = F.expr(f"(hi_tick - 1) div {int(bucket_ticks)}")
+    small = segment_rows <= max_broadcast_rows and (
+        s.agg(F.sum(last - first + 1)).first()[0] or 0) <= max_broadcast_rows
+    s = s.withColumn("_bucket", F.explode(F.sequence(first, last)))
+    f = f.withColumn("_f_bucket", F.expr(f"date_time div {int(bucket_ticks)}"))
+    joined = f.join(F.broadcast(s) if small else s,
+                    same & (f["_f_bucket"] == s["_bucket"]) & in_range, how)
     own = {"db": f["_f_db"].alias("db"), "channel_id": f["_f_ch"].alias("channel_id")} if keep_unassigned else {}
     out = joined.select(*[own.get(c, s[c]) for c in segments.columns], *[f[c] for c in fact_cols])
     if not match_db and "_f_db" in f.columns:

@@ -96,16 +96,19 @@ def default_missing_metrics(stats: DataFrame) -> DataFrame:
                     F.col("min_tick").alias("date_time"), F.lit(0.0).alias("data_value")))
 
 
-def pivot_readings(deduped: DataFrame, defaults: DataFrame | None = None) -> DataFrame:
+def pivot_readings(scanned_readings: DataFrame, defaults: DataFrame | None = None) -> DataFrame:
     """Long to wide: one row per segment and tick that has a reading of a
-    metric code (or a default), one column per metric. Unknown codes are left
-    out. With `defaults` (from default_missing_metrics) a metric the segment
-    never logged is 0 at its first reading tick; without, it stays missing."""
-    known = deduped.where(F.col("data_type").isin(list(METRIC_CODES)))
+    metric code (or a default), one column per metric, of repeated readings the
+    lowest seq. Unknown codes are left out. With `defaults` (from
+    default_missing_metrics) a metric the segment never logged is 0 at its first
+    reading tick; without, it stays missing. De-duplication and pivot are one
+    grouping."""
+    known = (scanned_readings.where(F.col("data_type").isin(list(METRIC_CODES)))
+             .select(*SEGMENT_KEY, "date_time", "data_type", "seq", "data_value"))
     if defaults is not None:
-        known = known.unionByName(defaults.select(*known.columns))
+        known = known.unionByName(defaults.withColumn("seq", F.lit(0).cast("long")))
     return known.groupBy(*SEGMENT_KEY, "date_time").agg(
-        *[F.max(F.when(F.col("data_type") == c, F.col("data_value"))).alias(n)
+        *[F.min_by("data_value", F.when(F.col("data_type") == c, F.col("seq"))).alias(n)
           for c, n in METRIC_CODES.items()])
 
 

@@ -25,16 +25,16 @@ from voltaic.session import checkpoint_root
 DEFAULT_ASOF_CHUNK_ROWS = 1_000_000
 
 
-def _sensor(shelves: DataFrame, sensor: int, alias: str) -> DataFrame:
-    return (shelves.where(F.col("sensor") == sensor)
-            .select(*SEGMENT_KEY, "date_time", F.col("value").alias(alias)))
-
-
-def shelf_exact_join(cell: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Ticks present in the cell series and in both shelf series."""
-    return (cell.select(*SEGMENT_KEY, "date_time", "Temperature")
-            .join(_sensor(shelves, 1, "Shelf_Temp"), [*SEGMENT_KEY, "date_time"])
-            .join(_sensor(shelves, 2, "Shelf_Temp2"), [*SEGMENT_KEY, "date_time"]))
+def shelf_exact_join(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
+                     code: int = AUX_TEMPERATURE) -> DataFrame:
+    """Ticks at which the cell and both its shelf sensors logged, with the value of the lowest
+    seq of each (maybe null). One scan and one grouping serve all three sensors."""
+    raw = scan_sensors(aux_readings, segments, segment_rows, code, with_cell=True)
+    values = [F.min_by("data_value", F.when(F.col("sensor") == i, F.col("seq"))).alias(name)
+              for i, name in enumerate(["Temperature", "Shelf_Temp", "Shelf_Temp2"])]
+    logged = [F.count(F.when(F.col("sensor") == i, 1)).alias(f"_n{i}") for i in range(3)]
+    return (raw.groupBy(*SEGMENT_KEY, "date_time").agg(*values, *logged)
+            .where("_n0 > 0 and _n1 > 0 and _n2 > 0").drop("_n0", "_n1", "_n2"))
 
 
 def shelf_asof_join(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,

@@ -7,7 +7,7 @@ One pass, with one fixed clock `now`:
    0 < high-water <= previous mark (finished and already exported);
 3. for written items, the full series of every window (a resumed test is
    rebuilt whole, never only its new windows) is staged once as Parquet, then
-   exported as one CSV per name, together with the item's run-window metadata;
+   exported as CSV files per name, together with the item's run-window metadata;
 4. labelled row counts come from the staged series; an item whose count did
    not change gets `now` as its mark (stalled);
 5. only after all exports, the merged state is saved as a new version.
@@ -29,7 +29,8 @@ from voltaic.operators.state import (detect_stalled, export_decision, lookup_sta
 from voltaic.operators.summary import cycle_summary
 from voltaic.operators.windows import channel_high_water, extend_stop_time, scan_metadata
 from voltaic.plans.timeseries import SeriesOptions, channel_timeseries, materialize
-from voltaic.schema import CHANNEL_KEY, SERIES_COLUMNS, SUMMARY_COLUMNS
+from voltaic.schema import CHANNEL_KEY, EXTENDED_SERIES_COLUMNS, SERIES_COLUMNS, SUMMARY_COLUMNS
+from voltaic.session import work_dir
 from voltaic.sources import fs
 from voltaic.sources.csv_export import write_partitioned_csv
 from voltaic.sources.state_store import StateStore
@@ -38,8 +39,8 @@ from voltaic.tables import CyclerTables
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """Where a pass writes: series and metadata exports, optional summaries,
-    state versions and short-lived staging data."""
+    """Where a pass writes: series and metadata exports, optional summaries
+    and state versions."""
 
     root: str
 
@@ -59,9 +60,6 @@ class ExportLayout:
     def state(self) -> str:
         return f"{self.root}/state"
 
-    def staging(self, tag: str) -> str:
-        return f"{self.root}/_staging/{tag}"
-
 
 def metadata_rows(items: DataFrame, run_windows: DataFrame) -> DataFrame:
     """Each item's run-window rows as stored, with its name and window_seq."""
@@ -77,17 +75,14 @@ def write_metadata(items: DataFrame, run_windows: DataFrame, path: str) -> None:
     write_partitioned_csv(rows, path, ["window_seq"], plain_columns=doubles)
 
 
-# Rows of one series file at most: a longer series is cut into blocks of
-# consecutive Data_Point values written by different tasks.
-SERIES_ROWS_PER_FILE = 4_000_000
-
-
-def write_series(series: DataFrame, path: str, rows_per_file: int = SERIES_ROWS_PER_FILE) -> None:
-    cols = ["name", "Data_Point", *SERIES_COLUMNS]
+def write_series(series: DataFrame, path: str) -> None:
+    """Write each item's series, in the extended layout if it has those columns. An item's
+    files, read in the order of their names, hold its rows by Data_Point."""
+    extended = set(EXTENDED_SERIES_COLUMNS) <= set(series.columns)
+    cols = ["name", "Data_Point", *(EXTENDED_SERIES_COLUMNS if extended else SERIES_COLUMNS)]
     doubles = [f.name for f in series.schema.fields if f.dataType.typeName() == "double"]
     write_partitioned_csv(series.select(*[F.col(f"`{c}`") for c in cols]), path,
-                          ["Data_Point"], plain_columns=doubles,
-                          block=F.expr(f"Data_Point div {int(rows_per_file)}"))
+                          ["Data_Point"], plain_columns=doubles, split=True)
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
@@ -105,6 +100,7 @@ class PassPlan:
     now: int
     decision: DataFrame
     written: DataFrame
+    staging: str  # a new folder, which the pass fills and removes
 
 
 def plan_pass(tables: CyclerTables, layout: ExportLayout, now: int) -> PassPlan:
@@ -116,7 +112,8 @@ def plan_pass(tables: CyclerTables, layout: ExportLayout, now: int) -> PassPlan:
     state = lookup_state(items, tables.export_state)
     high_water = channel_high_water(extend_stop_time(tables.run_windows, tables.step_events))
     decision = materialize(export_decision(state, high_water))
-    return PassPlan(tables, layout, now, decision, decision.where(F.col("write")))
+    return PassPlan(tables, layout, now, decision, decision.where(F.col("write")),
+                    work_dir(tables.spark, "staged-series"))
 
 
 def write_exports(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
@@ -124,10 +121,9 @@ def write_exports(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
     """Stage and export the series and metadata of every written item;
     returns the staged series (for counting)."""
     spark = plan.tables.spark
-    staging = plan.layout.staging(f"series-{plan.now}")
     series = channel_timeseries(plan.tables, plan.now, items=plan.written, options=options)
-    series.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    series.write.mode("overwrite").parquet(plan.staging)
+    staged = spark.read.parquet(plan.staging)
     write_series(staged, plan.layout.series)
     write_metadata(plan.written, plan.tables.run_windows, plan.layout.metadata)
     if with_summary:
@@ -156,7 +152,7 @@ def finish_pass(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
     spark = plan.tables.spark
     staged = write_exports(plan, options, with_summary)
     path = save_state(plan, staged)
-    fs.remove_own(spark, plan.layout.staging(f"series-{plan.now}"))
+    fs.remove_own(spark, plan.staging)
     return spark.read.parquet(path)
 
 

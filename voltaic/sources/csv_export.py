@@ -1,7 +1,8 @@
 """CSV exports: one folder `name=<export name>` per item, holding its rows in
-files sorted by the export's order columns. A name is one file unless the
-writer cuts it into blocks (the series: fixed ranges of Data_Point), so that a
-very large item is written by many tasks rather than one.
+files sorted by the export's order columns. Small exports are one file per name.
+A split export (the series) deals all rows to tasks in ranges of name and order,
+so that a very large item is written by many tasks; the files of a name then
+follow its order by their own names.
 
 Files are standard CSV (header, '"' quoting with doubled quotes, empty field
 for null, UTF-8). Writing uses dynamic partition overwrite, so a pass replaces
@@ -53,26 +54,20 @@ def plain_number(c: str) -> F.Column:
 def write_partitioned_csv(df: DataFrame, path: str, order: Sequence[str],
                           partition_col: str = "name",
                           plain_columns: Sequence[str] = (),
-                          block: F.Column | None = None) -> None:
+                          split: bool = False) -> None:
     """Write the rows of each value of `partition_col` to its folder, sorted
     by `order`; `plain_columns` are doubles written without exponent.
 
-    Without `block` each value's rows are hashed to one task, which writes its
-    single file. With `block`, rows are hashed by (value, block): a value with
-    many blocks spreads over many tasks, each writing one sorted file of the
-    blocks it holds, and a value with one block is still one file."""
+    Each value's rows are hashed to one task, which writes its single file. With `split`, tasks
+    take ranges of (value, order) instead, whatever the size of a value."""
     cols = []
     for f in df.schema.fields:
         if f.name in plain_columns:
             cols.append(plain_number(f.name).alias(f.name))
         else:
             cols.append(_q(f.name))
-    if block is None:
-        out = df.select(*cols).repartition(partition_col)
-    else:
-        out = (df.select(*cols, block.alias("_block"))
-               .repartition(partition_col, "_block").drop("_block"))
-    out = out.sortWithinPartitions(partition_col, *order)
+    dealt = df.repartitionByRange(partition_col, *order) if split else df.repartition(partition_col)
+    out = dealt.sortWithinPartitions(partition_col, *order).select(*cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy(partition_col).csv(path))
 

@@ -24,10 +24,11 @@ def read_fact(spark: SparkSession, path: str, table: str) -> DataFrame:
 def store_fact(df: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write a fact table partitioned by db (one folder per database).
 
-    Every task writes its own rows (sorted by db, so one file is open at a
-    time); nothing is shuffled by db, so a database holding most rows is still
-    written by all tasks. Files are capped at `max_records_per_file` rows."""
-    (df.sortWithinPartitions("db").write.mode("overwrite")
+    Rows are rebalanced by db, which gathers small databases in few files and splits large
+    ones over many tasks, and sorted by channel and tick, so that later scans skip row groups
+    by their bounds. Files are capped at `max_records_per_file` rows."""
+    channel = "aux_ch_id" if "aux_ch_id" in df.columns else "channel_id"
+    (df.hint("rebalance", "db").sortWithinPartitions("db", channel, "date_time").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", int(max_records_per_file))
      .partitionBy("db").parquet(path))

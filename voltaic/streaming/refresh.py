@@ -34,6 +34,8 @@ from voltaic.plans.export import ExportLayout, write_metadata, write_series
 from voltaic.plans.timeseries import (SeriesOptions, channel_timeseries, materialize,
                                       series_segments)
 from voltaic.schema import CHANNEL_KEY, FACT_SCHEMAS
+from voltaic.session import work_dir
+from voltaic.sources import fs
 from voltaic.tables import CyclerTables, conform
 
 
@@ -87,7 +89,11 @@ def refresh_batch(catalog: CyclerTables, landed: LandedFacts, layout: ExportLayo
                .select(*CHANNEL_KEY)
                .union(items.join(tests, "test_id", "left_semi").select(*CHANNEL_KEY)).distinct())
         written = items.join(hit, CHANNEL_KEY, "left_semi")
-        write_series(channel_timeseries(tables, clock, items=written, options=options), layout.series)
+        # Splitting the series into ranges reads it twice, so it is computed once before.
+        staging = work_dir(spark, "staged-series")
+        channel_timeseries(tables, clock, items=written, options=options).write.parquet(staging)
+        write_series(spark.read.parquet(staging), layout.series)
+        fs.remove_own(spark, staging)
         write_metadata(written, tables.run_windows, layout.metadata)
 
     return run
