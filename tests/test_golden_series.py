@@ -8,8 +8,9 @@ import pytest
 
 from tests.builders import B, golden_tables
 from voltaic.operators.summary import cycle_summary
+from voltaic.plans.export import write_series
 from voltaic.plans.timeseries import SeriesOptions, channel_timeseries
-from voltaic.schema import TICKS_PER_SECOND
+from voltaic.schema import EXTENDED_SERIES_COLUMNS, TICKS_PER_SECOND
 
 COLS = ["Data_Point", "Test_Time", "DateTime", "Step_Time", "Step_Index", "Cycle_Index", "Current",
         "Voltage", "Charge_Capacity", "Discharge_Capacity", "Internal_Resistance", "Temperature"]
@@ -77,3 +78,11 @@ def test_cycle_summary_matches_hand_worked_values(tables):
     for cycle, measures in want.items():
         for k, v in measures.items():
             assert _same(s[cycle][k], v), (cycle, k, s[cycle][k], v)
+
+
+def test_extended_series_keep_their_columns_in_exports(spark, tmp_path):
+    series = channel_timeseries(golden_tables(spark), B + 1000, options=SeriesOptions(extended=True))
+    write_series(series, str(tmp_path))
+    back = spark.read.option("header", True).csv(str(tmp_path))
+    assert back.columns == ["Data_Point", *EXTENDED_SERIES_COLUMNS, "name"]
+    assert back.count() == series.count() > 0
