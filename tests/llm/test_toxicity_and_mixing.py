@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 
@@ -21,6 +23,9 @@ def test_nearest_equals_comparing_with_every_example():
         want = np.sort(dense[:, terms] @ weights)[::-1][:15]
         got = index.nearest(terms, weights)[1]
         assert np.allclose(got, want[want > 0])
+    copy = pickle.loads(pickle.dumps(index))
+    for name in ("rows", "weights", "entry_block", "entry_max", "entry_start", "term_start"):
+        assert np.array_equal(getattr(copy, name), getattr(index, name))
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +48,17 @@ def test_toxicity(spark, insults, odd_docs, no_docs):
     assert {r.score for r in score_toxicity(insults, blank).collect()} == {0.0}
 
 
+def test_rare_terms_reach_their_examples(spark):
+    """Texts made up for the test: six hold a made-up insult that only five examples show."""
+    rows = [(i, f"plain words number{i} here " + ("you snarfwit" if i % 50 == 0 else "and peace"), int(i % 50 == 0))
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = fit_examples(docs, docs.select("doc_id", "toxic").where("doc_id < 250"))
+    scored = {r.doc_id: r for r in score_toxicity(docs.where("doc_id >= 250"), index).collect()}
+    assert [i for i, r in scored.items() if r.score >= 0.3] == [250]
+    assert all(i % 50 == 0 for i in scored[250].evidence)
+
+
 def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     rows = [(i, "the cat of the house " * 5 if i % 5 else "der hund und das haus " * 5, "en" if i % 5 else "de")
             for i in range(300)]

@@ -1,13 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over the terms that tell toxic examples from
-others: words, and word beginnings for inflected languages. The nearest examples
-vote, weighted by closeness, and are returned as evidence.
+Texts are compared by TF-IDF cosine over all terms of the examples: words, and word
+beginnings for inflected languages. A term weighs more the more often it occurs in toxic
+examples than chance explains; no term is left out. The nearest examples vote, weighted by
+closeness, and are returned as evidence.
 
 The examples lie in an inverted index cut into blocks. For each term and block it
 holds the largest weight, so the sum of those bounds what any example of the block can
-reach; blocks are searched in the order of their bounds until none can enter the k
-nearest. The result is that of comparing with every example.
+reach; only blocks whose bounds allow for one of the k nearest are searched. The result
+is that of comparing with every example.
 
 The examples are a bounded sample of the labelled rows (MAX_EXAMPLES), chosen by a
 hash. Document frequencies are counted over the whole corpus.
@@ -26,11 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_000
-MIN_EXAMPLES_WITH_TERM = 8
-MIN_DEVIATIONS = 8.0
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
 BEGINNINGS = (5, 7)
 WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -64,10 +63,15 @@ class TermCounter:
         return counts
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of all ranges that begin at `starts`, one range after the other."""
+    return np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes) + np.arange(sizes.sum(), dtype=np.int32)
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors over the chosen terms. `prior` is the share of
-    toxic examples among those without any of the terms."""
+    """Labelled examples as unit vectors over their terms; `idf` holds the terms' weights.
+    `prior` is the share of toxic examples."""
 
     terms: list[str] = field(default_factory=list)
     idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
@@ -77,50 +81,83 @@ class ExampleIndex:
     prior: float = 0.0
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms] if counts else np.zeros(0)
-        return terms, weights / max(np.linalg.norm(weights), 1e-12)
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+        order = np.argsort(terms)
+        return terms[order], weights[order] / max(np.linalg.norm(weights), 1e-12)
 
     def build(self) -> None:
-        """Order examples by their heaviest term, so that blocks are alike, and file them."""
-        order = sorted(range(len(self.vectors)),
-                       key=lambda i: (int(self.vectors[i][0][np.argmax(self.vectors[i][1])]), i))
+        """Order examples by the term that ties them most to others, so that blocks are alike,
+        and file them: postings by term and block, and an entry for each term and block."""
+        shared = np.sqrt(np.bincount(np.concatenate([t for t, _ in self.vectors]), minlength=len(self.terms)))
+        order = sorted(range(len(self.vectors)), key=lambda i: (
+            int(self.vectors[i][0][np.argmax(self.vectors[i][1] * shared[self.vectors[i][0]])]), i))
         self.vectors = [self.vectors[i] for i in order]
         self.toxic, self.doc_ids = self.toxic[order], self.doc_ids[order]
-        blocks = -(-len(order) // BLOCK)
-        self.block_max = np.zeros((len(self.terms), blocks), np.float32)
-        self.postings: dict[tuple[int, int], tuple[list, list]] = {}
-        for i, (terms, weights) in enumerate(self.vectors):
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                rows, values = self.postings.setdefault((term, i // BLOCK), ([], []))
-                rows.append(i % BLOCK)
-                values.append(weight)
-                self.block_max[term, i // BLOCK] = max(self.block_max[term, i // BLOCK], weight)
-        self.postings = {k: (np.array(r), np.array(v)) for k, (r, v) in self.postings.items()}
+        self.blocks = -(-len(order) // BLOCK)
+        rows = np.repeat(np.arange(len(order), dtype=np.int32), [len(t) for t, _ in self.vectors])
+        terms = np.concatenate([t for t, _ in self.vectors])
+        by_term = np.argsort(terms, kind="stable")
+        self.rows, terms = rows[by_term], terms[by_term]
+        self.weights = np.concatenate([w for _, w in self.vectors])[by_term].astype(np.float32)
+        blocks = self.rows // BLOCK
+        starts = np.flatnonzero(np.append(True, (np.diff(terms) != 0) | (np.diff(blocks) != 0)))
+        self.entry_block = blocks[starts]
+        self.entry_max = np.maximum.reduceat(self.weights, starts)
+        self.entry_start = np.append(starts, len(rows)).astype(np.int32)
+        self.term_start = np.searchsorted(terms[starts], np.arange(len(self.terms) + 1)).astype(np.int32)
+
+    def __getstate__(self) -> dict:
+        """Pickled small, since every executor stores a copy: what follows from the rest is left out."""
+        state = dict(self.__dict__)
+        if "rows" in state:
+            del state["entry_max"]
+            state["rows"] = (self.rows % BLOCK).astype(np.uint8)
+            state["entry_block"] = self.entry_block.astype(np.uint16)
+            state["entry_start"] = np.diff(self.entry_start).astype(np.uint8)
+        return state
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        if "rows" in state:
+            sizes = self.entry_start
+            self.entry_start = np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.int32)
+            self.entry_block = self.entry_block.astype(np.int32)
+            self.rows = self.rows + np.repeat(self.entry_block * BLOCK, sizes)
+            self.entry_max = np.maximum.reduceat(self.weights, self.entry_start[:-1])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k examples closest to a unit vector, the closest
         first and equal ones in order; only examples that share a term."""
-        bounds = weights @ self.block_max[terms]
+        sizes = self.term_start[terms + 1] - self.term_start[terms]
+        entries, weights = _ranges(self.term_start[terms], sizes), np.repeat(weights, sizes)
+        blocks = self.entry_block[entries]
+        bounds = np.bincount(blocks, weights * self.entry_max[entries], self.blocks)
         at, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            # The margin covers the rounding of the stored bounds.
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < cosines[-1] - 1e-5:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                if posting := self.postings.get((term, block)):
-                    scores[posting[0]] += weight * posting[1]
+        chosen = np.zeros(self.blocks, bool)
+        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        left = ~chosen
+        while chosen.any():
+            read = chosen[blocks]
+            first = self.entry_start[entries[read]]
+            sizes = self.entry_start[entries[read] + 1] - first
+            postings = _ranges(first, sizes)
+            scores = np.bincount(self.rows[postings], np.repeat(weights[read], sizes) * self.weights[postings])
             found = np.flatnonzero(scores)
-            at, cosines = np.append(at, block * BLOCK + found), np.append(cosines, scores[found])
+            if len(found) > k:
+                found = found[scores[found] >= np.partition(scores[found], -k)[-k] - 1e-8]
+            at, cosines = np.append(at, found), np.append(cosines, scores[found])
             best = np.lexsort((at, -cosines.round(9)))[:k]
             at, cosines = at[best], cosines[best]
+            # The margin covers the rounding of the stored weights.
+            chosen = left & (bounds > 0) & (bounds >= (cosines[-1] - 1e-5 if len(at) == k else 0))
+            left = np.zeros(self.blocks, bool)
         return at, cosines
 
     def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
         """Toxicity from 0 to 1, and the ids of the closest examples. One vote of the
         prior steadies texts that are close to few examples."""
-        if not counts or not self.vectors:
+        if not counts or not len(self.doc_ids):
             return self.prior, []
         at, cosines = self.nearest(*self.vector(counts))
         votes = cosines**2 / (1.05 - np.minimum(cosines, 1))
@@ -146,23 +183,28 @@ def _term_votes(examples: DataFrame) -> DataFrame:
 
 def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
     """In how many documents each term occurs, over all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count, total = TermCounter(terms), np.zeros(len(terms), np.int64)
+        count, total = TermCounter(shared.value), np.zeros(len(shared.value), np.int64)
         for batch in batches:
             for text in batch["text"]:
                 total[list(count(text))] += 1
-        yield pd.DataFrame({"term": np.arange(len(terms)), "n": total})
+        term = np.flatnonzero(total)
+        yield pd.DataFrame({"term": term, "n": total[term]})
 
+    counted = (docs.select("text").mapInPandas(run, "term long, n long")
+               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
     found = np.zeros(len(terms))
-    for r in docs.select("text").mapInPandas(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        found[r[0]] = r[1]
+    found[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    shared.unpersist()
     return found
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index labelled examples: `labels` has doc_id and toxic (0 or 1), `docs` doc_id and
-    text. Rows without a label are skipped, and equal texts count once. Without labels or
-    telling terms every text gets the prior, 0 if there is no example at all."""
+    text. Rows without a label are skipped, and equal texts count once. If all examples have
+    the same label every text gets that label, and 0 if there is no example at all."""
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -172,31 +214,36 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     n, toxic = examples.agg(F.count("*"), F.sum(F.col("toxic").cast("long"))).first()
     base = (toxic or 0) / max(n, 1)
     index = ExampleIndex(prior=base)
-    if 0 < base < 1:
-        deviations = (F.col("toxic") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base))
-        index.terms = [r.term for r in _term_votes(examples).where(F.col("n") >= MIN_EXAMPLES_WITH_TERM)
-                       .withColumn("deviations", deviations).where(F.col("deviations") >= MIN_DEVIATIONS)
-                       .orderBy(F.desc("deviations"), "term").limit(MAX_TERMS).collect()]
-    if index.terms:
-        terms = index.terms
+    votes = _term_votes(examples).toArrow().sort_by("term") if 0 < base < 1 else []
+    if len(votes):
+        index.terms = terms = votes["term"].to_pylist()
+        seen, in_toxic = votes["n"].to_numpy(), votes["toxic"].to_numpy()
+        deviations = (in_toxic - seen * base) / np.sqrt(seen * base * (1 - base))
         total = max(docs.count(), 1)
         index.idf = np.log(1 + total / np.maximum(_document_frequencies(docs, terms), 1))
+        index.idf *= 1 + np.maximum(deviations, 0)
+        shared = docs.sparkSession.sparkContext.broadcast(terms)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            count = TermCounter(terms)
+            count = TermCounter(shared.value)
             for batch in batches:
                 found = [count(t) for t in batch["text"]]
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"].astype("int64"),
-                                    "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
+                                    "terms": [np.array(list(c), np.int32).tobytes() for c in found],
+                                    "counts": [np.array(list(c.values()), np.int32).tobytes() for c in found]})
 
-        rows = examples.mapInPandas(run, "doc_id long, toxic long, terms array<long>, counts array<long>").collect()
+        rows = examples.mapInPandas(run, "doc_id long, toxic long, terms binary, counts binary").collect()
         told = sorted((r for r in rows if r.terms), key=lambda r: r.doc_id)
-        blank = [r.toxic for r in rows if not r.terms]
-        index.prior = (sum(blank) + base) / (len(blank) + 1)
-        index.vectors = [index.vector(dict(zip(r.terms, r.counts))) for r in told]
         index.toxic = np.array([r.toxic for r in told], float)
         index.doc_ids = np.array([r.doc_id for r in told], np.int64)
+        for r in told:
+            found, weights = index.vector(dict(zip(np.frombuffer(r.terms, np.int32).tolist(),
+                                                   np.frombuffer(r.counts, np.int32).tolist())))
+            index.vectors.append((found.astype(np.int32), weights.astype(np.float32)))
+        del rows, told, votes, seen, in_toxic, deviations  # filing the examples needs the memory
         index.build()
+        index.vectors = []  # the postings hold them
+        shared.unpersist()
     examples.unpersist()
     return index
 
@@ -206,7 +253,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     the closest examples, the closest first).
 
     `docs` needs doc_id and text; other columns are ignored. A null or empty text, like
-    any without telling terms, gets the prior and no evidence. Repeated rows are each
+    any without a term of the examples, gets the prior and no evidence. Repeated rows are each
     scored, a null doc_id stays null, and no documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
