@@ -72,3 +72,19 @@ def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     assert with_rates(odd_docs, plan).count() == odd_docs.count() and mix(no_docs, plan).count() == 0
     unlabelled = fit_mixture(no_docs, docs.limit(0), {"en": 0.5, "de": 0.5})
     assert unlabelled.fixed == [0.5, 0.5]
+
+
+def test_mixing_reaches_the_target_of_a_scarce_domain(spark):
+    words = {"a": "the cat of the house", "b": "der hund und das haus", "c": "le chat dans les rues",
+             "d": "el perro que los ojos"}
+    rows = [(i, words[d] + " ", d) for i, d in enumerate("a" * 800 + "b" * 100 + "c" * 99 + "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labelled = spark.createDataFrame([(words[d], d) for d in words for _ in range(50)], "text string, domain string")
+    targets = {"a": 0.4, "b": 0.2, "c": 0.2, "d": 0.2}
+    for lowest in (0.0, 1.0):
+        rated = with_rates(docs, fit_mixture(docs, labelled, targets, lowest=lowest)).collect()
+        total = sum(r.tokens * r.rate for r in rated)
+        for domain, share in targets.items():
+            assert abs(sum(r.tokens * r.rate for r in rated if r.domain == domain) / total - share) < 0.01
+    with pytest.raises(ValueError):
+        fit_mixture(docs.where("domain = 'a'"), labelled.where("domain = 'a'"), targets)

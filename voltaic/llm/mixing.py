@@ -2,10 +2,10 @@
 
 A classifier trained on labelled documents gives every document a probability for each
 domain. A document taken `rate` times adds rate * tokens * probability to a domain's
-expected tokens. The rates are the nonnegative least-squares solution for given domain
-totals, found by accelerated projected gradient steps that start from 1. A step needs one
-number per domain from the whole corpus, and a document's rate follows from its
-probabilities and those numbers, so nothing is kept per document between steps.
+expected tokens. Of all rates that give the domains their totals, those closest to 1 are
+taken: 1 plus the document's probabilities times one slope per domain, or the lowest rate if
+that is more. The slopes are found by Newton steps, which treat scarce and large domains
+alike. A step needs a few sums over the corpus, and nothing is kept per document.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from voltaic.llm.storage import staged
 
 MAX_LABELLED = 20_000
 MAX_STEPS = 60
+STEPS_PER_TOTAL = 6
 TOLERANCE = 0.002
+# Keeps the steps finite where a domain's documents are all at the lowest rate.
+DAMPING = 1e-7
 # a to z, and the letters with accents of Western European languages.
 LETTERS = [*range(0x61, 0x7B), *range(0xDF, 0x100)]
 
@@ -32,24 +35,20 @@ LETTERS = [*range(0x61, 0x7B), *range(0xDF, 0x100)]
 @dataclass
 class MixturePlan:
     """The domains, their classifier (or fixed probabilities if the labels name fewer than two
-    domains), the lowest rate, the step size and each step's excess of every domain's share."""
+    domains), the lowest rate, the slope of the rates in each domain's probability, and the
+    domains' expected tokens at these rates, as shares of the corpus."""
 
     domains: list[str]
     classifier: LogisticRegressionModel | None = None
     fixed: list[float] = field(default_factory=list)
     lowest: float = 0.0
-    step: float = 1.0
-    excess: list[np.ndarray] = field(default_factory=list)
+    slopes: np.ndarray | None = None
     shares: np.ndarray | None = None
 
 
-def rates(probabilities: np.ndarray, plan: MixturePlan, ahead: bool = False) -> np.ndarray:
-    """Rates after the plan's steps; with `ahead` the point where the next step is taken."""
-    now = look = np.ones(len(probabilities))
-    for i, excess in enumerate(plan.excess):
-        then, now = now, np.maximum(plan.lowest, look - plan.step * (probabilities @ excess))
-        look = now + i / (i + 3) * (now - then)
-    return look if ahead else now
+def rates(probabilities: np.ndarray, plan: MixturePlan) -> np.ndarray:
+    """How often to take documents of the given probabilities."""
+    return np.maximum(plan.lowest, 1 + probabilities @ plan.slopes)
 
 
 def _with_domains(docs: DataFrame, plan: MixturePlan) -> DataFrame:
@@ -89,7 +88,9 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     `docs` needs text, `labelled` text and domain; the classifier learns from at most
     `max_labelled` of its rows, chosen by a hash, and rows of other domains are skipped. The
     expected total stays that of the corpus; with a `lowest` rate it is the smallest total at
-    which no domain has to shrink below that rate.
+    which no domain has to shrink below that rate. Raises ValueError if no rates reach the
+    shares, as for a domain that no document may belong to; a corpus without words has none to
+    reach.
     """
     plan = MixturePlan(sorted(targets), lowest=lowest)
     wanted = np.array([targets[d] for d in plan.domains]) / sum(targets.values())
@@ -106,40 +107,58 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     members = staged(_with_domains(docs.select("text"), plan).select("tokens", "probabilities"), "domain-members")
     k = len(wanted)
 
-    def moments(frames):
-        """Tokens, their expected spread over the domains at the point ahead, and the second
-        moments of the probabilities, summed over a task's documents."""
-        total = np.zeros(1 + k + k * k)
-        for frame in frames:
-            if len(frame):
-                p = np.zeros((len(frame), k))
-                given = np.stack(frame["probabilities"])
-                p[:, :given.shape[1]] = given
-                tokens = frame["tokens"].to_numpy(float)
-                total += np.concatenate([[tokens.sum()], (tokens * rates(p, plan, ahead=True)) @ p,
-                                         ((p * tokens[:, None]).T @ p).ravel()])
-        yield pd.DataFrame({"at": range(len(total)), "value": total})
-
-    def measure() -> np.ndarray:
+    def measure(slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """At these slopes, per token of the corpus: the potential whose gradient is the domains'
+        expected tokens, these tokens, and how they change with the slopes."""
+        lowest = plan.lowest
+
+        def moments(frames):
+            total = np.zeros(2 + k + k * k)
+            for frame in frames:
+                if len(frame):
+                    p = np.zeros((len(frame), k))
+                    given = np.stack(frame["probabilities"])
+                    p[:, :given.shape[1]] = given
+                    tokens, free = frame["tokens"].to_numpy(float), 1 + p @ slopes
+                    rate = np.maximum(lowest, free)
+                    moving = tokens * (free >= lowest)
+                    total += np.concatenate([[tokens.sum(), tokens @ (rate * free - rate**2 / 2)],
+                                             (tokens * rate) @ p, ((p * moving[:, None]).T @ p).ravel()])
+            yield pd.DataFrame({"at": range(len(total)), "value": total})
+
         rows = members.mapInPandas(moments, "at int, value double").groupBy("at").agg(F.sum("value")).collect()
-        total = np.zeros(1 + k + k * k)
+        total = np.zeros(2 + k + k * k)
         for at, value in rows:
             total[at] = value
-        return total[1:] / max(total[0], 1.0)
-
-    classifier, plan.classifier = plan.classifier, None  # tasks need the numbers alone
-    for _ in range(MAX_STEPS):
-        found = measure()
-        plan.shares = found[:k]
-        if not plan.excess:
-            plan.step = 1 / max(np.linalg.eigvalsh(found[k:].reshape(k, k))[-1], 1e-9)
-            if lowest:
-                wanted = wanted * np.max(lowest * plan.shares / np.maximum(wanted, 1e-9))
+        total[1:] /= max(total[0], 1.0)
+        return total[1], total[2:2 + k], total[2 + k:].reshape(k, k) if total[0] else np.zeros((0, 0))
+
+    plan.slopes = np.zeros(k)
+    potential, plan.shares, change = measure(plan.slopes)
+    if not change.size:
+        return plan
+    if lowest:
+        wanted = wanted * np.max(lowest * plan.shares / np.maximum(wanted, 1e-9))
+    step, size = None, 1.0
+    for i in range(1, MAX_STEPS + 1):
         if np.abs(plan.shares - wanted).max() < TOLERANCE:
-            break
-        plan.excess.append(plan.shares - wanted)
-    plan.classifier = classifier
-    return plan
+            return plan
+        if lowest and i % STEPS_PER_TOTAL == 0:
+            # Documents of other domains add to one that cannot shrink: the total has to grow.
+            wanted = wanted * max(1.0, np.max(plan.shares / np.maximum(wanted, 1e-9)))
+            step = None
+        if step is None:
+            step, size = np.linalg.solve(change + DAMPING * np.eye(k),
+                                         wanted - plan.shares - DAMPING * plan.slopes), 1.0
+        slopes = plan.slopes + size * step
+        found = measure(slopes)
+        before, after = (v - wanted @ s + DAMPING / 2 * s @ s for v, s in ((potential, plan.slopes), (found[0], slopes)))
+        if after <= before + 1e-12:
+            plan.slopes, step = slopes, None
+            potential, plan.shares, change = found
+        else:
+            size /= 4
+    raise ValueError(f"no rates give the domains {plan.domains} their shares: wanted {wanted}, reached {plan.shares}")
 
 
 def with_rates(docs: DataFrame, plan: MixturePlan) -> DataFrame:
@@ -148,7 +167,7 @@ def with_rates(docs: DataFrame, plan: MixturePlan) -> DataFrame:
     `docs` needs text; clashing names in it are replaced. A null or empty text has no tokens
     and the rate of its probabilities; repeated rows are each rated; no documents give no rows.
     """
-    numbers = MixturePlan(plan.domains, lowest=plan.lowest, step=plan.step, excess=plan.excess)
+    numbers = MixturePlan(plan.domains, lowest=plan.lowest, slopes=plan.slopes)
 
     @F.pandas_udf("double")
     def rate(probabilities: pd.Series) -> pd.Series:
