@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.brute import without_repeats
+from voltaic.llm import repeats
 from voltaic.llm.repeats import first_owners, remove_repeats, repeat_digest, suffix_order
 
 
@@ -70,3 +71,24 @@ def test_removal_keeps_columns_and_rows_without_repeats(odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
     unnamed = odd_docs.selectExpr("cast(null as long) doc_id", "text")
     assert remove_repeats(unnamed).count() == len(texts)
+
+
+def test_a_crowded_mark_is_dealt_by_window(spark, monkeypatch):
+    """A phrase in ever new surroundings, made up for the test, fills no task."""
+    monkeypatch.setattr(repeats, "MARK_BLOCKS", 20)
+    rng = random.Random(8)
+    texts = {i: f"{rng.random()} a phrase that many texts share {rng.random()} " + "." * rng.randrange(40, 90)
+             for i in range(150)}
+    texts |= {i + 150: texts[i][5:] + "x" for i in range(0, 150, 10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = without_repeats(texts)
+    for r in repeat_digest(docs).collect():
+        assert (r.n_removed, r.n_spans, r.kept_sha256) == (*want[r.doc_id][:2], hashlib.sha256(want[r.doc_id][2]).hexdigest())
+    dealt = []
+    most = repeats.MARK_BLOCKS
+    crowded = [int(m) for m in np.unique(np.concatenate([repeats.window_marks(repeats._utf8(t)) for t in texts.values()]))]
+    columns = [list(texts), list(texts.values()), [0] * len(texts), [crowded] * len(texts), [crowded] * len(texts)]
+    for batch in repeats._block_rows(iter([repeats.pa.RecordBatch.from_arrays(
+            [repeats.pa.array(c) for c in columns], ["doc_id", "text", "same_text", "shared", "crowded"])])):
+        dealt += {(m, b[2:-repeats._PLACE.size]) for m, b in zip(*(c.to_pylist() for c in batch.columns)) if b[:2] != b"\0\0"}
+    assert max(np.unique([m for m, _ in dealt], return_counts=True)[1]) < most

@@ -10,6 +10,10 @@ a run is a block. Blocks are dealt by mark and a block seen before in a smaller
 goes at once; each task sorts the suffixes of the other blocks with the difference-cover
 algorithm (`suffix_order`), which reads sampled triples of bytes, then triples of their
 names, until the names span a window.
+
+A mark with more than MARK_BLOCKS blocks, as that of a common phrase in ever new
+surroundings, would fill one task. Its windows are dealt one by one, by a hash of all their
+bytes: equal windows still meet, and a task holds no more than one of each.
 """
 
 from __future__ import annotations
@@ -29,25 +33,43 @@ GRAM = 16
 BLOCK_STARTS = 64
 MARK_BITS = 48
 SORTED_BYTES = 1_000_000
+MARK_BLOCKS = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = 0x9E3779B97F4A7C1
 _LETTER = np.random.default_rng(2).integers(0, 2**63, 256, np.uint64)
 
 
+def _join(a: np.ndarray, b: np.ndarray, a_size: int, b_size: int) -> np.ndarray:
+    """Hashes of strings made of a part hashed in a and one hashed in b."""
+    n = len(b) - a_size
+    return a[:n] * np.uint64(pow(_BASE, b_size, 2**64)) + b[a_size:]
+
+
+def _hashes(data: np.ndarray, largest: int) -> dict[int, np.ndarray]:
+    """Hashes of all strings of 1, 2, 4 and so on up to `largest` bytes, by size and start."""
+    h, size = {1: _LETTER[data]}, 1
+    while size < largest:
+        h[2 * size] = _join(h[size], h[size], size, size)
+        size *= 2
+    return h
+
+
+def window_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of every window, by start."""
+    h = _hashes(data, 1 << LENGTH.bit_length() - 1)
+    whole, size = None, 0
+    for part in sorted(h, reverse=True):
+        if LENGTH & part:
+            whole, size = h[part] if whole is None else _join(whole, h[part], size, part), size + part
+    return (whole ^ whole >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - MARK_BITS)
+
+
 def window_marks(data: np.ndarray) -> np.ndarray:
     """The mark of every window of a document's bytes, by start."""
     if len(data) < LENGTH:
         return np.zeros(0, np.uint64)
-
-    def join(a: np.ndarray, b: np.ndarray, a_size: int, b_size: int) -> np.ndarray:
-        """Hashes of strings made of a part hashed in a and one hashed in b."""
-        n = len(data) - a_size - b_size + 1
-        return a[:n] * np.uint64(pow(_BASE, b_size, 2**64)) + b[a_size:a_size + n]
-
-    h = {1: _LETTER[data]}
-    for size in (1, 2, 4, 8):
-        h[2 * size] = join(h[size], h[size], size, size)
+    h = _hashes(data, GRAM)
     grams = (h[GRAM] ^ h[GRAM] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     low, width = grams >> np.uint64(64 - MARK_BITS), 1
     while width < LENGTH - GRAM + 1:
@@ -151,7 +173,7 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
                                       [name for name, _ in fields])
 
 
-_MARK = "doc_id long, mark long"
+_MARK = "doc_id long, mark long, blocks long"
 _BLOCK = "mark long, block binary"
 _SPAN = "doc_id long, same_text int, start int, stop int"
 # A block's bytes are followed by where they stand, in an order that sorts by bytes, then document.
@@ -160,30 +182,36 @@ _SIGN = 2**63
 
 
 def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct marks of each document."""
+    """The distinct marks of each document, and how many blocks have them."""
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            marks = np.unique(window_marks(_utf8(text.as_py()))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), doc_id)), pa.array(marks)],
-                                             ["doc_id", "mark"])
+            marks = window_marks(_utf8(text.as_py())).view(np.int64)
+            runs = marks[np.flatnonzero(np.append(True, np.diff(marks) != 0))] if len(marks) else marks
+            marks, blocks = np.unique(runs, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), doc_id)), pa.array(marks),
+                                              pa.array(blocks.astype(np.int64))], ["doc_id", "mark", "blocks"])
 
 
 def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of shared marks. If a smaller document of the batch has an equal block, the
-    block is known to go: it is sent on without its bytes, under a mark that spreads such rows."""
+    block is known to go: it is sent on without its bytes, under a mark that spreads such rows.
+    Of marks with too many blocks every window is a block, under its own hash."""
     for batch in batches:
         first: dict[tuple[int, bytes], int] = {}
         rows = []
         given = [r for r in zip(*(c.to_pylist() for c in batch.columns)) if r[3] and r[0] is not None]
-        for doc_id, text, same_text, shared in sorted(given, key=lambda r: r[0]):
+        for doc_id, text, same_text, shared, crowded in sorted(given, key=lambda r: r[0]):
             data = _utf8(text)
             marks = window_marks(data).view(np.int64)
             edges = np.concatenate([[0], np.flatnonzero(np.diff(marks)) + 1, [len(marks)]])
             held = np.flatnonzero(np.isin(marks[edges[:-1]], shared))
-            for run, end in zip(edges[held].tolist(), edges[held + 1].tolist()):
-                mark = int(marks[run])
-                for start in range(run, end, BLOCK_STARTS):
-                    stop = min(end, start + BLOCK_STARTS) + LENGTH - 1
+            alone = np.isin(marks[edges[held]], crowded or [])
+            hashes = window_hashes(data).view(np.int64) if alone.any() else marks
+            for run, end, single in zip(edges[held].tolist(), edges[held + 1].tolist(), alone.tolist()):
+                starts = 1 if single else BLOCK_STARTS
+                for start in range(run, end, starts):
+                    mark = int(hashes[start] if single else marks[run])
+                    stop = min(end, start + starts) + LENGTH - 1
                     block = data[start:stop].tobytes()
                     place = _PLACE.pack(doc_id + _SIGN, same_text, start, stop)
                     if first.setdefault((mark, block), doc_id) < doc_id:
@@ -264,10 +292,13 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     marks = (texts.join(copies, "doc_id", "left")
              .select("doc_id", F.when(~is_copy & F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
              .mapInArrow(_mark_rows, _MARK))
-    shared = (marks.withColumn("n", F.count("*").over(Window.partitionBy("mark"))).where("n > 1")
-              .groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
+    same_mark = Window.partitionBy("mark")
+    crowded = F.when(F.col("all_blocks") > MARK_BLOCKS, F.col("mark"))
+    shared = (marks.select("doc_id", "mark", F.count("*").over(same_mark).alias("n"),
+                           F.sum("blocks").over(same_mark).alias("all_blocks")).where("n > 1")
+              .groupBy("doc_id").agg(F.collect_list("mark").alias("shared"), F.collect_list(crowded).alias("crowded")))
     blocks = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left")
-              .select("doc_id", "text", "same_text", F.when(~is_copy, F.col("shared")).alias("shared"))
+              .select("doc_id", "text", "same_text", F.when(~is_copy, F.col("shared")).alias("shared"), "crowded")
               .mapInArrow(_block_rows, _BLOCK))
     spans = (blocks.repartition("mark").sortWithinPartitions("mark", "block")
              .mapInArrow(_repeated, _SPAN).groupBy("doc_id")
