@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import (chat, fingerprints, mixing, near_dedup, packing, quality, repeats, token_files,
-                         toxicity, url_filters)
+from voltaic.llm import (chat, fingerprints, mixing, near_dedup, packing, phrases, quality, repeats, text_search,
+                         token_files, toxicity, url_filters, vector_search)
 from voltaic.session import work_dir
 
 # Sites by top-level domain and language section, and hosts known for spam.
@@ -99,3 +99,19 @@ def token_files_digest(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, root, "documents"), path, tokenizer_file())
     return token_files.token_digest(spark, path)
+
+
+def phrase_table(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The best matches among all vectors for every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    return vector_search.best_matches(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that fit each benchmark item's words best."""
+    return text_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
