@@ -32,7 +32,7 @@ TOP = 2_000
 COVERED_PERCENT = 50
 GROUP_SUFFIXES = 1_000_000
 # Words and suffixes that a task gathers before it sends their counts on.
-GATHERED_WORDS, GATHERED_SUFFIXES = 500_000, 4_000_000
+GATHERED_WORDS, GATHERED_SUFFIXES = 500_000, 1_500_000
 TOP_PARTS = 64
 UNKNOWN_LANG = "und"
 
@@ -246,10 +246,10 @@ def _counted_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int, g
     total = words.agg(F.sum("n")).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     groups = max(4 * cores, -(-total // group_suffixes))
-    # At most four heavy words and pairs a group, whatever the corpus holds.
-    limit = max(group_suffixes // 4, least)
+    # No more heavy words, and no more heavy pairs, than groups.
+    limit = max(group_suffixes, least)
     heavy = _by_lang(words.where(F.col("n") > limit).select("lang", "code").collect(), lambda r: r.code)
-    nodes, heavy_pairs = [], {}
+    heavy_pairs = {}
     if heavy:
         # Pairs after a heavy word are counted by Spark, a row for each task and pair at most.
         counted = _suffixes(docs, seed, 1, heavy, {}, only_heavy=True)
@@ -257,14 +257,14 @@ def _counted_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int, g
             F.col("n") > limit), "heavy-pairs")
         heavy_pairs = _by_lang(pairs.collect(), lambda r: _mixed(np.array([r.first]), np.array([r.second]))[0])
     suffixes = _suffixes(docs, seed, groups, heavy, heavy_pairs)
-    found = _trees(suffixes, 1 if heavy_pairs else least)
+    found = _trees(suffixes, least)
     if heavy_pairs:
-        # The trees below a heavy pair lie in several groups, which know only parts of its count.
+        # The leaves below a heavy pair lie in several groups, which know only parts of its count.
         key = ["lang", "first", "second"]
         split = F.broadcast(pairs.select(*key, F.col("n").alias("all")))
         found = (found.join(split, key, "left").where("third != 0 or all is null").drop("all")
                  .unionByName(pairs.withColumn("third", F.lit(0).cast("long"))))
-    return found.where(F.col("n") >= least)
+    return found
 
 
 def _pair_rows(suffixes: DataFrame) -> DataFrame:
