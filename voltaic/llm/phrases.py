@@ -2,8 +2,8 @@
 
 The suffixes of a text start at each of its words; a tree over their first DEPTH words holds
 every phrase up to that length, and the leaves below a phrase add up to its occurrences.
-One tree would not fit in memory. It is partitioned vertically: suffixes are grouped by their
-first word so that a group stays within a budget, and a word with more suffixes than that is
+One tree would not fit in memory. It is partitioned vertically: first words are packed into
+groups whose suffixes stay within a budget, and a word with more suffixes than that is
 extended by the next word, and by the one after if need be. Each group's trees are built
 and counted in one task, without the others.
 
@@ -13,6 +13,7 @@ one; otherwise other hashes are taken.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from itertools import count
@@ -31,8 +32,11 @@ TOP = 2_000
 # A phrase is dropped if a longer one has at least this percentage of its occurrences.
 COVERED_PERCENT = 50
 GROUP_SUFFIXES = 1_000_000
+# Words with over one in so many of a group's suffixes are packed, the others are dealt by hash.
+PACKED_SHARE = 32
 # Words and suffixes that a task gathers before it sends their counts on.
 GATHERED_WORDS, GATHERED_SUFFIXES = 500_000, 1_500_000
+MERGED_SUFFIXES = 500_000
 TOP_PARTS = 64
 UNKNOWN_LANG = "und"
 
@@ -137,23 +141,36 @@ def _mixed(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def group_numbers(suffixes: np.ndarray, groups: int, heavy_words: np.ndarray, heavy_pairs: np.ndarray) -> np.ndarray:
-    """The group of each suffix: by its first word; by two words if that one is heavy; by three
-    if the pair is heavy too. Pairs are given by their mixed hash."""
-    first, second, third = (np.ascontiguousarray(suffixes[:, i]) for i in range(DEPTH))
-    group, pair = _mixed(first), _mixed(first, second)
-    extended = np.isin(first, heavy_words)
-    group[extended] = pair[extended]
-    extended &= np.isin(pair, heavy_pairs)
-    group[extended] = _mixed(first, second, third)[extended]
-    return (group % np.uint64(groups)).astype(np.int64)
+def packed_groups(sizes: list[int], groups: int) -> list[int]:
+    """A group for each size, with about equal sums: the largest first, each to the emptiest group."""
+    loads, out = [(0, g) for g in range(groups)], [0] * len(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+        load, out[i] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[i], out[i]))
+    return out
 
 
-def _suffixes(docs: DataFrame, seed: int, groups: int, heavy_words: dict[str, np.ndarray],
+def group_numbers(suffixes: np.ndarray, groups: int, packed: np.ndarray, heavy_pairs: np.ndarray) -> np.ndarray:
+    """The group of each suffix: by its first word; by two words if that one is heavy; by three
+    if the pair is heavy too. `packed` has rows of word and group, ordered by word, with group -1
+    for heavy words. Pairs are given by their mixed hash."""
+    first, second, third = (np.ascontiguousarray(suffixes[:, i]) for i in range(DEPTH))
+    group = (_mixed(first) % np.uint64(groups)).astype(np.int64)
+    if len(packed):
+        at = np.minimum(np.searchsorted(packed[:, 0], first), len(packed) - 1)
+        group = np.where(packed[at, 0] == first, packed[at, 1], group)
+        heavy = np.flatnonzero(group < 0)
+        pair = _mixed(first[heavy], second[heavy])
+        whole = _mixed(first[heavy], second[heavy], third[heavy])
+        group[heavy] = np.where(np.isin(pair, heavy_pairs), whole, pair) % np.uint64(groups)
+    return group
+
+
+def _suffixes(docs: DataFrame, seed: int, groups: int, packed: dict[str, np.ndarray],
               heavy_pairs: dict[str, np.ndarray], only_heavy: bool = False) -> DataFrame:
     """Counted suffixes, as many as a task has for one group and language in one row. With
     `only_heavy`, those of heavy words alone."""
-    none = np.zeros(0, np.int64)
+    none = np.zeros((0, 2), np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, SuffixCounter] = {}
@@ -161,10 +178,10 @@ def _suffixes(docs: DataFrame, seed: int, groups: int, heavy_words: dict[str, np
         def counted(lang: str) -> pa.RecordBatch:
             suffixes = counters[lang].counts()
             counters[lang].clear()
-            words = heavy_words.get(lang, none)
+            words = packed.get(lang, none)
             if only_heavy:
-                suffixes = suffixes[np.isin(suffixes[:, 0], words)]
-            group = group_numbers(suffixes, groups, words, heavy_pairs.get(lang, none.view(np.uint64)))
+                suffixes = suffixes[np.isin(suffixes[:, 0], words[words[:, 1] < 0, 0])]
+            group = group_numbers(suffixes, groups, words, heavy_pairs.get(lang, none[:, 0].view(np.uint64)))
             order = np.argsort(group, kind="stable")
             suffixes, (numbers, starts) = suffixes[order], np.unique(group[order], return_index=True)
             parts = [p.tobytes() for p in np.split(suffixes, starts[1:])] if len(numbers) else []
@@ -208,7 +225,7 @@ def phrase_counts(leaves: np.ndarray, least: int) -> np.ndarray:
 def _trees(suffixes: DataFrame, least: int) -> DataFrame:
     """Count the phrases of every group. Suffixes come ordered by group and language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held, size, limit = None, [], 0, GATHERED_SUFFIXES
+        key, held, size, limit = None, [], 0, MERGED_SUFFIXES
 
         def counted() -> pa.RecordBatch:
             rows = phrase_counts(_merged(np.concatenate(held)), least) if held else np.zeros((0, 4), np.int64)
@@ -217,12 +234,12 @@ def _trees(suffixes: DataFrame, least: int) -> DataFrame:
                                               ["lang", "first", "second", "third", "n"])
 
         for batch in batches:
-            for *here, part in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for *here, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 if here != key:
                     if held:
                         yield counted()
-                    key, held, size, limit = here, [], 0, GATHERED_SUFFIXES
-                held.append(np.frombuffer(part, np.int64).reshape(-1, DEPTH + 1))
+                    key, held, size, limit = here, [], 0, MERGED_SUFFIXES
+                held.append(np.frombuffer(part.as_buffer(), np.int64).reshape(-1, DEPTH + 1))
                 size += len(held[-1])
                 if size > limit:
                     held = [_merged(np.concatenate(held))]
@@ -246,17 +263,19 @@ def _counted_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int, g
     total = words.agg(F.sum("n")).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     groups = max(4 * cores, -(-total // group_suffixes))
-    # No more heavy words, and no more heavy pairs, than groups.
+    # No more than PACKED_SHARE words a group, and no more heavy words or pairs than groups.
     limit = max(group_suffixes, least)
-    heavy = _by_lang(words.where(F.col("n") > limit).select("lang", "code").collect(), lambda r: r.code)
+    frequent = words.where(F.col("n") > group_suffixes // PACKED_SHARE).select("lang", "code", "n").orderBy("lang", "code").collect()
+    group_of = dict(zip([(r.lang, r.code) for r in frequent], packed_groups([r.n if r.n <= limit else 0 for r in frequent], groups)))
+    packed = _by_lang(frequent, lambda r: (r.code, group_of[r.lang, r.code] if r.n <= limit else -1))
     heavy_pairs = {}
-    if heavy:
+    if any(r.n > limit for r in frequent):
         # Pairs after a heavy word are counted by Spark, a row for each task and pair at most.
-        counted = _suffixes(docs, seed, 1, heavy, {}, only_heavy=True)
+        counted = _suffixes(docs, seed, 1, packed, {}, only_heavy=True)
         pairs = staged(_pair_rows(counted).groupBy("lang", "first", "second").agg(F.sum("n").alias("n")).where(
             F.col("n") > limit), "heavy-pairs")
         heavy_pairs = _by_lang(pairs.collect(), lambda r: _mixed(np.array([r.first]), np.array([r.second]))[0])
-    suffixes = _suffixes(docs, seed, groups, heavy, heavy_pairs)
+    suffixes = _suffixes(docs, seed, groups, packed, heavy_pairs)
     found = _trees(suffixes, least)
     if heavy_pairs:
         # The leaves below a heavy pair lie in several groups, which know only parts of its count.
@@ -271,7 +290,7 @@ def _pair_rows(suffixes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                leaves = _merged(np.frombuffer(part.as_py(), np.int64).reshape(-1, DEPTH + 1))
+                leaves = _merged(np.frombuffer(part.as_buffer(), np.int64).reshape(-1, DEPTH + 1))
                 leaves = phrase_counts(leaves, 1)
                 leaves = leaves[leaves[:, 2] == 0]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(leaves), pa.string()),
