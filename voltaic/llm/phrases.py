@@ -35,7 +35,7 @@ GROUP_SUFFIXES = 1_000_000
 # Words with over one in so many of a group's suffixes are packed, the others are dealt by hash.
 PACKED_SHARE = 32
 # Words and suffixes that a task gathers before it sends their counts on.
-GATHERED_WORDS, GATHERED_SUFFIXES = 500_000, 1_500_000
+GATHERED_WORDS, GATHERED_SUFFIXES = 200_000, 1_000_000
 MERGED_SUFFIXES = 500_000
 TOP_PARTS = 64
 UNKNOWN_LANG = "und"
