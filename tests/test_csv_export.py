@@ -28,6 +28,10 @@ ROWS = [
     ("other_CH2", 7, "y", 12345678.901234),
     ("other_CH2", 8, "z", 1e22),
     ("other_CH2", 9, "0", 0.0),
+    ("other_CH2", 10, "\0", 1780272000.1234567),
+    ("other_CH2", 11, "\0\0", 4.35),
+    ("other_CH2", 12, "i", float("-inf")),
+    ("other_CH2", 13, "s", 2.2250738585072014e-308),
 ]
 
 

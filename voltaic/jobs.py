@@ -19,9 +19,10 @@ from voltaic.functions import metric_name
 from voltaic.functions import shelf_sensor_ids as _shelf_ids
 from voltaic.operators import catalog, coverage, segments as seg, state as st, summary, windows
 from voltaic.plans import auxiliary, export
-from voltaic.plans.timeseries import SeriesOptions, channel_timeseries as _series, materialize
-from voltaic.schema import AUX_TEMPERATURE, FACT_SCHEMAS, SUMMARY_COLUMNS
-from voltaic.session import work_dir
+from voltaic.plans.series_store import SeriesStore
+from voltaic.plans.timeseries import SeriesOptions, channel_timeseries as _series
+from voltaic.schema import AUX_TEMPERATURE, FACT_SCHEMAS, SEGMENT_KEY, SUMMARY_COLUMNS
+from voltaic.session import materialize, work_dir
 from voltaic.sources import csv_export, facts as fact_io
 from voltaic.sources.state_store import StateStore
 from voltaic.tables import CyclerTables
@@ -259,6 +260,19 @@ def project_extended(spark: SparkSession, root: str, now: int = DEFAULT_NOW) ->
     return _series(tables(spark, root), now, options=SeriesOptions(extended=True))
 
 
+def series_update(spark: SparkSession, root: str, clocks: tuple[int, ...] = (1780272000, DEFAULT_NOW),
+                  out: str | None = None) -> DataFrame:
+    """The series brought up to date at several times, each with the tables as they were then.
+    Returns the segments of the last series, and which of them kept the rows stored before."""
+    t = tables(spark, root)
+    store = SeriesStore(spark, out or work_dir(spark, "series_update"))
+    for now in clocks:
+        segments = store.update(t.as_of(now), now)
+    series = store.series(segments).groupBy(*SEGMENT_KEY).agg(
+        F.count("*").alias("rows"), F.min("Data_Point").alias("first_point"))
+    return segments.join(series, SEGMENT_KEY).select(*SEGMENT_KEY, "reused", "rows", "first_point")
+
+
 def classify_phase(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Series rows labelled charge or discharge."""
     return summary.classify_phase(channel_timeseries(spark, root, now))

@@ -8,18 +8,21 @@ carries each chunk's edge values and row counts to the chunks after it. The
 rows are never collected anywhere, and the chunk table grows only with the
 number of chunks.
 
-Usage: `local_fill` adds per-chunk fills, `chunk_edges` gives the aggregates
-for the chunk table, `chunk_carry` turns it into carry-in values, and
-`resolve_fill` combines them after joining the carry back on the chunk key.
+Usage: `chunk_ranges` cuts the groups, `local_fill` fills each chunk in the stage that
+shuffled the rows, and its result is stored. `chunk_edges` gives the aggregates for the
+chunk table, `chunk_carry` turns it into carry-in values, and `resolve_fill` combines them
+after `with_carry` joined the carry to the stored rows, which are not shuffled again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.schema import SEGMENT_KEY
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -35,13 +38,15 @@ def _order_value(order: str | Sequence[str]) -> Column:
 
 
 def local_fill(rows: DataFrame, chunk_keys: Sequence[str], order: str | Sequence[str],
-               columns: Sequence[str], prefix: str = "_ff_") -> DataFrame:
-    """Add `<prefix><c>`: the last non-null value of c up to each row within
-    its chunk, rows ordered by `order` (one column or several)."""
+               columns: Sequence[str], **counts: Column) -> DataFrame:
+    """Replace each column by its last non-null value up to each row within the chunk, rows
+    ordered by `order` (one column or several). Each of `counts` names a new column: how many
+    rows up to this one meet its condition."""
     w = (Window.partitionBy(*chunk_keys).orderBy(*_order(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.select("*", *[F.last(_q(c), ignorenulls=True).over(w).alias(prefix + c)
-                              for c in columns])
+    others = [_q(c) for c in rows.columns if c not in columns]
+    return rows.select(*others, *[F.last(_q(c), ignorenulls=True).over(w).alias(c) for c in columns],
+                       *[F.count(F.when(met, 1)).over(w).alias(name) for name, met in counts.items()])
 
 
 def chunk_edges(columns: Sequence[str], order: str | Sequence[str]) -> list[Column]:
@@ -72,10 +77,19 @@ def chunk_carry(chunks: DataFrame, group: Sequence[str], chunk: str,
     return chunks.select("*", *cols)
 
 
-def resolve_fill(column: str, backward: bool = True, prefix: str = "_ff_") -> Column:
+MAX_BROADCAST_CHUNKS = 200_000
+
+
+def with_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str], chunks: int) -> DataFrame:
+    """Join the chunk table to its rows. `chunks`, its counted size, decides whether it is
+    broadcast; only beyond the limit are the rows shuffled."""
+    return rows.join(F.broadcast(carry) if chunks <= MAX_BROADCAST_CHUNKS else carry, list(keys))
+
+
+def resolve_fill(column: str, backward: bool = True) -> Column:
     """The filled value: this chunk's own fill, else the carry from earlier
     chunks, else (backward) the group's first value."""
-    parts = [_q(prefix + column), _q("_in_" + column)]
+    parts = [_q(column), _q("_in_" + column)]
     if backward:
         parts.append(_q("_head_" + column))
     return F.coalesce(*parts)
@@ -90,21 +104,25 @@ def chunk_offsets(chunks: DataFrame, group: Sequence[str], order: Sequence[str],
     return chunks.withColumn(alias, F.coalesce(F.sum(count).over(before), F.lit(0)).cast("long"))
 
 
-def adaptive_chunks(rows: DataFrame, group: Sequence[str], tick: str, target_rows: int,
-                    group_count: int, max_broadcast_groups: int = 1_000_000,
-                    alias: str = "_chunk") -> DataFrame:
-    """Add a chunk number so that each group's ticks are cut into ranges of
-    about `target_rows` rows: the group's tick span is divided by its row
-    count. The per-group statistics are one small partial aggregation (one
-    row per group); `group_count` bounds its size and decides whether it is
-    broadcast."""
-    stats = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min(tick).alias("_t0"),
-                                     F.max(tick).alias("_t1"))
-    span = (F.col("_t1") - F.col("_t0") + 1).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")))
-    stats = stats.select(*group, "_t0", width.cast("long").alias("_w"))
-    if group_count <= max_broadcast_groups:
-        stats = F.broadcast(stats)
-    return (rows.join(stats, list(group))
-            .withColumn(alias, F.expr(f"({tick} - _t0) div _w"))
-            .drop("_t0", "_w"))
+def chunk_ranges(segments: DataFrame, ticks: Callable[[DataFrame], DataFrame], target_rows: int) -> DataFrame:
+    """Cut segments into tick ranges of about `target_rows` rows each, however unevenly the rows
+    lie in time: one row per range with the segment's key, db, chunk (from 0), lo_tick and hi_tick.
+
+    `segments` has these columns but chunk, and the number of `rows` and the `min_tick` of each.
+    The borders are quantiles of the ticks of crowded segments; `ticks` gives the rows of such
+    segments (the key and date_time). The first range holds the segment's first row."""
+    most = segments.agg(F.max("rows")).first()[0] or 0
+    parts = -(-most // target_rows)
+    borders = F.array().cast("array<long>")
+    if parts > 1:
+        found = ticks(segments.where(F.col("rows") > target_rows)).groupBy(*SEGMENT_KEY).agg(
+            F.percentile_approx("date_time", [i / parts for i in range(1, parts)], max(10_000, 20 * parts)).alias("_cuts"))
+        segments = segments.join(found, SEGMENT_KEY, "left")
+        own = F.ceil(F.col("rows") / target_rows)
+        picked = F.transform(F.sequence(F.lit(1).cast("long"), own - 1),
+                             lambda i: F.get("_cuts", (F.floor(i * parts / own) - 1).cast("int")))
+        borders = F.when(own > 1, F.filter(F.array_distinct(picked), lambda b: b > F.col("min_tick"))).otherwise(borders)
+    ranges = F.arrays_zip(F.concat(F.array("lo_tick"), F.transform("_borders", lambda b: b - 1)).alias("lo"),
+                          F.concat("_borders", F.array("hi_tick")).alias("hi"))
+    return (segments.withColumn("_borders", borders).select(*SEGMENT_KEY, "db", F.posexplode(ranges).alias("chunk", "_r"))
+            .select(*SEGMENT_KEY, "db", "chunk", F.col("_r.lo").alias("lo_tick"), F.col("_r.hi").alias("hi_tick")))

@@ -6,6 +6,8 @@ in `intervals`. Every function here works on all segments at once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +76,23 @@ def has_code_column(code: int) -> str:
     return f"has_{int(code)}"
 
 
-def segment_stats(scanned_readings: DataFrame) -> DataFrame:
+def segment_stats(scanned_readings: DataFrame, *more: F.Column) -> DataFrame:
     """Per segment with readings: row count, first and last tick (any code,
     unknown ones included) and, for every metric code, whether it occurs
-    (a row with a null value counts)."""
+    (a row with a null value counts), and any `more` aggregates."""
     flags = [F.bool_or(F.col("data_type") == c).alias(has_code_column(c)) for c in METRIC_CODES]
     return scanned_readings.groupBy(*SEGMENT_KEY).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("date_time").alias("min_tick"),
         F.max("date_time").alias("max_tick"),
-        *flags)
+        *flags, *more)
+
+
+def content_marks(*columns: str) -> list[F.Column]:
+    """Aggregates that tell sets of rows apart, whatever their order: the number of rows and the
+    sums of both halves of a 64-bit hash of the columns."""
+    h = F.xxhash64(*columns)
+    return [F.count(F.lit(1)), F.sum(F.shiftrightunsigned(h, 32)), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF).cast("long")))]
 
 
 def default_missing_metrics(stats: DataFrame) -> DataFrame:
@@ -135,19 +144,20 @@ def filter_channel_range(readings: DataFrame, windows: DataFrame, window_rows: i
 
 
 def scan_sensors(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
-                 code: int = AUX_TEMPERATURE, with_cell: bool = False) -> DataFrame:
+                 code: int = AUX_TEMPERATURE, with_cell: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Readings of one code from the two shelf sensors of each segment's
     channel band (sensor 1 and 2) and, `with_cell`, from the cell's own sensor
     (sensor 0), repeats kept. One interval join serves all sensors: each
     segment is listed once per sensor id. Columns: the segment key (with the
-    cell's channel), sensor, aux_ch_id, date_time, seq, data_value."""
+    cell's channel), the `carried` columns of `segments`, sensor, aux_ch_id, date_time, seq,
+    data_value."""
     id1, id2 = shelf_sensor_ids("channel_id")
     targets = [F.struct(F.lit(1).alias("sensor"), id1.alias("aux_ch_id")),
                F.struct(F.lit(2).alias("sensor"), id2.alias("aux_ch_id"))]
     if with_cell:
         targets.insert(0, F.struct(F.lit(0).alias("sensor"), F.col("channel_id").alias("aux_ch_id")))
-    sensors = segments.select(*SEG_BOUNDS, F.explode(F.array(*targets)).alias("_s"))
-    sensors = sensors.select(*SEGMENT_KEY, "db", "lo_tick", "hi_tick",
+    sensors = segments.select(*SEG_BOUNDS, *carried, F.explode(F.array(*targets)).alias("_s"))
+    sensors = sensors.select(*SEG_BOUNDS, *carried,
                              F.col("_s.sensor").cast("int").alias("sensor"),
                              F.col("_s.aux_ch_id").alias("aux_ch_id"),
                              F.col("channel_id").alias("cell_channel_id"))
@@ -158,7 +168,7 @@ def scan_sensors(aux_readings: DataFrame, segments: DataFrame, segment_rows: int
     scanned = assign_to_segments(facts, sensors, segment_rows=len(targets) * segment_rows,
                                  channel_col="_sensor_ch")
     return scanned.select("test_id", F.col("cell_channel_id").alias("channel_id"), "window_seq",
-                          "db_pos", "sensor", "aux_ch_id", "date_time", "seq", "data_value")
+                          "db_pos", *carried, "sensor", "aux_ch_id", "date_time", "seq", "data_value")
 
 
 def shelf_temperatures(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,

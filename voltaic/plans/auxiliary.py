@@ -16,11 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.operators.fill import (adaptive_chunks, chunk_carry, chunk_edges, local_fill,
-                                   resolve_fill)
-from voltaic.operators.segments import scan_sensors
+from voltaic.operators.fill import chunk_carry, chunk_edges, chunk_ranges, local_fill, resolve_fill, with_carry
+from voltaic.operators.segments import SEG_BOUNDS, scan_sensors
 from voltaic.schema import AUX_TEMPERATURE, SEGMENT_KEY
-from voltaic.session import checkpoint_root
+from voltaic.session import materialize
 
 DEFAULT_ASOF_CHUNK_ROWS = 1_000_000
 
@@ -46,13 +45,19 @@ def shelf_asof_join(aux_readings: DataFrame, segments: DataFrame, segment_rows:
     dropped. `segments` has the segment key and bounds; `segment_rows` is its
     row count, which decides the interval join and bounds the chunk table.
 
-    Cell and shelf readings come from one scan of the auxiliary table. They
-    are shuffled once by (segment, chunk), de-duplicated on that partitioning
-    and checkpointed, so the chunk table and the running fill read the rows
-    without scanning or shuffling again."""
-    keys = [*SEGMENT_KEY, "_chunk"]
-    raw = scan_sensors(aux_readings, segments, segment_rows, code, with_cell=True)
-    deduped = (adaptive_chunks(raw, SEGMENT_KEY, "date_time", chunk_rows, segment_rows)
+    Cell and shelf readings come from one interval join. They are shuffled once by (segment,
+    chunk), de-duplicated and filled on that partitioning and stored; only a small table of
+    values is carried from chunk to chunk."""
+    keys = [*SEGMENT_KEY, "chunk"]
+
+    def readings(of: DataFrame, rows: int, *carried: str) -> DataFrame:
+        return scan_sensors(aux_readings, of, rows, code, with_cell=True, carried=carried)
+
+    counts = (readings(segments, segment_rows).groupBy(*SEGMENT_KEY)
+              .agg(F.count(F.lit(1)).alias("rows"), F.min("date_time").alias("min_tick")))
+    counted = materialize(segments.select(*SEG_BOUNDS).join(counts, SEGMENT_KEY))
+    ranges = materialize(chunk_ranges(counted, lambda crowded: readings(crowded, segment_rows), chunk_rows))
+    deduped = (readings(ranges, ranges.count(), "chunk")
                .repartition(*keys)
                .groupBy(*keys, "date_time", "sensor")
                .agg(F.min_by("data_value", "seq").alias("value")))
@@ -61,21 +66,17 @@ def shelf_asof_join(aux_readings: DataFrame, segments: DataFrame, segment_rows:
     nan = F.lit(float("nan"))
     no_value = F.lit(None).cast("double")
     sensor = F.col("sensor")
-    rows = deduped.select(*keys, "date_time",
-                          F.when(sensor == 0, F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+    # Cell rows come first on equal ticks, and no two rows have the same place.
+    rows = deduped.select(*keys, "date_time", (F.col("date_time") * 4 + sensor).alias("_at"),
+                          (sensor == 0).alias("_cell"),
                           F.when(sensor == 0, F.col("value")).alias("Temperature"),
                           F.when(sensor == 1, F.coalesce("value", nan)).alias("_s1"),
                           F.when(sensor == 2, F.coalesce("value", nan)).alias("_s2"))
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-
-    order = ["date_time", "_side"]
     cols = ["_s1", "_s2"]
-    chunks = rows.groupBy(*keys).agg(*chunk_edges(cols, "date_time"))
-    chunks = chunk_carry(chunks, SEGMENT_KEY, "_chunk", cols, backward=False)
-    filled = local_fill(rows, keys, order, cols)
-    out = (filled.where(F.col("_side") == 0)
-           .join(chunks.select(*keys, *[f"_in_{c}" for c in cols]), keys))
+    rows = materialize(local_fill(rows, keys, "_at", cols))
+    edges = materialize(rows.groupBy(*keys).agg(*chunk_edges(cols, "_at")))
+    carry = chunk_carry(edges, SEGMENT_KEY, "chunk", cols, backward=False)
+    out = with_carry(rows.where("_cell"), carry.select(*keys, *[f"_in_{c}" for c in cols]), keys, edges.count())
     s1, s2 = resolve_fill("_s1", False), resolve_fill("_s2", False)
     return (out.where(s1.isNotNull() & s2.isNotNull())
             .select(*SEGMENT_KEY, "date_time", "Temperature",

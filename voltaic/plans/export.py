@@ -5,10 +5,11 @@ One pass, with one fixed clock `now`:
 1. the work list and each item's previous state (mark and row count);
 2. each item's high-water mark; an item is written unless
    0 < high-water <= previous mark (finished and already exported);
-3. for written items, the full series of every window (a resumed test is
-   rebuilt whole, never only its new windows) is staged once as Parquet, then
-   exported as CSV files per name, together with the item's run-window metadata;
-4. labelled row counts come from the staged series; an item whose count did
+3. for written items, the full series of every window (a resumed test is exported
+   whole, never only its new windows) is written as CSV files per name, together with
+   the item's run-window metadata. Rows of windows and databases whose facts have not
+   changed since an earlier pass come from the layout's series store;
+4. labelled row counts come from the same series; an item whose count did
    not change gets `now` as its mark (stalled);
 5. only after all exports, the merged state is saved as a new version.
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.operators.catalog import work_list
@@ -28,10 +29,10 @@ from voltaic.operators.state import (detect_stalled, export_decision, lookup_sta
                                      record_length, upsert_state)
 from voltaic.operators.summary import cycle_summary
 from voltaic.operators.windows import channel_high_water, extend_stop_time, scan_metadata
-from voltaic.plans.timeseries import SeriesOptions, channel_timeseries, materialize
+from voltaic.plans.series_store import SeriesStore
+from voltaic.plans.timeseries import SeriesOptions
 from voltaic.schema import CHANNEL_KEY, EXTENDED_SERIES_COLUMNS, SERIES_COLUMNS, SUMMARY_COLUMNS
-from voltaic.session import work_dir
-from voltaic.sources import fs
+from voltaic.session import materialize
 from voltaic.sources.csv_export import write_partitioned_csv
 from voltaic.sources.state_store import StateStore
 from voltaic.tables import CyclerTables
@@ -39,8 +40,8 @@ from voltaic.tables import CyclerTables
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """Where a pass writes: series and metadata exports, optional summaries
-    and state versions."""
+    """Where a pass writes: series and metadata exports, optional summaries,
+    state versions, and the stored series rows that the next pass goes on from."""
 
     root: str
 
@@ -60,6 +61,9 @@ class ExportLayout:
     def state(self) -> str:
         return f"{self.root}/state"
 
+    def store(self, spark: SparkSession, options: SeriesOptions) -> SeriesStore:
+        return SeriesStore(spark, f"{self.root}/{'extended' if options.extended else 'plain'}-rows", options)
+
 
 def metadata_rows(items: DataFrame, run_windows: DataFrame) -> DataFrame:
     """Each item's run-window rows as stored, with its name and window_seq."""
@@ -100,7 +104,6 @@ class PassPlan:
     now: int
     decision: DataFrame
     written: DataFrame
-    staging: str  # a new folder, which the pass fills and removes
 
 
 def plan_pass(tables: CyclerTables, layout: ExportLayout, now: int) -> PassPlan:
@@ -112,29 +115,26 @@ def plan_pass(tables: CyclerTables, layout: ExportLayout, now: int) -> PassPlan:
     state = lookup_state(items, tables.export_state)
     high_water = channel_high_water(extend_stop_time(tables.run_windows, tables.step_events))
     decision = materialize(export_decision(state, high_water))
-    return PassPlan(tables, layout, now, decision, decision.where(F.col("write")),
-                    work_dir(tables.spark, "staged-series"))
+    return PassPlan(tables, layout, now, decision, decision.where(F.col("write")))
 
 
 def write_exports(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
                   with_summary: bool = False) -> DataFrame:
-    """Stage and export the series and metadata of every written item;
-    returns the staged series (for counting)."""
-    spark = plan.tables.spark
-    series = channel_timeseries(plan.tables, plan.now, items=plan.written, options=options)
-    series.write.mode("overwrite").parquet(plan.staging)
-    staged = spark.read.parquet(plan.staging)
-    write_series(staged, plan.layout.series)
+    """Export the series and metadata of every written item; returns the
+    series (for counting)."""
+    store = plan.layout.store(plan.tables.spark, options)
+    series = store.series(store.update(plan.tables, plan.now, plan.written))
+    write_series(series, plan.layout.series)
     write_metadata(plan.written, plan.tables.run_windows, plan.layout.metadata)
     if with_summary:
-        write_summary(cycle_summary(staged), plan.layout.summary)
-    return staged
+        write_summary(cycle_summary(series), plan.layout.summary)
+    return series
 
 
-def save_state(plan: PassPlan, staged: DataFrame) -> str:
+def save_state(plan: PassPlan, series: DataFrame) -> str:
     """Merge the written items' marks and counts into the state and save it
     as a new version."""
-    lengths = record_length(plan.written, staged)
+    lengths = record_length(plan.written, series)
     stalled = detect_stalled(plan.decision, lengths, plan.now)
     new_state = upsert_state(plan.tables.export_state, stalled)
     return StateStore(plan.tables.spark, plan.layout.state).write(new_state)
@@ -149,11 +149,8 @@ def run_pass(tables: CyclerTables, layout: ExportLayout, now: int,
 def finish_pass(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
                 with_summary: bool = False) -> DataFrame:
     """Write what the plan decided, then save and return the new state."""
-    spark = plan.tables.spark
-    staged = write_exports(plan, options, with_summary)
-    path = save_state(plan, staged)
-    fs.remove_own(spark, plan.staging)
-    return spark.read.parquet(path)
+    path = save_state(plan, write_exports(plan, options, with_summary))
+    return plan.tables.spark.read.parquet(path)
 
 
 def pass_report(plan: PassPlan, state: DataFrame) -> DataFrame:

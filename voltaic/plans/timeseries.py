@@ -17,26 +17,29 @@ run windows and listed result databases (a segment):
 
 Plan: facts are joined to segments without a shuffle (broadcast of a counted
 segment table), then readings, temperatures, steps and default anchors are
-unioned and shuffled once by (segment, chunk). A chunk is a tick range sized
-per segment from its reading count, so a busy channel spreads over many tasks
-instead of one. De-duplication, pivot and alignment are a single conditional
-aggregation on that partitioning, the fill and numbering are windows on the
-same partitioning, and a small per-chunk table carries values and row counts
-across chunk borders (see `operators.fill`).
+unioned and shuffled once by (segment, chunk). A chunk is a tick range that holds
+about a given number of readings, so a busy channel or a burst of samples spreads over
+many tasks. De-duplication, pivot, alignment, fill and numbering within the chunk run in
+the stage behind that shuffle, and its rows are stored (`write_rows`). What depends on other
+chunks, segments and windows is a small table, which is joined to the stored rows
+without shuffling them again (`placed_series`). Stored rows of a segment therefore stay
+valid while its own facts do not change (see `plans.series_store`).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltaic.functions import ticks_to_seconds
 from voltaic.functions.steps import pack_step, unpack_cycle, unpack_step
 from voltaic.operators.catalog import work_list
-from voltaic.operators.fill import chunk_carry, chunk_edges, chunk_offsets, resolve_fill
+from voltaic.operators.fill import (chunk_carry, chunk_edges, chunk_offsets, chunk_ranges, local_fill,
+                                   resolve_fill, with_carry)
 from voltaic.operators.intervals import (DEFAULT_BUCKET_TICKS, DEFAULT_MAX_BROADCAST_SEGMENTS,
                                          assign_to_segments)
 from voltaic.operators.segments import (SEG_BOUNDS, has_code_column, scan_readings,
@@ -44,7 +47,7 @@ from voltaic.operators.segments import (SEG_BOUNDS, has_code_column, scan_readin
 from voltaic.operators.windows import assign_segments, extend_stop_time
 from voltaic.schema import (AUX_TEMPERATURE, AUX_VOLTAGE, CHANNEL_KEY, CURRENT_CODE, METRIC_CODES,
                             SEGMENT_KEY, WINDOW_KEY)
-from voltaic.session import checkpoint_root, work_dir
+from voltaic.session import materialize, work_dir
 from voltaic.tables import CyclerTables
 
 
@@ -76,18 +79,11 @@ class SeriesOptions:
 
 _METRIC = {code: f"_m{code}" for code in METRIC_CODES}
 _CHUNK_KEY = [*SEGMENT_KEY, "chunk"]
+# Stored rows keep the window number that they were built with.
+STORED_KEY = ["build", "test_id", "channel_id", "stored_seq", "db_pos"]
 _FILL = [*_METRIC.values(), "_temp", "_st", "_marker"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table as Parquet to a new folder under the shared
-    checkpoint folder and read it back: it is computed once, survives executor
-    loss, and its lineage (which may include a fact scan) is cut."""
-    path = work_dir(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def series_segments(tables: CyclerTables, now: int, items: DataFrame) -> DataFrame:
     """Segments of the given work items (name, test_id, channel_id), with exact
     (possibly extended) bounds and the item's name."""
@@ -118,29 +114,32 @@ def facts_within(tables: CyclerTables, segments: DataFrame) -> tuple[int, Cycler
                                  aux_readings=tables.aux_readings.where(bound))
 
 
-def live_segments(tables: CyclerTables, segments: DataFrame, segment_rows: int,
-                  options: SeriesOptions) -> DataFrame:
-    """Segments that hold readings, with their reading statistics and a chunk
-    width in ticks: the segment's reading span divided so that a chunk holds
-    about `chunk_rows` readings."""
+def live_segments(tables: CyclerTables, segments: DataFrame, segment_rows: int) -> DataFrame:
+    """Segments that hold readings, with their reading statistics."""
     stats = segment_stats(scan_readings(tables.readings, segments, segment_rows))
-    span = (F.col("max_tick") - F.col("min_tick") + 1).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(options.chunk_rows)) / F.col("readings")))
-    return segments.join(stats, SEGMENT_KEY).withColumn("chunk_ticks", width.cast("long"))
+    return segments.join(stats, SEGMENT_KEY)
+
 
+def _ranges(tables: CyclerTables, live: DataFrame, live_rows: int, options: SeriesOptions) -> DataFrame:
+    """The chunks of every live segment, as segments of their own."""
+    def ticks(crowded: DataFrame) -> DataFrame:
+        return assign_to_segments(tables.readings.select("db", "channel_id", "date_time"), crowded.select(*SEG_BOUNDS),
+                                  segment_rows=live_rows, max_broadcast_rows=options.max_broadcast_segments,
+                                  bucket_ticks=options.bucket_ticks)
 
-def _chunk(tick: str = "date_time") -> F.Column:
-    return F.expr(f"({tick} - lo_tick) div chunk_ticks")
+    counted = live.select(*SEG_BOUNDS, "min_tick", F.col("readings").alias("rows"))
+    return chunk_ranges(counted, ticks, options.chunk_rows)
 
 
 def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
                options: SeriesOptions) -> DataFrame:
     """Readings, temperatures, first step events and default anchors of every
     live segment in one long table, each row tagged with its chunk."""
-    bounds = live.select(*SEG_BOUNDS, "chunk_ticks")
+    ranges = materialize(_ranges(tables, live, live_rows, options))
+    n_ranges = ranges.count()
 
     def assign(facts: DataFrame) -> DataFrame:
-        return assign_to_segments(facts, bounds, segment_rows=live_rows,
+        return assign_to_segments(facts, ranges, segment_rows=n_ranges,
                                   max_broadcast_rows=options.max_broadcast_segments,
                                   bucket_ticks=options.bucket_ticks)
 
@@ -148,7 +147,7 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
         nulls = {"code": T.IntegerType(), "seq": T.LongType(), "value": T.DoubleType(),
                  "acode": T.IntegerType(), "tseq": T.LongType(), "tval": T.DoubleType(),
                  "st": T.LongType()}
-        return df.select(*SEGMENT_KEY, cols.pop("chunk", _chunk()).alias("chunk"),
+        return df.select(*SEGMENT_KEY, cols.pop("chunk", F.col("chunk")).alias("chunk"),
                          cols.pop("date_time", F.col("date_time")).alias("date_time"),
                          *[cols.get(n, F.lit(None).cast(t)).alias(n) for n, t in nulls.items()])
 
@@ -164,68 +163,80 @@ def _long_rows(tables: CyclerTables, live: DataFrame, live_rows: int,
     temps = shape(temps, acode=F.col("acode"), tseq=F.col("tseq"), tval=F.col("tval"))
 
     steps = assign(tables.step_events.select("db", "channel_id", "date_time", "step_id", "cycle_id"))
-    steps = (steps.groupBy(*SEGMENT_KEY, "lo_tick", "chunk_ticks", "step_id", "cycle_id")
-             .agg(F.min("date_time").alias("date_time")))
+    steps = (steps.groupBy(*SEGMENT_KEY, "step_id", "cycle_id")
+             .agg(F.min("date_time").alias("date_time"), F.min("chunk").alias("chunk")))
     steps = shape(steps, st=pack_step("cycle_id", "step_id"))
 
     absent = F.lit(False)
     for code in METRIC_CODES:
         if code != CURRENT_CODE:
             absent = absent | ~F.col(has_code_column(code))
-    anchors = shape(live.where(absent), chunk=_chunk("min_tick"), date_time=F.col("min_tick"))
+    anchors = shape(live.where(absent), chunk=F.lit(0), date_time=F.col("min_tick"))
 
     return readings.unionByName(temps).unionByName(steps).unionByName(anchors)
 
 
-def build_series(tables: CyclerTables, live: DataFrame, live_rows: int,
-                 options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """The series of the live segments (see the module docstring)."""
-    codes = list(METRIC_CODES)
+def write_rows(tables: CyclerTables, live: DataFrame, root: str, options: SeriesOptions = SeriesOptions()) -> str:
+    """Build the rows of the live segments and store them under `root` as a new build, whose
+    name is returned.
+
+    `rows` has a row per aligned tick: whether it is kept (no step event's own tick), how many
+    kept rows the chunk has up to it, and the columns filled forward within the chunk.
+    `edges` has a row per chunk: its first tick, kept rows and first and last values."""
     fill = options.fill_columns
 
     def aux(code: int) -> F.Column:
         return F.min_by("tval", F.when(F.col("acode") == int(code), F.col("tseq")))
 
     extra = [aux(AUX_VOLTAGE).alias("_auxv")] if options.extended else []
-    rows = (_long_rows(tables, live, live_rows, options)
+    rows = (_long_rows(tables, live, live.count(), options)
             .repartition(*_CHUNK_KEY)
             .groupBy(*_CHUNK_KEY, "date_time")
             .agg(*[F.min_by("value", F.when(F.col("code") == c, F.col("seq"))).alias(_METRIC[c])
-                   for c in codes],
+                   for c in METRIC_CODES],
                  aux(options.temperature_code).alias("_temp"),
                  *extra,
                  F.max("st").alias("_st"))
-            .withColumn("_marker", F.when(F.col("_st").isNotNull(), F.col("date_time"))))
-    # The aligned rows feed both the fill and the per-chunk table. A reliable
-    # checkpoint computes the one big shuffle once, keeps its (segment, chunk)
-    # partitioning for both branches, and cuts the lineage back to the scans.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-
-    # One row per chunk: edge values, first tick and the rows kept after
-    # dropping step-event ticks; then carries and offsets across chunks.
-    chunks = (rows.groupBy(*_CHUNK_KEY)
+            .withColumns({"_marker": F.when(F.col("_st").isNotNull(), F.col("date_time")),
+                          "kept": F.col("_st").isNull()}))
+    rows = local_fill(rows, _CHUNK_KEY, "date_time", fill, rank=F.col("kept"))
+    build = f"b{uuid.uuid4().hex}"
+    rows.withColumnRenamed("window_seq", "stored_seq").write.parquet(f"{root}/rows/build={build}")
+    chunks = (_stored(tables.spark, root, "rows", build).groupBy(*STORED_KEY[1:], "chunk")
               .agg(*chunk_edges(fill, "date_time"),
                    F.min("date_time").alias("_min_tick"),
-                   F.count(F.when(F.col("_st").isNull(), F.lit(1))).alias("_kept"))
-              .repartition(*CHANNEL_KEY))
-    chunks = chunk_carry(chunks, SEGMENT_KEY, "chunk", fill)
+                   F.count(F.when(F.col("kept"), F.lit(1))).alias("_kept")))
+    chunks.write.parquet(f"{root}/edges/build={build}")
+    return build
+
+
+def _stored(spark: SparkSession, root: str, part: str, build: str | None = None) -> DataFrame:
+    """One part of a build, or of all builds with the build as a column."""
+    return spark.read.parquet(f"{root}/{part}/build={build}" if build else f"{root}/{part}")
+
+
+def placed_series(spark: SparkSession, root: str, live: DataFrame,
+                  options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """The series of segments whose rows are stored under `root`: Data_Point and Test_Time follow
+    the segments given, wherever their rows come from.
+
+    `live` has the segment key, the item's name, the metrics' presence and, as build and
+    stored_seq, the build that holds the rows and the window number there."""
+    codes = list(METRIC_CODES)
+    fill = options.fill_columns
+    has_cols = [has_code_column(c) for c in codes]
+    chunks = materialize(_stored(spark, root, "edges").join(
+        live.select(*STORED_KEY, "window_seq", "name", *has_cols), STORED_KEY))
+    n_chunks = chunks.count()
+    chunks = chunk_carry(chunks.repartition(*CHANNEL_KEY), SEGMENT_KEY, "chunk", fill)
     chunks = chunk_offsets(chunks, CHANNEL_KEY, ["window_seq", "db_pos", "chunk"], "_kept")
     first_row = (Window.partitionBy(*WINDOW_KEY).orderBy("db_pos", "chunk")
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     chunks = chunks.withColumn("_origin", F.first("_min_tick").over(first_row))
-    has_cols = [has_code_column(c) for c in codes]
-    chunks = chunks.join(live.select(*SEGMENT_KEY, "name", *has_cols), SEGMENT_KEY)
-    carry = chunks.select(*_CHUNK_KEY, "name", "_origin", "_offset", *has_cols,
+    key = [*STORED_KEY, "chunk"]
+    carry = chunks.select(*key, "window_seq", "name", "_origin", "_offset", *has_cols,
                           *[f"_in_{c}" for c in fill], *[f"_head_{c}" for c in fill])
-
-    running = (Window.partitionBy(*_CHUNK_KEY).orderBy("date_time")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = rows.select(
-        "*", *[F.last(c, ignorenulls=True).over(running).alias("_ff_" + c) for c in fill],
-        F.count(F.when(F.col("_st").isNull(), F.lit(1))).over(running).alias("_rank"))
-
-    out = filled.join(carry, _CHUNK_KEY).where(F.col("_st").isNull())
+    out = with_carry(_stored(spark, root, "rows").where("kept"), carry, key, n_chunks)
     step = resolve_fill("_st")
     marker = resolve_fill("_marker")
     metrics = {}
@@ -235,8 +246,8 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int,
             value = F.coalesce(value, F.when(~F.col(has_code_column(code)), F.lit(0.0)))
         metrics[name] = value
     return out.select(
-        "name", *CHANNEL_KEY,
-        (F.col("_offset") + F.col("_rank") - 1).cast("long").alias("Data_Point"),
+        "name", *SEGMENT_KEY,
+        (F.col("_offset") + F.col("rank") - 1).cast("long").alias("Data_Point"),
         ticks_to_seconds(F.col("date_time") - F.col("_origin")).alias("Test_Time"),
         ticks_to_seconds("date_time").alias("DateTime"),
         ticks_to_seconds(F.col("date_time") - marker).alias("Step_Time"),
@@ -250,15 +261,24 @@ def build_series(tables: CyclerTables, live: DataFrame, live_rows: int,
     )
 
 
-def channel_timeseries(tables: CyclerTables, now: int, items: DataFrame | None = None,
-                       options: SeriesOptions = SeriesOptions()) -> DataFrame:
+def segment_series(tables: CyclerTables, now: int, items: DataFrame | None = None,
+                   options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """The series of every work item (default: the work list), with the item's
-    name and key, Data_Point and the 14 series columns. `now` resolves running
-    windows and is fixed once per call."""
+    name, the segment of each row, Data_Point and the 14 series columns. `now` resolves running
+    windows and is fixed once per call. The rows are built and stored here; reading the
+    result joins them with a small table."""
     if items is None:
         items = work_list(tables.tests, tables.test_channels, tables.excluded_tests)
-    items = items.select("name", *CHANNEL_KEY)
     segments = materialize(series_segments(tables, now, items))
     n_segments, tables = facts_within(tables, segments)
-    live = materialize(live_segments(tables, segments, n_segments, options))
-    return build_series(tables, live, live.count(), options)
+    live = materialize(live_segments(tables, segments, n_segments))
+    root = work_dir(tables.spark, "series")
+    build = write_rows(tables, live, root, options)
+    return placed_series(tables.spark, root, live.withColumns(
+        {"build": F.lit(build), "stored_seq": F.col("window_seq")}), options)
+
+
+def channel_timeseries(tables: CyclerTables, now: int, items: DataFrame | None = None,
+                       options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """`segment_series` without the window and database of each row."""
+    return segment_series(tables, now, items, options).drop("window_seq", "db_pos")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are designed for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions and turns joins with a small runtime side
@@ -53,3 +53,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of
     a job (exports, state versions, stream checkpoints)."""
     return f"{checkpoint_root(spark)}/voltaic/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table as Parquet to a new folder under the shared
+    checkpoint folder and read it back: it is computed once, survives executor
+    loss, and its lineage (which may include a fact scan) is cut."""
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

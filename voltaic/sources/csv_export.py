@@ -15,6 +15,7 @@ exponent form.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
                "nullValue": "", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
-
-_EMPTY = "\u0000"
+# No double has more digits behind its point than this.
+_ALL_DIGITS = "0." + "#" * 340
 
 
 def _q(c: str) -> F.Column:
@@ -34,21 +35,10 @@ def _q(c: str) -> F.Column:
 
 
 def plain_number(c: str) -> F.Column:
-    """A double as a string with all its digits and no exponent; null and NaN give null.
-
-    Spark's own text of a double reads back equal, but has an exponent for large and small
-    values; there the point is moved and the gap filled with zeros."""
-    text = _q(c).cast("string")
-    short = F.regexp_replace(text, r"\.0$", "")
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    digits = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), r"^-|\.0$|\.", "")
-    exponent = F.regexp_extract(text, "E(.*)$", 1).try_cast("int")
-    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
-    rest = F.substring(digits, exponent + 2, F.length(digits))
-    large = F.concat(whole, F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    moved = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
-    return F.when(~F.isnan(_q(c)), F.when(text.contains("E"), moved).otherwise(short))
+    """A double as a string with all its digits and no exponent; null and NaN give null."""
+    x = _q(c)
+    return (F.when(F.abs(x) == float("inf"), x.cast("string"))
+            .when(~F.isnan(x), F.call_function("format_number", x, F.lit(_ALL_DIGITS))))
 
 
 def write_partitioned_csv(df: DataFrame, path: str, order: Sequence[str],
@@ -79,13 +69,14 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType,
     data = T.StructType([f for f in schema.fields if f.name != partition_col])
     full = T.StructType([*data.fields, T.StructField(partition_col, T.StringType())])
     # A quoted empty field is an empty string and an unquoted one is null; the
-    # reader reports the former as a NUL sentinel, which is mapped back.
+    # reader reports the former as a mark that no text can hold, which is mapped back.
+    empty = uuid.uuid4().hex
     df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-          .option("emptyValue", _EMPTY).option("enforceSchema", "true").schema(full).csv(path))
+          .option("emptyValue", empty).option("enforceSchema", "true").schema(full).csv(path))
     cols = []
     for f in data.fields:
         c = _q(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.when(c == _EMPTY, F.lit("")).otherwise(c).alias(f.name)
+            c = F.when(c == empty, F.lit("")).otherwise(c).alias(f.name)
         cols.append(c)
     return df.select(partition_col, *cols)

@@ -1,4 +1,4 @@
-"""The export state as a versioned Parquet table.
+"""The export state, and other small tables, as versioned Parquet tables.
 
 Each pass writes a complete new version folder `version=<n>`; a version counts
 only once its writer committed it (`_SUCCESS`). Readers take the newest
@@ -9,6 +9,7 @@ readable and unchanged, and the version being read is never overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from voltaic.schema import EXPORT_STATE
 from voltaic.sources import fs
@@ -16,9 +17,10 @@ from voltaic.tables import conform
 
 
 class StateStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = EXPORT_STATE):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -38,15 +40,15 @@ class StateStore:
         that is None too)."""
         vs = self.versions()
         if vs:
-            return conform(self.spark.read.parquet(self._path(vs[-1])), EXPORT_STATE)
+            return conform(self.spark.read.parquet(self._path(vs[-1])), self.schema)
         if initial is not None:
             return initial
-        return self.spark.createDataFrame([], EXPORT_STATE)
+        return self.spark.createDataFrame([], self.schema)
 
     def write(self, state: DataFrame) -> str:
         """Save `state` as the next version and return its folder."""
         vs = [int(n[8:]) for n in fs.list_dirs(self.spark, self.root)
               if n.startswith("version=") and n[8:].isdigit()]
         path = self._path(max(vs, default=0) + 1)
-        state.select("name", "last_time", "record_length").write.mode("errorifexists").parquet(path)
+        state.select(*self.schema.names).write.mode("errorifexists").parquet(path)
         return path

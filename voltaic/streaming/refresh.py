@@ -1,18 +1,17 @@
 """Keep the series exports current as fact files land.
 
 Fact files (step events, readings, auxiliary readings) land in Parquet folders
-partitioned by result database. A streaming query watches the three folders
-and, for each micro-batch, takes only the (database, channel) pairs and the tests
-the new files touch. It then rebuilds the full series of every work item whose
-segments cover a touched pair or whose test has new step events (an event on one
-channel can extend the stop of the test's other channels), reading all landed
-facts, and overwrites those items' export folders; other exports are left alone.
-
-A whole channel is rebuilt rather than appended to, because new rows can
-change earlier output: back-filling, the zero defaults of absent metrics and
+partitioned by result database. A streaming query watches the three folders and, for each
+micro-batch, finds the segments (a run window in one database) that hold new rows, are new
+themselves or end elsewhere than before; an event on one channel can extend the stop
+of the test's other channels. Only those are built again, from all landed facts of theirs,
+since new rows can change earlier ones: back-filling, the zero defaults of absent metrics and
 late rows all revise rows already written. No watermark drops late rows.
-Rewriting an item's folder is idempotent, so a replayed micro-batch (after a
-failure, the stream restarts from its checkpoint) writes the same files.
+
+The rows of all other segments come from the layout's series store. The exports of items
+with a rebuilt segment are then written whole, later row numbers moving up; other exports
+are left alone. A replayed micro-batch (after a failure, the stream restarts from its
+checkpoint) writes the same files.
 
 Catalog changes that bring no new facts (a window closing) are picked up by
 the batch export pass (`plans.export`).
@@ -31,11 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltaic.operators.catalog import work_list
 from voltaic.plans.export import ExportLayout, write_metadata, write_series
-from voltaic.plans.timeseries import (SeriesOptions, channel_timeseries, materialize,
-                                      series_segments)
+from voltaic.plans.timeseries import SeriesOptions
 from voltaic.schema import CHANNEL_KEY, FACT_SCHEMAS
-from voltaic.session import work_dir
-from voltaic.sources import fs
+from voltaic.session import materialize
 from voltaic.tables import CyclerTables, conform
 
 
@@ -62,12 +59,10 @@ def read_landed(spark: SparkSession, landed: LandedFacts) -> dict[str, DataFrame
             for t, p in landed.paths().items()}
 
 
-def touched_pairs(stream: DataFrame, table: str) -> DataFrame:
-    """The (db, channel_id) pairs a batch of one fact table touches, and the test_id of
-    step events."""
+def places(stream: DataFrame, table: str) -> DataFrame:
+    """Where the rows of a fact table lie: database, channel and tick."""
     channel = "aux_ch_id" if table == "aux_readings" else "channel_id"
-    test = F.col("test_id") if table == "step_events" else F.lit(None).cast("long")
-    return stream.select("db", F.col(channel).alias("channel_id"), test.alias("test_id"))
+    return stream.select("db", F.col(channel).alias("channel_id"), "date_time")
 
 
 def refresh_batch(catalog: CyclerTables, landed: LandedFacts, layout: ExportLayout,
@@ -77,23 +72,13 @@ def refresh_batch(catalog: CyclerTables, landed: LandedFacts, layout: ExportLayo
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = materialize(batch.distinct())
-        touched = batch.select("db", "channel_id").distinct()
-        tests = batch.where("test_id is not null").select("test_id").distinct()
-        facts = read_landed(spark, landed)
-        tables = catalog.reopened().with_tables(**facts)
+        tables = catalog.reopened().with_tables(**read_landed(spark, landed))
         clock = int(now())
-        items = work_list(tables.tests, tables.test_channels, tables.excluded_tests)
-        hit = (series_segments(tables, clock, items)
-               .join(touched, ["db", "channel_id"], "left_semi")
-               .select(*CHANNEL_KEY)
-               .union(items.join(tests, "test_id", "left_semi").select(*CHANNEL_KEY)).distinct())
-        written = items.join(hit, CHANNEL_KEY, "left_semi")
-        # Splitting the series into ranges reads it twice, so it is computed once before.
-        staging = work_dir(spark, "staged-series")
-        channel_timeseries(tables, clock, items=written, options=options).write.parquet(staging)
-        write_series(spark.read.parquet(staging), layout.series)
-        fs.remove_own(spark, staging)
+        items = materialize(work_list(tables.tests, tables.test_channels, tables.excluded_tests))
+        store = layout.store(spark, options)
+        segments = store.update(tables, clock, items, landed=materialize(batch.distinct()))
+        written = items.join(segments.where("not reused").select(*CHANNEL_KEY).distinct(), CHANNEL_KEY, "left_semi")
+        write_series(store.series(segments.join(written.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi")), layout.series)
         write_metadata(written, tables.run_windows, layout.metadata)
 
     return run
@@ -112,11 +97,11 @@ def start_refresh(spark: SparkSession, catalog: CyclerTables, landed: LandedFact
         reader = spark.readStream.schema(_landing_schema(table))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        streams.append(touched_pairs(reader.parquet(path), table))
-    pairs = streams[0]
+        streams.append(places(reader.parquet(path), table))
+    rows = streams[0]
     for s in streams[1:]:
-        pairs = pairs.unionByName(s)
-    return (pairs.writeStream
+        rows = rows.unionByName(s)
+    return (rows.writeStream
             .foreachBatch(refresh_batch(catalog, landed, layout, now, options))
             .option("checkpointLocation", f"{layout.root}/_checkpoints/refresh")
             .trigger(**(trigger or {"availableNow": True}))
