@@ -21,10 +21,11 @@ def test_edit_sensitivity(request, which):
         a, b, c = (shingles(t) for t in (texts[doc_id], want[doc_id], texts[order[(i + 1) % len(order)]]))
         for other, got in ((b, r.near_edited), (c, r.near_next)):
             assert 0 <= got <= 1
-            if a and other:
+            if min(len(a), len(other)) >= 60:  # smaller sets leave few hashes to estimate from
                 misses.append(abs(len(a & other) / min(len(a), len(other)) - got))
     assert len({r.fingerprint for r in rows.values()}) <= len(set(texts.values()))
-    assert sum(misses) / len(misses) < 0.03 and max(misses) < 0.3
+    assert which == "odd_docs" or len(misses) > 100
+    assert not misses or sum(misses) / len(misses) < 0.03 and max(misses) < 0.3
 
 
 def test_fingerprints_compare_unequal_documents(spark):
@@ -37,7 +38,26 @@ def test_fingerprints_compare_unequal_documents(spark):
         df = with_likeness(df, a, b, f"{a}_{b}")
     r = df.first()
     assert r.long_inside == 1 and r.half_long > 0.85 and r.inside_half == 0
-    assert 2_000 < len(r.long) < 3_000
+    assert 9_000 < len(r.long) < 11_000
+
+
+def test_fingerprints_of_parts_merge_by_union(spark):
+    """The union of the parts' fingerprints is that of the joined shingles."""
+    words = [f"w{i}" for i in range(3_000)]
+    df = spark.createDataFrame([(" ".join(words), " ".join(words[:1_604]), " ".join(words[1_600:]))], "whole string, a string, b string")
+    for c in df.columns:
+        df = with_fingerprint(df, c, c)
+    r = df.first()
+    assert r.whole == sorted({*r.a, *r.b})
+
+
+def test_short_texts_inside_a_long_one_are_found(spark):
+    words = [f"w{i}" for i in range(30_000)]
+    df = spark.createDataFrame([(" ".join(words), " ".join(words[i:i + 24])) for i in range(0, 3_000, 30)], "long string, short string")
+    for c in df.columns:
+        df = with_fingerprint(df, c, c)
+    found = [r.alike for r in with_likeness(df, "long", "short", "alike").collect()]
+    assert found.count(1.0) >= 97
 
 
 @pytest.mark.parametrize("which", ["documents", "odd_docs"])

@@ -2,10 +2,10 @@
 
 A document is the set of its five-word shingles (case and white space aside), each
 hashed to 64 bits. Its fingerprint keeps every hash below a fixed fraction of the hash
-range, so fingerprints of parts merge by union and grow with the document. A document
-with fewer hashes there keeps its FLOOR smallest ones, or all it has, so short texts
-compare well too. Two fingerprints are compared on the range that both keep in full:
-the share of the smaller one that the larger one contains.
+range, so fingerprints of parts merge by union and grow with the document. Two fingerprints
+are compared by the share of the smaller one that the larger one contains. A text of a few
+shingles may keep none of them; it then compares like an empty one, which happens once in
+300 texts of 20 shingles.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from voltaic.llm.storage import key_ranges, range_of
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 16
-FLOOR = 128
+FRACTION = 1 / 4
 ROWS_PER_RANGE = 5_000
 _TOP = 2**63 - 1
 
@@ -39,33 +38,19 @@ def with_shingles(df: DataFrame, text: str, name: str, n: int = SHINGLE_WORDS) -
                          .otherwise(F.array().cast("array<long>"))).drop(hashes)
 
 
-def with_fingerprint(df: DataFrame, text: str, name: str, *, fraction: float = FRACTION,
-                     floor: int = FLOOR) -> DataFrame:
+def with_fingerprint(df: DataFrame, text: str, name: str, *, fraction: float = FRACTION) -> DataFrame:
     """Add the fingerprint of a text column: an ascending array of distinct hashes.
     Null, empty and blank texts have none."""
-    low = f"{name}_low"
-    df = with_shingles(df, text, name)
-    df = df.withColumn(low, F.filter(name, lambda h: h < _limit(fraction)))
-    df = df.withColumn(low, F.sort_array(F.array_distinct(low)))
-    smallest = F.slice(F.sort_array(F.array_distinct(name)), 1, floor)
-    return df.withColumn(name, F.when(F.size(low) >= floor, F.col(low)).otherwise(smallest)).drop(low)
+    low = F.filter(name, lambda h: h < _limit(fraction))
+    return with_shingles(df, text, name).withColumn(name, F.sort_array(F.array_distinct(low)))
 
 
-def with_likeness(df: DataFrame, a: str, b: str, name: str, *, fraction: float = FRACTION,
-                  floor: int = FLOOR) -> DataFrame:
+def with_likeness(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
     """Add the estimated share of the smaller document's shingles that the other one
     holds, from 0 to 1: 1 for two empty fingerprints, 0 if only one is empty."""
-    def kept_to(c: str) -> Column:
-        return F.when(F.size(c) < floor, F.lit(_TOP)).otherwise(
-            F.greatest(F.lit(_limit(fraction) - 1), F.element_at(c, -1)))
-
-    top = f"{name}_top"
-    df = df.withColumn(top, F.least(kept_to(a), kept_to(b)))
-    a_size, b_size, shared = [F.size(F.filter(c, lambda h: h <= F.col(top)))
-                              for c in (a, b, F.array_intersect(a, b))]
-    smaller = F.least(a_size, b_size)
-    return df.withColumn(name, F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
-                         .when(smaller == 0, 0.0).otherwise(shared / smaller)).drop(top)
+    smaller = F.least(F.size(a), F.size(b))
+    return df.withColumn(name, F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when(smaller == 0, 0.0)
+                         .otherwise(F.size(F.array_intersect(a, b)) / smaller))
 
 
 def as_text(fingerprint: str) -> Column:
