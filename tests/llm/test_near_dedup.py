@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.brute import components, shingles
-from voltaic.llm.near_dedup import MAX_SKETCH_BITS, connected, near_duplicates, odd_sketch, samples, shingle_set
+from voltaic.llm.near_dedup import drop_near_duplicates, MAX_SKETCH_BITS, connected, near_duplicates, odd_sketch, samples, shingle_set
 
 
 @pytest.mark.parametrize("which", ["documents", "odd_docs"])
@@ -60,3 +60,13 @@ def test_no_rows_and_no_ids(no_docs, odd_docs):
 def test_shingles_ignore_case_and_white_space():
     assert (shingle_set("A b\tC d\ne F") == shingle_set("a B c  D e f")).all()
     assert len(shingle_set("a b")) == 1 and not len(shingle_set(" \n"))
+
+
+def test_only_repeated_texts_are_dropped(spark):
+    """Rows that share an id may hold different texts."""
+    x, y = ("some words that make up a text of their own", "quite another text that nobody else has written")
+    docs = spark.createDataFrame([(1, x, 0), (2, x, 0), (2, y, 0), (3, None, 0), (4, "", 0)], "doc_id long, text string, kept int")
+    rest = drop_near_duplicates(docs)
+    assert rest.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in rest.where("text != ''").collect()) == [(1, x), (2, y)]
+    assert rest.count() == 4

@@ -97,7 +97,7 @@ def _close(a: str, b: str, percent: int) -> F.Column:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash of the set, its bands and its two bitmaps."""
+    """doc_id, a hash of the text, n_shingles, a 128-bit hash of the set, its bands and its two bitmaps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -114,12 +114,12 @@ def _signatures(docs: DataFrame) -> DataFrame:
                              parities(s).view(np.int64)))
             columns = list(zip(*rows)) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), *[pa.array(c, pa.int64()) for c in columns[:3]],
+                [batch.column(0), batch.column(2), *[pa.array(c, pa.int64()) for c in columns[:3]],
                  *[pa.array(c, pa.list_(pa.int64())) for c in columns[3:]]],
-                ["doc_id", "n_shingles", "set1", "set2", "bands", "sketch", "folded"])
+                ["doc_id", "text_hash", "n_shingles", "set1", "set2", "bands", "sketch", "folded"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>, sketch array<long>, "
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, set1 long, set2 long, bands array<long>, sketch array<long>, "
              "folded array<long>")
 
 
@@ -178,6 +178,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     doc_id are kept and have no component; rows that share one are one document with several
     texts. No documents give no rows.
     """
+    return _grouped(docs, percent).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """`near_duplicates` with a hash of each text."""
     signed = staged(_signatures(docs), "signatures")
     key = ["n_shingles", "set1", "set2"]
     classes = staged(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(
@@ -210,12 +215,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = classes.join(groups, "id", "left").select(
         *key, F.coalesce("group", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return signed.select("doc_id", *key).join(named, key, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
+    return signed.select("doc_id", "text_hash", *key).join(named, key, "left").select(
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without all but the smallest doc_id of each group, in the same columns."""
-    gone = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without all but the smallest doc_id of each group, in the same columns. Of
+    rows that share a doc_id, only those whose text is in such a group go."""
+    gone = _grouped(docs, percent).where("not kept").select(
+        F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_text")).distinct()
+    same = (F.col("doc_id") == F.col("_gone_id")) & (F.xxhash64("text") == F.col("_gone_text"))
+    return docs.join(gone, same, "left_anti")
