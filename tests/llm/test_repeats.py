@@ -73,6 +73,14 @@ def test_removal_keeps_columns_and_rows_without_repeats(odd_docs, no_docs):
     assert remove_repeats(unnamed).count() == len(texts)
 
 
+def test_columns_with_clashing_names_keep_their_values(spark):
+    shared = "a passage of more than fifty bytes that both of these documents hold"
+    docs = spark.createDataFrame([(1, shared, "a", 1, "x"), (2, shared + " and more", "b", 2, "y")],
+                                 "doc_id long, text string, rest string, same_text int, repeats string")
+    rows = [tuple(r) for r in remove_repeats(docs).orderBy("doc_id").collect()]
+    assert rows == [(1, shared, "a", 1, "x"), (2, " and more", "b", 2, "y")]
+
+
 def test_a_crowded_mark_is_dealt_by_window(spark, monkeypatch):
     """A phrase in ever new surroundings, made up for the test, fills no task."""
     monkeypatch.setattr(repeats, "MARK_BLOCKS", 20)

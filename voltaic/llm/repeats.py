@@ -177,7 +177,8 @@ _MARK = "doc_id long, mark long, blocks long"
 _BLOCK = "mark long, block binary"
 _SPAN = "doc_id long, same_text int, start int, stop int"
 # A block's bytes are followed by where they stand, in an order that sorts by bytes, then document.
-_SIZE, _PLACE = Struct(">H"), Struct(">QiII")
+# Size 0 marks a block that is known to go: its size alone takes the place of its bytes.
+_SIZE, _PLACE = Struct(">H"), Struct(">QiI")
 _SIGN = 2**63
 
 
@@ -213,9 +214,10 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     mark = int(hashes[start] if single else marks[run])
                     stop = min(end, start + starts) + LENGTH - 1
                     block = data[start:stop].tobytes()
-                    place = _PLACE.pack(doc_id + _SIGN, same_text, start, stop)
+                    place = _PLACE.pack(doc_id + _SIGN, same_text, start)
                     if first.setdefault((mark, block), doc_id) < doc_id:
-                        rows.append((mark ^ (doc_id * _SPREAD + start) % 2**MARK_BITS, _SIZE.pack(0) + place))
+                        rows.append((mark ^ (doc_id * _SPREAD + start) % 2**MARK_BITS,
+                                     _SIZE.pack(0) + _SIZE.pack(stop - start) + place))
                     else:
                         rows.append((mark, _SIZE.pack(len(block)) + block + place))
         yield _batch(_BLOCK, rows)
@@ -239,9 +241,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for mark, packed in zip(*(c.to_pylist() for c in batch.columns)):
             block = packed[_SIZE.size:-_PLACE.size]
-            doc_id, same_text, start, stop = _PLACE.unpack_from(packed, len(packed) - _PLACE.size)
+            doc_id, same_text, start = _PLACE.unpack_from(packed, len(packed) - _PLACE.size)
             doc_id -= _SIGN
-            if not block:
+            known = packed[:_SIZE.size] == _SIZE.pack(0)
+            stop = start + (_SIZE.unpack(block)[0] if known else len(block))
+            if known:
                 spans.append((doc_id, same_text, start, stop))
             elif last != (mark, block):
                 if last and last[0] != mark:
@@ -277,14 +281,30 @@ def _copies(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("same_text").alias("copied")))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and, as one struct, all other columns, whose names may clash with ours."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def _unpacked(columns: list[str]) -> list[F.Column]:
+    return [F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in columns]
+
+
 def with_repeats(docs: DataFrame) -> DataFrame:
     """Add `repeats` to every document: the byte ranges (start, stop) of its text, in no order
     and maybe overlapping, that strings of LENGTH bytes from smaller documents cover.
 
-    `docs` needs doc_id and text and keeps its other columns. Null: no ranges. Rows without
+    `docs` needs doc_id and text and keeps its other columns, save one named repeats. Null: no
+    ranges. Rows without
     doc_id come after none and before none, so they keep all their text; of rows that share
     a doc_id none is the smaller one. No documents give no rows.
     """
+    return _searched(_packed(docs)).select(*_unpacked([c for c in docs.columns if c != "repeats"]), "repeats")
+
+
+def _searched(docs: DataFrame) -> DataFrame:
+    """`with_repeats` of packed documents."""
     # All joins are left joins on the same columns, so that Spark deals the texts once.
     texts = docs.withColumn("same_text", F.hash("text")).repartition("doc_id")
     copies = _copies(docs)
@@ -351,7 +371,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append(data[stays].tobytes().decode("utf-8", "ignore"))
         return pd.Series(out, dtype=object)
 
-    cut = with_repeats(docs).withColumn("rest", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(
+    cut = _searched(_packed(docs)).withColumn("rest", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(
         rest("text", "repeats")))
     return (cut.where(F.col("repeats").isNull() | F.col("rest").rlike(r"\S"))
-            .withColumn("text", F.col("rest")).select(*docs.columns))
+            .withColumn("text", F.col("rest")).select(*_unpacked(docs.columns)))
