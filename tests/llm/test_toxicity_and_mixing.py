@@ -3,13 +3,15 @@ import pickle
 import numpy as np
 import pytest
 
-from voltaic.llm.mixing import fit_mixture, mix, with_rates
+from tokenizers import Tokenizer
+
+from voltaic.llm.mixing import fit_mixture, labelled_sample, mix, rated_members, with_rates
 from voltaic.llm.toxicity import ExampleIndex, drop_toxic, fit_examples, score_toxicity
 
 
 def test_nearest_equals_comparing_with_every_example():
     rng = np.random.default_rng(7)
-    index = ExampleIndex(terms=[str(i) for i in range(40)], idf=rng.uniform(0.5, 3, 40))
+    index = ExampleIndex(terms=np.arange(40, dtype=np.uint64), idf=rng.uniform(0.5, 3, 40))
     counts = [{int(t): int(rng.integers(1, 5)) for t in rng.choice(40, rng.integers(1, 6), replace=False)}
               for _ in range(700)]
     index.vectors = [index.vector(c) for c in counts]
@@ -74,6 +76,28 @@ def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     assert unlabelled.fixed == [0.5, 0.5]
 
 
+def test_shares_are_those_of_token_ids(spark, documents, tokenizer_file):
+    targets = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+    labelled = documents.selectExpr("text", "lang as domain")
+    plan = fit_mixture(documents, labelled, targets, tokenizer_file=tokenizer_file)
+    rated = rated_members(plan).collect()
+    assert len(rated) == documents.count()
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    texts = {r.doc_id: r for r in documents.collect()}
+    total = dict.fromkeys(targets, 0.0)
+    for r in rated:
+        assert r.tokens == len(tokenizer.encode(texts[r.doc_id].text or "", add_special_tokens=False).ids)
+        total[texts[r.doc_id].lang] += r.tokens * r.rate
+    for lang, share in targets.items():
+        assert abs(total[lang] / sum(total.values()) - share) < 0.01
+
+
+def test_labelled_sample_is_bounded_and_repeatable(spark, documents):
+    labels = documents.selectExpr("doc_id", "1 as quality")
+    a, b = ({r.doc_id for r in labelled_sample(documents, labels, most=50).collect()} for _ in range(2))
+    assert a == b and len(a) == 50
+
+
 def test_mixing_reaches_the_target_of_a_scarce_domain(spark):
     words = {"a": "the cat of the house", "b": "der hund und das haus", "c": "le chat dans les rues",
              "d": "el perro que los ojos"}

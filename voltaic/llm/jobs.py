@@ -81,17 +81,16 @@ def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def languages_of_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents of good quality, with their language as domain."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select("doc_id", "text", F.col("lang").alias("domain"))
+    """A sample of the labelled documents of good quality, with their language as domain."""
+    return mixing.labelled_sample(docs, labels.where("quality = 1")).select("text", F.col("lang").alias("domain"))
 
 
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
-    """How often to take each document so that every language gets its share of tokens."""
+    """How often to take each document so that every language gets its share of token ids."""
     docs = _table(spark, root, "documents")
     labelled = languages_of_labelled(docs, _table(spark, root, "labels"))
-    plan = mixing.fit_mixture(docs, labelled, LANGUAGE_TARGETS)
-    return mixing.with_rates(docs.select("doc_id", "text"), plan).drop("text")
+    return mixing.rated_members(mixing.fit_mixture(docs.select("doc_id", "text"), labelled, LANGUAGE_TARGETS,
+                                                   tokenizer_file=tokenizer_file()))
 
 
 def token_files_digest(spark: SparkSession, root: str) -> DataFrame:

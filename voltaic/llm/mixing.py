@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm.quality import COMMON_WORDS
 from voltaic.llm.storage import staged
+from voltaic.llm.tokens import text_encoder
 
 MAX_LABELLED = 20_000
 MAX_STEPS = 60
@@ -35,8 +36,9 @@ LETTERS = [*range(0x61, 0x7B), *range(0xDF, 0x100)]
 @dataclass
 class MixturePlan:
     """The domains, their classifier (or fixed probabilities if the labels name fewer than two
-    domains), the lowest rate, the slope of the rates in each domain's probability, and the
-    domains' expected tokens at these rates, as shares of the corpus."""
+    domains), the lowest rate, the slope of the rates in each domain's probability, the
+    domains' expected tokens at these rates, as shares of the corpus, and the measured documents.
+    Tokens are ids of `tokenizer_file`, or words without one."""
 
     domains: list[str]
     classifier: LogisticRegressionModel | None = None
@@ -44,6 +46,8 @@ class MixturePlan:
     lowest: float = 0.0
     slopes: np.ndarray | None = None
     shares: np.ndarray | None = None
+    tokenizer_file: str | None = None
+    members: DataFrame | None = None
 
 
 def rates(probabilities: np.ndarray, plan: MixturePlan) -> np.ndarray:
@@ -52,17 +56,17 @@ def rates(probabilities: np.ndarray, plan: MixturePlan) -> np.ndarray:
 
 
 def _with_domains(docs: DataFrame, plan: MixturePlan) -> DataFrame:
-    """Add `tokens` (words) and `probabilities` (per domain) to doc.* rows."""
-    counted = _featured(docs)
+    """Add `tokens` and `probabilities` (per domain) to doc.* rows."""
+    counted = _featured(docs, plan.tokenizer_file)
     if plan.classifier is None:
         return counted.select("doc", "tokens", F.lit(plan.fixed).alias("probabilities"))
     return plan.classifier.transform(counted).select(
         "doc", "tokens", vector_to_array("probability").alias("probabilities"))
 
 
-def _featured(docs: DataFrame) -> DataFrame:
-    """The documents as a struct `doc`, their word counts and the classifier's features: the
-    shares of letters (case aside) and of frequent function words."""
+def _featured(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The documents without their text as a struct `doc`, their token counts and the
+    classifier's features: the shares of letters (case aside) and of frequent function words."""
     common = {w: i for i, w in enumerate(COMMON_WORDS)}
 
     @F.pandas_udf("tokens long, features array<double>")
@@ -73,30 +77,38 @@ def _featured(docs: DataFrame) -> DataFrame:
             used = np.bincount([common[w] for w in words if w in common], minlength=len(common))
             letters = np.frombuffer("".join(words).encode("latin-1", "replace"), np.uint8)
             spread = np.bincount(letters, minlength=256)[LETTERS]
-            sizes.append(len(words))
+            sizes.append(text_encoder(tokenizer_file).count(text) if tokenizer_file else len(words))
             found.append(np.concatenate([used / max(len(words), 1), spread / max(len(letters), 1)]))
         return pd.DataFrame({"tokens": sizes, "features": found})
 
-    return (docs.select(F.struct("*").alias("doc"), measured("text").alias("m"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return (docs.select(F.struct(*others, F.lit(True).alias("_")).alias("doc"), measured("text").alias("m"))
             .select("doc", "m.tokens", array_to_vector("m.features").alias("features")))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """The documents of up to `most` labelled ids, chosen by a hash. The ids are sent to the
+    documents, which are not shuffled."""
+    chosen = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, lowest: float = 0.0,
-                max_labelled: int = MAX_LABELLED) -> MixturePlan:
+                tokenizer_file: str | None = None) -> MixturePlan:
     """Plan rates that give each domain of `targets` its share of tokens.
 
-    `docs` needs text, `labelled` text and domain; the classifier learns from at most
-    `max_labelled` of its rows, chosen by a hash, and rows of other domains are skipped. The
+    `docs` needs text, `labelled` text and domain: a sample of bounded size, as `labelled_sample`
+    takes it, from which the classifier learns. Rows of other domains are skipped. The
     expected total stays that of the corpus; with a `lowest` rate it is the smallest total at
     which no domain has to shrink below that rate. Raises ValueError if no rates reach the
     shares, as for a domain that no document may belong to; a corpus without words has none to
     reach.
     """
-    plan = MixturePlan(sorted(targets), lowest=lowest)
+    plan = MixturePlan(sorted(targets), lowest=lowest, tokenizer_file=tokenizer_file)
     wanted = np.array([targets[d] for d in plan.domains]) / sum(targets.values())
     number = F.array_position(F.lit(plan.domains), F.col("domain")) - 1
     sample = (labelled.where(F.col("domain").isin(plan.domains) & F.col("text").isNotNull())
-              .orderBy(F.xxhash64("text")).limit(max_labelled).select("text", number.cast("double").alias("label")))
+              .select("text", number.cast("double").alias("label")))
     sample = staged(_featured(sample).select("doc.label", "features"), "labelled-features")
     found = {int(r.label): r["count"] for r in sample.groupBy("label").count().collect()}
     if len(found) > 1:
@@ -104,7 +116,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     else:
         plan.fixed = [float(i in found) if found else 1 / len(wanted) for i in range(len(wanted))]
 
-    members = staged(_with_domains(docs.select("text"), plan).select("tokens", "probabilities"), "domain-members")
+    plan.members = members = staged(_with_domains(docs, plan), "domain-members")
     k = len(wanted)
 
     def measure(slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -126,7 +138,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
                                              (tokens * rate) @ p, ((p * moving[:, None]).T @ p).ravel()])
             yield pd.DataFrame({"at": range(len(total)), "value": total})
 
-        rows = members.mapInPandas(moments, "at int, value double").groupBy("at").agg(F.sum("value")).collect()
+        rows = members.select("tokens", "probabilities").mapInPandas(moments, "at int, value double").groupBy("at").agg(F.sum("value")).collect()
         total = np.zeros(2 + k + k * k)
         for at, value in rows:
             total[at] = value
@@ -161,12 +173,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     raise ValueError(f"no rates give the domains {plan.domains} their shares: wanted {wanted}, reached {plan.shares}")
 
 
-def with_rates(docs: DataFrame, plan: MixturePlan) -> DataFrame:
-    """Add tokens, probabilities (by domain, in the plan's order) and rate to every document.
-
-    `docs` needs text; clashing names in it are replaced. A null or empty text has no tokens
-    and the rate of its probabilities; repeated rows are each rated; no documents give no rows.
-    """
+def _rate(plan: MixturePlan) -> F.Column:
     numbers = MixturePlan(plan.domains, lowest=plan.lowest, slopes=plan.slopes)
 
     @F.pandas_udf("double")
@@ -176,9 +183,28 @@ def with_rates(docs: DataFrame, plan: MixturePlan) -> DataFrame:
             p[i, :len(given)] = given
         return pd.Series(rates(p, numbers))
 
-    added = ["tokens", "probabilities", "rate"]
-    return _with_domains(docs, plan).withColumn("rate", rate("probabilities")).select(
-        *[F.col(f"doc.`{c}`") for c in docs.columns if c not in added], *added)
+    return rate("probabilities")
+
+
+_ADDED = ["tokens", "probabilities", "rate"]
+
+
+def rated_members(plan: MixturePlan) -> DataFrame:
+    """The documents that the plan was fitted on, without their text, rated as by `with_rates`.
+    They were measured then and are not measured again."""
+    names = [c for c in plan.members.schema["doc"].dataType.names if c not in ("_", *_ADDED)]
+    return plan.members.withColumn("rate", _rate(plan)).select(*[F.col(f"doc.`{c}`") for c in names], *_ADDED)
+
+
+def with_rates(docs: DataFrame, plan: MixturePlan) -> DataFrame:
+    """Add tokens, probabilities (by domain, in the plan's order) and rate to every document.
+
+    `docs` needs text; clashing names in it are replaced. A null or empty text has no tokens
+    and the rate of its probabilities; repeated rows are each rated; no documents give no rows.
+    """
+    whole = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("whole"), "text")
+    return _with_domains(whole, plan).withColumn("rate", _rate(plan)).select(
+        *[F.col(f"doc.whole.`{c}`") for c in docs.columns if c not in _ADDED], *_ADDED)
 
 
 def mix(docs: DataFrame, plan: MixturePlan) -> DataFrame:

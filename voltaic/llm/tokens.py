@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import regex
 from tokenizers import Tokenizer
@@ -69,16 +71,23 @@ class TextEncoder:
             return b"".join(map(self._word, SPLIT.findall(piece)))
         return self._whole(piece)
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids; none for a null or empty text."""
+    def _parts(self, text: str | None) -> Iterable[bytes]:
         if not text:
-            return b""
+            return ()
         if any(s in text for s in self.special):
-            return self._whole(text)
+            return (self._whole(text),)
         if _ODD_SPACE.search(text):
-            return b"".join([self._piece(p) for p in _CUT.split(text) if p])
+            return [self._piece(p) for p in _CUT.split(text) if p]
         first, *rest = text.split(" ")
-        return self._piece(first) + b"".join(map(self._after_space, rest))
+        return chain((self._piece(first),), map(self._after_space, rest))
+
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids; none for a null or empty text."""
+        return b"".join(self._parts(text))
+
+    def count(self, text: str | None) -> int:
+        """How many ids the text has."""
+        return sum(map(len, self._parts(text))) // 4
 
 
 @lru_cache(maxsize=2)

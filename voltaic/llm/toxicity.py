@@ -11,7 +11,9 @@ reach; only blocks whose bounds allow for one of the k nearest are searched. The
 is that of comparing with every example.
 
 The examples are a bounded sample of the labelled rows (MAX_EXAMPLES), chosen by a
-hash. Document frequencies are counted over the whole corpus.
+hash. Document frequencies are counted over the whole corpus. Terms are held as 64-bit
+hashes in one sorted array; tasks count and weigh them, and the index is put together from
+their arrays.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from voltaic.llm.storage import staged
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
@@ -39,26 +44,41 @@ def word_terms(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) >= n]]
 
 
+def _hashes(words: list[str]) -> tuple[np.ndarray, list[int]]:
+    """The hashes of all terms of the words, and how many terms each word has."""
+    terms = [word_terms(w) for w in words]
+    return np.array([xxh3_64_intdigest(t) for found in terms for t in found], np.uint64), [len(t) for t in terms]
+
+
 class TermCounter:
-    """Counts the known terms of texts; remembers the terms of words it has seen."""
+    """Counts the known terms of texts, given as sorted hashes; remembers words it has seen."""
 
-    def __init__(self, terms: list[str], remembered: int = 200_000):
-        self.ids = {t: i for i, t in enumerate(terms)}
-        self.remembered = remembered
+    def __init__(self, terms: np.ndarray, remembered: int = 200_000):
+        self.terms, self.remembered = terms, remembered
         self.words: dict[str, tuple[int, ...]] = {}
 
-    def _known(self, word: str) -> tuple[int, ...]:
-        known = self.words.get(word)
-        if known is None:
-            known = tuple([self.ids[t] for t in word_terms(word) if t in self.ids])
-            if len(self.words) < self.remembered:
-                self.words[word] = known
-        return known
+    def _find(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        hashes, sizes = _hashes(words)
+        at = np.searchsorted(self.terms, hashes)
+        known = self.terms[np.minimum(at, len(self.terms) - 1)] == hashes if len(self.terms) else np.zeros(len(at), bool)
+        places, out, start = np.where(known, at, -1).tolist(), {}, 0
+        for word, size in zip(words, sizes):
+            out[word] = tuple([t for t in places[start:start + size] if t >= 0])
+            start += size
+        return out
 
     def __call__(self, text: str | None) -> dict[int, int]:
+        found, words = Counter(WORD.findall((text or "").lower())), self.words
+        new = [w for w in found if w not in words]
+        if new:
+            fresh = self._find(new)
+            if len(words) < self.remembered:
+                words.update(fresh)
+            else:
+                words = {w: fresh[w] if w in fresh else words[w] for w in found}
         counts: dict[int, int] = {}
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            for term in self._known(word):
+        for word, n in found.items():
+            for term in words[word]:
                 counts[term] = counts.get(term, 0) + n
         return counts
 
@@ -73,7 +93,7 @@ class ExampleIndex:
     """Labelled examples as unit vectors over their terms; `idf` holds the terms' weights.
     `prior` is the share of toxic examples."""
 
-    terms: list[str] = field(default_factory=list)
+    terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
     vectors: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
@@ -169,29 +189,27 @@ def _term_votes(examples: DataFrame) -> DataFrame:
     """In how many examples, and in how many toxic ones, each term occurs."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen, toxic = Counter(), Counter()
-            for text, label in zip(batch["text"], batch["toxic"]):
-                terms = {t for w in set(WORD.findall((text or "").lower())) for t in word_terms(w)}
-                seen.update(terms)
-                if label:
-                    toxic.update(terms)
-            yield pd.DataFrame({"term": list(seen), "n": list(seen.values()), "toxic": [toxic[t] for t in seen]})
-
-    return (examples.select("text", "toxic").mapInPandas(run, "term string, n long, toxic long")
+            seen = [np.unique(_hashes(sorted(set(WORD.findall((text or "").lower()))))[0]) for text in batch["text"]]
+            label = np.repeat(batch["toxic"].to_numpy(np.int64), [len(t) for t in seen])
+            terms, at = np.unique(np.concatenate([*seen, np.zeros(0, np.uint64)]), return_inverse=True)
+            yield pd.DataFrame({"term": terms.view(np.int64), "n": np.bincount(at, minlength=len(terms)),
+                                "toxic": np.bincount(at, label, len(terms)).astype(np.int64)})
+
+    return (examples.select("text", "toxic").mapInPandas(run, "term long, n long, toxic long")
             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
 
 
-def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
+def _document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     """In how many documents each term occurs, over all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count, total = TermCounter(shared.value), np.zeros(len(shared.value), np.int64)
+        count, total = TermCounter(shared.value), np.zeros(len(shared.value), np.int32)
         for batch in batches:
             for text in batch["text"]:
                 total[list(count(text))] += 1
         term = np.flatnonzero(total)
-        yield pd.DataFrame({"term": term, "n": total[term]})
+        yield pd.DataFrame({"term": term, "n": total[term].astype(np.int64)})
 
     counted = (docs.select("text").mapInPandas(run, "term long, n long")
                .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
@@ -201,50 +219,54 @@ def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
     return found
 
 
+def _vectors(examples: DataFrame, index: ExampleIndex) -> DataFrame:
+    """doc_id, toxic, and the terms and weights of each example that has any."""
+    shared = examples.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = TermCounter(shared.value.terms)
+        for batch in batches:
+            found = [shared.value.vector(count(t)) for t in batch["text"]]
+            rows = pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"].astype("int64"),
+                                 "terms": [t.astype(np.int32).tobytes() for t, _ in found],
+                                 "weights": [w.astype(np.float32).tobytes() for _, w in found]})
+            yield rows[[len(t) > 0 for t, _ in found]]
+
+    return examples.mapInPandas(run, "doc_id long, toxic long, terms binary, weights binary")
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index labelled examples: `labels` has doc_id and toxic (0 or 1), `docs` doc_id and
     text. Rows without a label are skipped, and equal texts count once. If all examples have
     the same label every text gets that label, and 0 if there is no example at all."""
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .groupBy(F.xxhash64("text").alias("same"))
-                .agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("e"))
-                .select("e.*").persist())
+    examples = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                      .groupBy(F.xxhash64("text").alias("same"))
+                      .agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("e"))
+                      .select("e.*"), "examples")
     n, toxic = examples.agg(F.count("*"), F.sum(F.col("toxic").cast("long"))).first()
     base = (toxic or 0) / max(n, 1)
     index = ExampleIndex(prior=base)
-    votes = _term_votes(examples).toArrow().sort_by("term") if 0 < base < 1 else []
-    if len(votes):
-        index.terms = terms = votes["term"].to_pylist()
-        seen, in_toxic = votes["n"].to_numpy(), votes["toxic"].to_numpy()
-        deviations = (in_toxic - seen * base) / np.sqrt(seen * base * (1 - base))
-        total = max(docs.count(), 1)
-        index.idf = np.log(1 + total / np.maximum(_document_frequencies(docs, terms), 1))
-        index.idf *= 1 + np.maximum(deviations, 0)
-        shared = docs.sparkSession.sparkContext.broadcast(terms)
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            count = TermCounter(shared.value)
-            for batch in batches:
-                found = [count(t) for t in batch["text"]]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"].astype("int64"),
-                                    "terms": [np.array(list(c), np.int32).tobytes() for c in found],
-                                    "counts": [np.array(list(c.values()), np.int32).tobytes() for c in found]})
-
-        rows = examples.mapInPandas(run, "doc_id long, toxic long, terms binary, counts binary").collect()
-        told = sorted((r for r in rows if r.terms), key=lambda r: r.doc_id)
-        index.toxic = np.array([r.toxic for r in told], float)
-        index.doc_ids = np.array([r.doc_id for r in told], np.int64)
-        for r in told:
-            found, weights = index.vector(dict(zip(np.frombuffer(r.terms, np.int32).tolist(),
-                                                   np.frombuffer(r.counts, np.int32).tolist())))
-            index.vectors.append((found.astype(np.int32), weights.astype(np.float32)))
-        del rows, told, votes, seen, in_toxic, deviations  # filing the examples needs the memory
+    if not 0 < base < 1:
+        return index
+    votes = _term_votes(examples).toArrow()
+    terms = votes["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    index.terms = terms[order]
+    seen, in_toxic = votes["n"].to_numpy()[order], votes["toxic"].to_numpy()[order]
+    del votes, terms, order
+    deviations = (in_toxic - seen * base) / np.sqrt(seen * base * (1 - base))
+    index.idf = np.log(1 + max(docs.count(), 1) / np.maximum(_document_frequencies(docs, index.terms), 1))
+    index.idf *= 1 + np.maximum(deviations, 0)
+    del seen, in_toxic, deviations
+    rows = _vectors(examples, index).toArrow().sort_by("doc_id")
+    if rows.num_rows:
+        index.toxic, index.doc_ids = rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()
+        index.vectors = [(np.frombuffer(t.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32))
+                         for t, w in zip(rows["terms"], rows["weights"])]
         index.build()
         index.vectors = []  # the postings hold them
-        shared.unpersist()
-    examples.unpersist()
     return index
 
 
@@ -274,8 +296,9 @@ def drop_toxic(docs: DataFrame, index: ExampleIndex, threshold: float) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count = TermCounter(shared.value.terms)
-        return pd.Series([shared.value.score(count(t))[0] for t in texts], dtype=float)
+        for texts in batches:
+            yield pd.Series([shared.value.score(count(t))[0] for t in texts], dtype=float)
 
     return docs.where(score("text") < threshold)
