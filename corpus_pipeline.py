@@ -33,7 +33,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents of scarce languages until each language has its share of tokens. No
     document is dropped."""
     labelled = jobs.languages_of_labelled(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return mixing.mix(docs, mixing.fit_mixture(docs, labelled, jobs.LANGUAGE_TARGETS, lowest=1.0))
+    return mixing.mix(docs, mixing.fit_mixture(docs.select("text"), labelled, jobs.LANGUAGE_TARGETS, lowest=1.0,
+                                               tokenizer_file=jobs.tokenizer_file()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -46,3 +46,13 @@ def test_facts_meet_only_segments_of_their_time(spark, root):
     plan = _executed(jobs.scan_readings(spark, root))
     keys = re.search(r"BroadcastHashJoin \[(.*?)\], \[", plan).group(1)
     assert "_f_bucket" in keys, keys
+
+
+@pytest.mark.parametrize("name", ["channel_timeseries", "shelf_asof_join", "pivot_readings"])
+def test_stored_rows_are_not_shuffled_again(spark, root, name):
+    """What lies above the first broadcast table in the plan is the path of the wide rows."""
+    plan = _executed(getattr(jobs, name)(spark, root))
+    final = plan.split("+- == Initial Plan ==")[0]
+    streamed = final[:final.index("BroadcastQueryStage")]
+    assert "FileScan parquet" in streamed or "Scan parquet" in streamed, streamed
+    assert "Exchange" not in streamed and "ShuffleQueryStage" not in streamed, streamed

@@ -230,8 +230,9 @@ def default_missing_metrics(spark: SparkSession, root: str, now: int = DEFAULT_N
 def pivot_readings(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Each segment's readings as one row per tick and one column per metric,
     metrics the segment never logged at 0 from its first reading."""
-    scanned = scan_readings(spark, root, now)
-    return seg.pivot_readings(scanned, seg.default_missing_metrics(seg.segment_stats(scanned)))
+    t = tables(spark, root)
+    s, n = _segments(t, now)
+    return seg.pivot_with_defaults(seg.scan_readings(t.readings, s, n), n)
 
 
 def pivot_readings_nulls(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:

@@ -7,14 +7,16 @@ in `intervals`. Every function here works on all segments at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions import shelf_sensor_ids
 from voltaic.functions.steps import pack_step, unpack_cycle, unpack_step
-from voltaic.operators.intervals import assign_to_segments
+from voltaic.operators.intervals import DEFAULT_MAX_BROADCAST_SEGMENTS, assign_to_segments
 from voltaic.schema import AUX_TEMPERATURE, CURRENT_CODE, METRIC_CODES, SEGMENT_KEY
+from voltaic.session import materialize
 
 SEG_BOUNDS = [*SEGMENT_KEY, "db", "lo_tick", "hi_tick"]
 
@@ -105,19 +107,39 @@ def default_missing_metrics(stats: DataFrame) -> DataFrame:
                     F.col("min_tick").alias("date_time"), F.lit(0.0).alias("data_value")))
 
 
-def pivot_readings(scanned_readings: DataFrame, defaults: DataFrame | None = None) -> DataFrame:
+def pivot_readings(scanned_readings: DataFrame) -> DataFrame:
     """Long to wide: one row per segment and tick that has a reading of a
-    metric code (or a default), one column per metric, of repeated readings the
-    lowest seq. Unknown codes are left out. With `defaults` (from
-    default_missing_metrics) a metric the segment never logged is 0 at its first
-    reading tick; without, it stays missing. De-duplication and pivot are one
-    grouping."""
-    known = (scanned_readings.where(F.col("data_type").isin(list(METRIC_CODES)))
-             .select(*SEGMENT_KEY, "date_time", "data_type", "seq", "data_value"))
-    if defaults is not None:
-        known = known.unionByName(defaults.withColumn("seq", F.lit(0).cast("long")))
-    return known.groupBy(*SEGMENT_KEY, "date_time").agg(
-        *[F.min_by("data_value", F.when(F.col("data_type") == c, F.col("seq"))).alias(n)
+    metric code, one column per metric, of repeated readings the lowest seq. Unknown
+    codes are left out, and a metric the segment never logged stays missing.
+    De-duplication and pivot are one grouping."""
+    known = scanned_readings.where(F.col("data_type").isin(list(METRIC_CODES)))
+    return known.groupBy(*SEGMENT_KEY, "date_time").agg(*_metric_values())
+
+
+def _metric_values() -> list[F.Column]:
+    return [F.min_by("data_value", F.when(F.col("data_type") == c, F.col("seq"))).alias(n)
+            for c, n in METRIC_CODES.items()]
+
+
+def pivot_with_defaults(scanned_readings: DataFrame, segment_rows: int,
+                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_SEGMENTS) -> DataFrame:
+    """`pivot_readings`, with 0 at the segment's first reading of any code for every metric but
+    current that the segment never logged.
+
+    The readings are scanned and shuffled once. The pivot is stored, and which metrics
+    a segment lacks is found from it. `segment_rows`, the number of segments, decides whether that
+    small table is broadcast."""
+    has = {c: has_code_column(c) for c in METRIC_CODES}
+    wide = materialize(scanned_readings.groupBy(*SEGMENT_KEY, "date_time").agg(
+        *_metric_values(), *[F.bool_or(F.col("data_type") == c).alias(h) for c, h in has.items()]))
+    found = wide.groupBy(*SEGMENT_KEY).agg(F.min("date_time").alias("_first"),
+                                           *[F.bool_or(h).alias(f"_{h}") for h in has.values()])
+    rows = wide.join(F.broadcast(found) if segment_rows <= max_broadcast_rows else found, SEGMENT_KEY)
+    lacks = {c: (F.col("date_time") == F.col("_first")) & ~F.col(f"_{h}") for c, h in has.items() if c != CURRENT_CODE}
+    given = reduce(Column.__or__, [*[F.col(h) for h in has.values()], *lacks.values()])
+    return rows.where(given).select(
+        *SEGMENT_KEY, "date_time",
+        *[F.when(lacks[c], 0.0).otherwise(F.col(f"`{n}`")).alias(n) if c in lacks else F.col(f"`{n}`")
           for c, n in METRIC_CODES.items()])
 
 
