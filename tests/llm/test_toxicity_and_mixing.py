@@ -1,15 +1,17 @@
-import pickle
-
 import numpy as np
 import pytest
 
 from tokenizers import Tokenizer
 
 from voltaic.llm.mixing import fit_mixture, labelled_sample, mix, rated_members, with_rates
+from voltaic.llm import toxicity
 from voltaic.llm.toxicity import ExampleIndex, drop_toxic, fit_examples, score_toxicity
 
 
-def test_nearest_equals_comparing_with_every_example():
+@pytest.mark.parametrize("common", [0, 5, 512])
+def test_nearest_equals_comparing_with_every_example(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", common)
+    monkeypatch.setattr(toxicity, "BLOCK_ROUNDS", (1, 3))
     rng = np.random.default_rng(7)
     index = ExampleIndex(terms=np.arange(40, dtype=np.uint64), idf=rng.uniform(0.5, 3, 40))
     counts = [{int(t): int(rng.integers(1, 5)) for t in rng.choice(40, rng.integers(1, 6), replace=False)}
@@ -20,14 +22,10 @@ def test_nearest_equals_comparing_with_every_example():
     dense = np.zeros((700, 40))
     for row, (terms, weights) in zip(dense, index.vectors):
         row[terms] = weights
-    for c in counts[:60]:
-        terms, weights = index.vector(c)
+    asked = [index.vector(c) for c in counts[:60]]
+    for (terms, weights), (_, got) in zip(asked, index.nearest(asked)):
         want = np.sort(dense[:, terms] @ weights)[::-1][:15]
-        got = index.nearest(terms, weights)[1]
-        assert np.allclose(got, want[want > 0])
-    copy = pickle.loads(pickle.dumps(index))
-    for name in ("rows", "weights", "entry_block", "entry_max", "entry_start", "term_start"):
-        assert np.array_equal(getattr(copy, name), getattr(index, name))
+        assert np.allclose(got, want[want > 0], atol=1e-5)
 
 
 @pytest.fixture(scope="module")

@@ -5,10 +5,11 @@ beginnings for inflected languages. A term weighs more the more often it occurs
 examples than chance explains; no term is left out. The nearest examples vote, weighted by
 closeness, and are returned as evidence.
 
-The examples lie in an inverted index cut into blocks. For each term and block it
-holds the largest weight, so the sum of those bounds what any example of the block can
-reach; only blocks whose bounds allow for one of the k nearest are searched. The result
-is that of comparing with every example.
+The examples lie in an inverted index cut into blocks. Lists of rare terms are short and are
+added up first. The most common terms, which nearly every example has, are kept as a table by
+block instead, with the largest weight of each term in each block. These bound what any
+example of a block can reach, and only blocks whose bounds allow for one of the k nearest are
+searched, for many texts at a time. The result is that of comparing with every example.
 
 The examples are a bounded sample of the labelled rows (MAX_EXAMPLES), chosen by a
 hash. Document frequencies are counted over the whole corpus. Terms are held as 64-bit
@@ -34,7 +35,10 @@ from voltaic.llm.storage import staged
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK = 64
-FIRST_BLOCKS = 4
+COMMON_TERMS = 512
+# The best bounded blocks are searched first; after so many, texts need fewer of the others.
+BLOCK_ROUNDS = (8, 56)
+TEXTS_AT_ONCE = 128
 BEGINNINGS = (5, 7)
 WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -108,81 +112,73 @@ class ExampleIndex:
 
     def build(self) -> None:
         """Order examples by the term that ties them most to others, so that blocks are alike,
-        and file them: postings by term and block, and an entry for each term and block."""
-        shared = np.sqrt(np.bincount(np.concatenate([t for t, _ in self.vectors]), minlength=len(self.terms)))
+        and file them: common terms by block, postings of the others by term."""
+        often = np.bincount(np.concatenate([t for t, _ in self.vectors]), minlength=len(self.terms))
+        shared = np.sqrt(often)
         order = sorted(range(len(self.vectors)), key=lambda i: (
             int(self.vectors[i][0][np.argmax(self.vectors[i][1] * shared[self.vectors[i][0]])]), i))
         self.vectors = [self.vectors[i] for i in order]
         self.toxic, self.doc_ids = self.toxic[order], self.doc_ids[order]
         self.blocks = -(-len(order) // BLOCK)
-        rows = np.repeat(np.arange(len(order), dtype=np.int32), [len(t) for t, _ in self.vectors])
-        terms = np.concatenate([t for t, _ in self.vectors])
+        common = np.argsort(-often, kind="stable")[:COMMON_TERMS]
+        self.column = np.full(len(self.terms), -1, np.int16)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((self.blocks * BLOCK, len(common)), np.float32)
+        rows, terms, weights = [], [], []
+        for row, (found, given) in enumerate(self.vectors):
+            column = self.column[found]
+            self.common[row, column[column >= 0]] = given[column >= 0]
+            terms.append(found[column < 0])
+            weights.append(given[column < 0])
+            rows.append(len(terms[-1]))
+        self.common_max = self.common.reshape(self.blocks, BLOCK, -1).max(axis=1)
+        terms = np.concatenate(terms)
         by_term = np.argsort(terms, kind="stable")
-        self.rows, terms = rows[by_term], terms[by_term]
-        self.weights = np.concatenate([w for _, w in self.vectors])[by_term].astype(np.float32)
-        blocks = self.rows // BLOCK
-        starts = np.flatnonzero(np.append(True, (np.diff(terms) != 0) | (np.diff(blocks) != 0)))
-        self.entry_block = blocks[starts]
-        self.entry_max = np.maximum.reduceat(self.weights, starts)
-        self.entry_start = np.append(starts, len(rows)).astype(np.int32)
-        self.term_start = np.searchsorted(terms[starts], np.arange(len(self.terms) + 1)).astype(np.int32)
-
-    def __getstate__(self) -> dict:
-        """Pickled small, since every executor stores a copy: what follows from the rest is left out."""
-        state = dict(self.__dict__)
-        if "rows" in state:
-            del state["entry_max"]
-            state["rows"] = (self.rows % BLOCK).astype(np.uint8)
-            state["entry_block"] = self.entry_block.astype(np.uint16)
-            state["entry_start"] = np.diff(self.entry_start).astype(np.uint8)
-        return state
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        if "rows" in state:
-            sizes = self.entry_start
-            self.entry_start = np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.int32)
-            self.entry_block = self.entry_block.astype(np.int32)
-            self.rows = self.rows + np.repeat(self.entry_block * BLOCK, sizes)
-            self.entry_max = np.maximum.reduceat(self.weights, self.entry_start[:-1])
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the k examples closest to a unit vector, the closest
+        self.rows = np.repeat(np.arange(len(order), dtype=np.int32), rows)[by_term]
+        self.weights = np.concatenate(weights)[by_term].astype(np.float32)
+        self.starts = np.searchsorted(terms[by_term], np.arange(len(self.terms) + 1)).astype(np.int32)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each unit vector, positions and cosines of the k closest examples, the closest
         first and equal ones in order; only examples that share a term."""
-        sizes = self.term_start[terms + 1] - self.term_start[terms]
-        entries, weights = _ranges(self.term_start[terms], sizes), np.repeat(weights, sizes)
-        blocks = self.entry_block[entries]
-        bounds = np.bincount(blocks, weights * self.entry_max[entries], self.blocks)
-        at, cosines = np.zeros(0, np.int64), np.zeros(0)
-        chosen = np.zeros(self.blocks, bool)
-        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        left = ~chosen
-        while chosen.any():
-            read = chosen[blocks]
-            first = self.entry_start[entries[read]]
-            sizes = self.entry_start[entries[read] + 1] - first
-            postings = _ranges(first, sizes)
-            scores = np.bincount(self.rows[postings], np.repeat(weights[read], sizes) * self.weights[postings])
-            found = np.flatnonzero(scores)
-            if len(found) > k:
-                found = found[scores[found] >= np.partition(scores[found], -k)[-k] - 1e-8]
-            at, cosines = np.append(at, found), np.append(cosines, scores[found])
-            best = np.lexsort((at, -cosines.round(9)))[:k]
-            at, cosines = at[best], cosines[best]
-            # The margin covers the rounding of the stored weights.
-            chosen = left & (bounds > 0) & (bounds >= (cosines[-1] - 1e-5 if len(at) == k else 0))
-            left = np.zeros(self.blocks, bool)
-        return at, cosines
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Toxicity from 0 to 1, and the ids of the closest examples. One vote of the
-        prior steadies texts that are close to few examples."""
-        if not counts or not len(self.doc_ids):
-            return self.prior, []
-        at, cosines = self.nearest(*self.vector(counts))
-        votes = cosines**2 / (1.05 - np.minimum(cosines, 1))
-        score = (votes @ self.toxic[at] + self.prior) / (votes.sum() + 1)
-        return float(score), self.doc_ids[at[:3]].tolist()
+        n = self.blocks * BLOCK
+        asked = np.zeros((len(vectors), self.common.shape[1]), np.float32)
+        scores = np.zeros((len(vectors), n), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            column = self.column[terms]
+            asked[i, column[column >= 0]] = weights[column >= 0]
+            terms, weights = terms[column < 0], weights[column < 0]
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            postings = _ranges(self.starts[terms], sizes)
+            scores[i] = np.bincount(self.rows[postings], np.repeat(weights, sizes) * self.weights[postings], n)
+        bounds = scores.reshape(len(vectors), self.blocks, BLOCK).max(axis=2) + asked @ self.common_max.T
+        order, last = np.argsort(-bounds.sum(axis=0), kind="stable"), min(k, n)
+        for start, stop in zip((0, *BLOCK_ROUNDS), (*BLOCK_ROUNDS, self.blocks)):
+            # Partial scores only grow, so the k-th best of them is a floor. The margin covers rounding.
+            floor = np.partition(scores, n - last, axis=1)[:, n - last] - 1e-5
+            for block in order[start:stop]:
+                need = np.flatnonzero(bounds[:, block] >= floor)
+                at = slice(block * BLOCK, (block + 1) * BLOCK)
+                scores[need, at] += asked[need] @ self.common[at].T
+        out = []
+        for row, least in zip(scores, np.partition(scores, n - last, axis=1)[:, n - last]):
+            at = np.flatnonzero((row >= least - 1e-6) & (row > 0))
+            at = at[np.lexsort((at, -row[at].round(6)))[:k]]
+            out.append((at, row[at].astype(float)))
+        return out
+
+    def score(self, counts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
+        """For each text's terms its toxicity from 0 to 1, and the ids of the closest examples.
+        One vote of the prior steadies texts that are close to few examples."""
+        out: list[tuple[float, list[int]]] = [(self.prior, [])] * len(counts)
+        told = [i for i, c in enumerate(counts) if c and len(self.doc_ids)]
+        for start in range(0, len(told), TEXTS_AT_ONCE):
+            some = told[start:start + TEXTS_AT_ONCE]
+            for i, (at, cosines) in zip(some, self.nearest([self.vector(counts[i]) for i in some])):
+                votes = cosines**2 / (1.05 - np.minimum(cosines, 1))
+                score = (votes @ self.toxic[at] + self.prior) / (votes.sum() + 1)
+                out[i] = min(float(score), 1.0), self.doc_ids[at[:3]].tolist()
+        return out
 
 
 def _term_votes(examples: DataFrame) -> DataFrame:
@@ -284,7 +280,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         index = shared.value
         count = TermCounter(index.terms)
         for batch in batches:
-            scored = [index.score(count(t)) for t in batch["text"]]
+            scored = index.score([count(t) for t in batch["text"]])
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": [s for s, _ in scored],
                                 "evidence": [e for _, e in scored]})
 
@@ -299,6 +295,6 @@ def drop_toxic(docs: DataFrame, index: ExampleIndex, threshold: float) -> DataFr
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count = TermCounter(shared.value.terms)
         for texts in batches:
-            yield pd.Series([shared.value.score(count(t))[0] for t in texts], dtype=float)
+            yield pd.Series([s for s, _ in shared.value.score([count(t) for t in texts])], dtype=float)
 
     return docs.where(score("text") < threshold)
