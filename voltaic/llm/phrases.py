@@ -37,6 +37,8 @@ PACKED_SHARE = 32
 # Words and suffixes that a task gathers before it sends their counts on.
 GATHERED_WORDS, GATHERED_SUFFIXES = 200_000, 1_000_000
 MERGED_SUFFIXES = 500_000
+# Small rows keep the batches small that Spark exchanges with Python.
+ROW_SUFFIXES = 64
 TOP_PARTS = 64
 UNKNOWN_LANG = "und"
 
@@ -168,8 +170,8 @@ def group_numbers(suffixes: np.ndarray, groups: int, packed: np.ndarray, heavy_p
 
 def _suffixes(docs: DataFrame, seed: int, groups: int, packed: dict[str, np.ndarray],
               heavy_pairs: dict[str, np.ndarray], only_heavy: bool = False) -> DataFrame:
-    """Counted suffixes, as many as a task has for one group and language in one row. With
-    `only_heavy`, those of heavy words alone."""
+    """Counted suffixes, up to ROW_SUFFIXES of one group and language in a row. With `only_heavy`,
+    those of heavy words alone."""
     none = np.zeros((0, 2), np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +185,10 @@ def _suffixes(docs: DataFrame, seed: int, groups: int, packed: dict[str, np.ndar
                 suffixes = suffixes[np.isin(suffixes[:, 0], words[words[:, 1] < 0, 0])]
             group = group_numbers(suffixes, groups, words, heavy_pairs.get(lang, none[:, 0].view(np.uint64)))
             order = np.argsort(group, kind="stable")
-            suffixes, (numbers, starts) = suffixes[order], np.unique(group[order], return_index=True)
-            parts = [p.tobytes() for p in np.split(suffixes, starts[1:])] if len(numbers) else []
+            suffixes, group = suffixes[order], group[order]
+            starts = np.union1d(np.unique(group, return_index=True)[1], np.arange(0, len(group), ROW_SUFFIXES))
+            parts = [p.tobytes() for p in np.split(suffixes, starts[1:])] if len(starts) else []
+            numbers = group[starts]
             return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array([lang] * len(numbers), pa.string()),
                                                pa.array(parts, pa.binary())], ["group", "lang", "suffixes"])
 
