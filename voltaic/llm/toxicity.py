@@ -23,6 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,7 @@ from voltaic.llm.storage import staged
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK = 64
+GROUP = 8
 COMMON_TERMS = 512
 # The best bounded blocks are searched first; after so many, texts need fewer of the others.
 BLOCK_ROUNDS = (8, 56)
@@ -87,11 +89,6 @@ class TermCounter:
         return counts
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The integers of all ranges that begin at `starts`, one range after the other."""
-    return np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes) + np.arange(sizes.sum(), dtype=np.int32)
-
-
 @dataclass
 class ExampleIndex:
     """Labelled examples as unit vectors over their terms; `idf` holds the terms' weights.
@@ -112,56 +109,71 @@ class ExampleIndex:
 
     def build(self) -> None:
         """Order examples by the term that ties them most to others, so that blocks are alike,
-        and file them: common terms by block, postings of the others by term."""
+        and file their postings by term, those of the most common terms first."""
         often = np.bincount(np.concatenate([t for t, _ in self.vectors]), minlength=len(self.terms))
         shared = np.sqrt(often)
         order = sorted(range(len(self.vectors)), key=lambda i: (
             int(self.vectors[i][0][np.argmax(self.vectors[i][1] * shared[self.vectors[i][0]])]), i))
-        self.vectors = [self.vectors[i] for i in order]
+        vectors = [self.vectors[i] for i in order]
         self.toxic, self.doc_ids = self.toxic[order], self.doc_ids[order]
         self.blocks = -(-len(order) // BLOCK)
-        common = np.argsort(-often, kind="stable")[:COMMON_TERMS]
-        self.column = np.full(len(self.terms), -1, np.int16)
-        self.column[common] = np.arange(len(common))
-        self.common = np.zeros((self.blocks * BLOCK, len(common)), np.float32)
-        rows, terms, weights = [], [], []
-        for row, (found, given) in enumerate(self.vectors):
-            column = self.column[found]
-            self.common[row, column[column >= 0]] = given[column >= 0]
-            terms.append(found[column < 0])
-            weights.append(given[column < 0])
-            rows.append(len(terms[-1]))
-        self.common_max = self.common.reshape(self.blocks, BLOCK, -1).max(axis=1)
-        terms = np.concatenate(terms)
-        by_term = np.argsort(terms, kind="stable")
-        self.rows = np.repeat(np.arange(len(order), dtype=np.int32), rows)[by_term]
-        self.weights = np.concatenate(weights)[by_term].astype(np.float32)
-        self.starts = np.searchsorted(terms[by_term], np.arange(len(self.terms) + 1)).astype(np.int32)
+        self.place = np.empty(len(self.terms), np.int32)
+        self.place[np.argsort(-often, kind="stable")] = np.arange(len(self.terms))
+        places = np.concatenate([self.place[t] for t, _ in vectors])
+        by_place = np.argsort(places, kind="stable")
+        rows = np.arange(len(order), dtype=np.min_scalar_type(len(order)))
+        self.postings = np.empty(len(places), [("row", rows.dtype), ("weight", np.float32)])
+        self.postings["row"] = np.repeat(rows, [len(t) for t, _ in vectors])[by_place]
+        self.postings["weight"] = np.concatenate([w for _, w in vectors])[by_place]
+        self.starts = np.append(0, np.cumsum(np.sort(often)[::-1]))
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The weights of the common terms in each example, made where they are needed: the
+        postings take less room on their way to the tasks."""
+        starts = self.starts[:COMMON_TERMS + 1]
+        table = np.zeros((self.blocks * BLOCK, len(starts) - 1), np.float32)
+        filed = self.postings[:starts[-1]]
+        table[filed["row"], np.repeat(np.arange(len(starts) - 1), np.diff(starts))] = filed["weight"]
+        return table
+
+    @cached_property
+    def common_max(self) -> np.ndarray:
+        """The largest weight of each common term in each block."""
+        return self.common.reshape(self.blocks, BLOCK, -1).max(axis=1)
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each unit vector, positions and cosines of the k closest examples, the closest
         first and equal ones in order; only examples that share a term."""
-        n = self.blocks * BLOCK
-        asked = np.zeros((len(vectors), self.common.shape[1]), np.float32)
+        n, width = self.blocks * BLOCK, self.common.shape[1]
+        asked = np.zeros((len(vectors), width), np.float32)
         scores = np.zeros((len(vectors), n), np.float32)
+        filed, size = memoryview(self.postings.view(np.uint8)), self.postings.itemsize
         for i, (terms, weights) in enumerate(vectors):
-            column = self.column[terms]
-            asked[i, column[column >= 0]] = weights[column >= 0]
-            terms, weights = terms[column < 0], weights[column < 0]
-            sizes = self.starts[terms + 1] - self.starts[terms]
-            postings = _ranges(self.starts[terms], sizes)
-            scores[i] = np.bincount(self.rows[postings], np.repeat(weights, sizes) * self.weights[postings], n)
+            place, weights = self.place[terms], weights.astype(np.float32)
+            rare = place >= width
+            asked[i, place[~rare]] = weights[~rare]
+            starts, stops = self.starts[place[rare]], self.starts[place[rare] + 1]
+            ranges = zip((starts * size).tolist(), (stops * size).tolist())
+            found = np.frombuffer(b"".join([filed[a:b] for a, b in ranges]), self.postings.dtype)
+            scores[i] = np.bincount(found["row"], found["weight"] * np.repeat(weights[rare], stops - starts), n)
+
+        def floor() -> np.ndarray:
+            """What the k-th best reaches at least: the k-th best of small groups' best."""
+            best = scores.reshape(len(vectors), GROUP, -1).max(axis=1)
+            return np.partition(best, -k, axis=1)[:, -k] if k <= best.shape[1] else np.zeros(len(vectors), np.float32)
+
         bounds = scores.reshape(len(vectors), self.blocks, BLOCK).max(axis=2) + asked @ self.common_max.T
-        order, last = np.argsort(-bounds.sum(axis=0), kind="stable"), min(k, n)
+        order = np.argsort(-bounds.sum(axis=0), kind="stable")
         for start, stop in zip((0, *BLOCK_ROUNDS), (*BLOCK_ROUNDS, self.blocks)):
-            # Partial scores only grow, so the k-th best of them is a floor. The margin covers rounding.
-            floor = np.partition(scores, n - last, axis=1)[:, n - last] - 1e-5
+            # Partial scores only grow, so their floor holds for the whole ones. The margin covers rounding.
+            least = floor() - 1e-5
             for block in order[start:stop]:
-                need = np.flatnonzero(bounds[:, block] >= floor)
+                need = np.flatnonzero(bounds[:, block] >= least)
                 at = slice(block * BLOCK, (block + 1) * BLOCK)
                 scores[need, at] += asked[need] @ self.common[at].T
         out = []
-        for row, least in zip(scores, np.partition(scores, n - last, axis=1)[:, n - last]):
+        for row, least in zip(scores, floor()):
             at = np.flatnonzero((row >= least - 1e-6) & (row > 0))
             at = at[np.lexsort((at, -row[at].round(6)))[:k]]
             out.append((at, row[at].astype(float)))
