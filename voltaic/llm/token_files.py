@@ -24,6 +24,8 @@ from voltaic.llm.storage import key_ranges, range_of, staged
 from voltaic.llm.tokens import text_encoder
 
 DOCUMENTS_PER_FILE = 20_000
+# A count covers the whole vocabulary, so the ids of several documents are counted at once.
+COUNTED_DOCUMENTS = 500
 # The four byte counts, less one, that each control byte stands for.
 _COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8)
 _BYTE = np.arange(4, dtype=np.uint8)
@@ -49,33 +51,28 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """A row of doc_id and ids for each document. Further rows say how often (n) each id
+    (token) occurs in the documents of one task, so that counting takes no pass of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer_file).encode
-        end = end_id.to_bytes(4, "little")
-        for batch in batches:
-            ids = [encode(text.as_py()) + end for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(ids, pa.binary())],
-                                             ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+        end, total = end_id.to_bytes(4, "little"), np.zeros(0, np.int64)
 
+        def rows(doc_ids: pa.Array, ids: pa.Array, token: pa.Array, n: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([doc_ids, ids, token, n], ["doc_id", "ids", "token", "n"])
 
-def _frequencies(encoded: DataFrame) -> DataFrame:
-    """How often each id occurs; summed within each task before the shuffle."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(counts) > len(total):
-                    counts[:len(total)] += total
-                    total = counts
-                else:
-                    total[:len(counts)] += counts
+            ids = [encode(text.as_py()) + end for text in batch.column(1)]
+            for start in range(0, len(ids), COUNTED_DOCUMENTS):
+                some = np.frombuffer(b"".join(ids[start:start + COUNTED_DOCUMENTS]), "<u4")
+                counts = np.bincount(some, minlength=len(total))
+                counts[:len(total)] += total
+                total = counts
+            none = pa.nulls(len(ids), pa.int64())
+            yield rows(batch.column(0).cast(pa.int64()), pa.array(ids, pa.binary()), none, none)
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+        yield rows(pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.binary()), pa.array(found), pa.array(total[found]))
 
-    return encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, token long, n long")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 0,
@@ -87,9 +84,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
     each written. No documents give files without rows.
     """
     spark = docs.sparkSession
-    encoded = staged(_encoded(docs, tokenizer_file, end_id), "token-ids")
+    stored = staged(_encoded(docs, tokenizer_file, end_id), "token-ids")
+    encoded = stored.where("token is null")
     # One row per id of the vocabulary at most, whatever the corpus holds.
-    by_rank = [r.id for r in _frequencies(encoded).orderBy(F.desc("n"), "id").collect()]
+    by_rank = [r.token for r in stored.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"))
+               .orderBy(F.desc("n"), "token").collect()]
     ranks = np.zeros(max(by_rank, default=0) + 1, "<u4")
     ranks[by_rank] = np.arange(len(by_rank))
     spark.createDataFrame(list(enumerate(by_rank)), "rank long, id long").write.parquet(f"{path}/ranks")
