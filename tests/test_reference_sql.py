@@ -8,7 +8,7 @@ import os
 import pytest
 
 from voltaic import jobs
-from voltaic.operators import catalog_sql, coverage_sql, segments_sql, state_sql, windows_sql
+from voltaic.operators import catalog_sql, cell_health_sql, coverage_sql, segments_sql, state_sql, windows_sql
 from voltaic.plans import timeseries_sql
 from voltaic.plans.timeseries import SeriesOptions
 from voltaic.sources import facts_sql
@@ -59,6 +59,9 @@ CASES = {
     "distinct_cycles": (jobs.distinct_cycles, timeseries_sql.DISTINCT_CYCLES),
     "capacity_fade": (jobs.capacity_fade, timeseries_sql.CAPACITY_FADE),
     "reading_coverage": (jobs.reading_coverage, coverage_sql.READING_COVERAGE),
+    "logging_gaps": (jobs.logging_gaps, coverage_sql.LOGGING_GAPS),
+    "discharge_curve_change": (jobs.discharge_curve_change, cell_health_sql.DISCHARGE_CURVE_CHANGE),
+    "self_heating": (jobs.self_heating, cell_health_sql.SELF_HEATING),
     "record_length": (jobs.record_length, timeseries_sql.RECORD_LENGTH),
     "lookup_state": (jobs.lookup_state, state_sql.LOOKUP_STATE),
     "export_decision": (jobs.export_decision, state_sql.EXPORT_DECISION),

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import metric_name
 from voltaic.functions import shelf_sensor_ids as _shelf_ids
-from voltaic.operators import catalog, coverage, segments as seg, state as st, summary, windows
+from voltaic.operators import catalog, cell_health, coverage, segments as seg, state as st, summary, windows
 from voltaic.plans import auxiliary, export
 from voltaic.plans.series_store import SeriesStore
-from voltaic.plans.timeseries import SeriesOptions, channel_timeseries as _series
-from voltaic.schema import AUX_TEMPERATURE, FACT_SCHEMAS, SEGMENT_KEY, SUMMARY_COLUMNS
+from voltaic.plans.timeseries import (SeriesOptions, channel_timeseries as _series, facts_within, segment_series,
+                                      series_segments)
+from voltaic.schema import AUX_TEMPERATURE, FACT_SCHEMAS, SEGMENT_KEY, SUMMARY_COLUMNS, WINDOW_KEY
 from voltaic.session import materialize, work_dir
 from voltaic.sources import csv_export, facts as fact_io
 from voltaic.sources.state_store import StateStore
@@ -45,6 +46,12 @@ def _segments(t: CyclerTables, now: int) -> tuple[DataFrame, int]:
     return s, s.count()
 
 
+def _run_windows(t: CyclerTables, now: int) -> DataFrame:
+    """All run windows with their unextended tick bounds, materialized."""
+    return materialize(windows.convert_ticks(windows.order_run_windows(t.run_windows), now)
+                       .select(*WINDOW_KEY, "lo_tick", "hi_tick"))
+
+
 # Catalog -------------------------------------------------------------------
 
 def distinct_test_names(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +172,7 @@ def assign_segments(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> D
 def filter_channel_range(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Readings strictly inside each window's unextended range, any database."""
     t = tables(spark, root)
-    w = materialize(windows.convert_ticks(windows.order_run_windows(t.run_windows), now)
-                    .select("test_id", "channel_id", "window_seq", "lo_tick", "hi_tick"))
+    w = _run_windows(t, now)
     return seg.filter_channel_range(t.readings, w, w.count())
 
 
@@ -302,6 +308,29 @@ def reading_coverage(spark: SparkSession, root: str, now: int = DEFAULT_NOW) ->
     return coverage.reading_coverage(t.readings, s, n, _items(t))
 
 
+def logging_gaps(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Times of over an hour in which a channel that should have been running logged nothing."""
+    t = tables(spark, root)
+    w = _run_windows(t, now)
+    return coverage.logging_gaps(t.readings, w, w.count())
+
+
+def discharge_curve_change(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
+                           block_rows: int = cell_health.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """How far each cycle's discharge curve lies from the cell's first one, an early sign of how
+    long the cell will last."""
+    return cell_health.discharge_curve_change(channel_timeseries(spark, root, now), block_rows)
+
+
+def self_heating(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """How much warmer than its shelf each cell gets per cycle, charging and discharging."""
+    t = tables(spark, root)
+    items = _items(t)
+    s = materialize(series_segments(t, now, items))
+    n, near = facts_within(t, s)
+    return cell_health.self_heating(segment_series(t, now, items), auxiliary.shelf_asof_join(near.aux_readings, s, n))
+
+
 def record_length(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Each item's count of series rows with a cycle label."""
     t = tables(spark, root)

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB) for the coverage of readings by exports."""
+"""Reference SQL (DuckDB) for the coverage of readings by exports and gaps in logging."""
 
 from voltaic.operators.catalog_sql import WORK_LIST_CTE
-from voltaic.operators.windows_sql import SEGMENTS_CTE
+from voltaic.operators.windows_sql import NOW, ORDERED_CTE, SEGMENTS_CTE
 
 READING_COVERAGE = ("WITH " + WORK_LIST_CTE + "," + SEGMENTS_CTE + """,
 logged AS (SELECT DISTINCT db, channel_id, seq, date_time FROM readings),
@@ -20,3 +20,18 @@ SELECT db, channel_id, count(*) AS readings,
        min(date_time) FILTER (WHERE NOT assigned) AS first_unassigned,
        max(date_time) FILTER (WHERE NOT assigned) AS last_unassigned
 FROM marked GROUP BY db, channel_id""")
+
+LOGGING_GAPS = ("WITH " + ORDERED_CTE + f""",
+bounds AS (
+    SELECT test_id, channel_id, window_seq, first_start * 10000000 AS lo_tick,
+           (CASE WHEN last_end = 0 THEN CAST({NOW} AS BIGINT) ELSE last_end END) * 10000000 AS hi_tick
+    FROM ordered_windows),
+times AS (
+    SELECT test_id, channel_id, window_seq, lo_tick AS tick, 0 AS kind FROM bounds WHERE hi_tick > lo_tick
+    UNION SELECT b.test_id, b.channel_id, b.window_seq, r.date_time, 1
+    FROM bounds b JOIN readings r ON r.channel_id = b.channel_id AND r.date_time > b.lo_tick AND r.date_time < b.hi_tick
+    UNION SELECT test_id, channel_id, window_seq, hi_tick, 2 FROM bounds WHERE hi_tick > lo_tick),
+neighbours AS (
+    SELECT *, lag(tick) OVER (PARTITION BY test_id, channel_id, window_seq ORDER BY tick) AS gap_start FROM times)
+SELECT test_id, channel_id, window_seq, gap_start, tick AS gap_end, kind = 1 AS resumed
+FROM neighbours WHERE tick - gap_start > 36000000000""")

@@ -246,7 +246,7 @@ def placed_series(spark: SparkSession, root: str, live: DataFrame,
             value = F.coalesce(value, F.when(~F.col(has_code_column(code)), F.lit(0.0)))
         metrics[name] = value
     return out.select(
-        "name", *SEGMENT_KEY,
+        "name", *SEGMENT_KEY, "date_time",
         (F.col("_offset") + F.col("rank") - 1).cast("long").alias("Data_Point"),
         ticks_to_seconds(F.col("date_time") - F.col("_origin")).alias("Test_Time"),
         ticks_to_seconds("date_time").alias("DateTime"),
@@ -264,7 +264,7 @@ def placed_series(spark: SparkSession, root: str, live: DataFrame,
 def segment_series(tables: CyclerTables, now: int, items: DataFrame | None = None,
                    options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """The series of every work item (default: the work list), with the item's
-    name, the segment of each row, Data_Point and the 14 series columns. `now` resolves running
+    name, the segment and tick of each row, Data_Point and the 14 series columns. `now` resolves running
     windows and is fixed once per call. The rows are built and stored here; reading the
     result joins them with a small table."""
     if items is None:
@@ -280,5 +280,5 @@ def segment_series(tables: CyclerTables, now: int, items: DataFrame | None = Non
 
 def channel_timeseries(tables: CyclerTables, now: int, items: DataFrame | None = None,
                        options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """`segment_series` without the window and database of each row."""
-    return segment_series(tables, now, items, options).drop("window_seq", "db_pos")
+    """`segment_series` without the window, database and tick of each row."""
+    return segment_series(tables, now, items, options).drop("window_seq", "db_pos", "date_time")
