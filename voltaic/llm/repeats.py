@@ -320,8 +320,9 @@ def _searched(docs: DataFrame) -> DataFrame:
     blocks = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left")
               .select("doc_id", "text", "same_text", F.when(~is_copy, F.col("shared")).alias("shared"), "crowded")
               .mapInArrow(_block_rows, _BLOCK))
+    # Spans are dealt as plain rows: lists of them gathered before the shuffle would be larger.
     spans = (blocks.repartition("mark").sortWithinPartitions("mark", "block")
-             .mapInArrow(_repeated, _SPAN).groupBy("doc_id")
+             .mapInArrow(_repeated, _SPAN).repartition("doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct("same_text", "start", "stop")).alias("spans")))
     own = F.filter("spans", lambda x: x["same_text"] == F.col("same_text"))
     size = F.octet_length("text")
