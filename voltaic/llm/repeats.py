@@ -177,8 +177,8 @@ _MARK = "doc_id long, mark long, blocks long"
 _BLOCK = "mark long, block binary"
 _SPAN = "doc_id long, same_text int, start int, stop int"
 # A block's bytes are followed by where they stand, in an order that sorts by bytes, then document.
-# Size 0 marks a block that is known to go: its size alone takes the place of its bytes.
-_SIZE, _PLACE = Struct(">H"), Struct(">QiI")
+# Size 0 marks a range that is known to go: its size alone takes the place of its bytes.
+_SIZE, _GONE, _PLACE = Struct(">H"), Struct(">I"), Struct(">QiI")
 _SIGN = 2**63
 
 
@@ -195,7 +195,8 @@ def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of shared marks. If a smaller document of the batch has an equal block, the
-    block is known to go: it is sent on without its bytes, under a mark that spreads such rows.
+    block is known to go. Such blocks that touch are sent on as one range, without their bytes and
+    under a mark that spreads these rows.
     Of marks with too many blocks every window is a block, under its own hash."""
     for batch in batches:
         first: dict[tuple[int, bytes], int] = {}
@@ -208,18 +209,22 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = np.flatnonzero(np.isin(marks[edges[:-1]], shared))
             alone = np.isin(marks[edges[held]], crowded or [])
             hashes = window_hashes(data).view(np.int64) if alone.any() else marks
+            gone: list[list[int]] = []
             for run, end, single in zip(edges[held].tolist(), edges[held + 1].tolist(), alone.tolist()):
                 starts = 1 if single else BLOCK_STARTS
                 for start in range(run, end, starts):
                     mark = int(hashes[start] if single else marks[run])
                     stop = min(end, start + starts) + LENGTH - 1
                     block = data[start:stop].tobytes()
-                    place = _PLACE.pack(doc_id + _SIGN, same_text, start)
-                    if first.setdefault((mark, block), doc_id) < doc_id:
-                        rows.append((mark ^ (doc_id * _SPREAD + start) % 2**MARK_BITS,
-                                     _SIZE.pack(0) + _SIZE.pack(stop - start) + place))
+                    if first.setdefault((mark, block), doc_id) == doc_id:
+                        rows.append((mark, _SIZE.pack(len(block)) + block + _PLACE.pack(doc_id + _SIGN, same_text, start)))
+                    elif gone and start <= gone[-1][1]:
+                        gone[-1][1] = stop
                     else:
-                        rows.append((mark, _SIZE.pack(len(block)) + block + place))
+                        gone.append([start, stop])
+            rows.extend(((doc_id * _SPREAD + start) % 2**MARK_BITS,
+                         _SIZE.pack(0) + _GONE.pack(stop - start) + _PLACE.pack(doc_id + _SIGN, same_text, start))
+                        for start, stop in gone)
         yield _batch(_BLOCK, rows)
 
 
@@ -244,7 +249,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_id, same_text, start = _PLACE.unpack_from(packed, len(packed) - _PLACE.size)
             doc_id -= _SIGN
             known = packed[:_SIZE.size] == _SIZE.pack(0)
-            stop = start + (_SIZE.unpack(block)[0] if known else len(block))
+            stop = start + (_GONE.unpack(block)[0] if known else len(block))
             if known:
                 spans.append((doc_id, same_text, start, stop))
             elif last != (mark, block):
