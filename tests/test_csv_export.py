@@ -76,3 +76,19 @@ def test_a_large_name_is_split_into_files_that_follow_its_order(spark, tmp_path)
     assert [int(line.split(",", 1)[0]) for line in lines] == list(range(1000))
     back = sorted(tuple(r) for r in read_partitioned_csv(spark, path, SCHEMA).collect())
     assert back == sorted(rows)
+
+
+def test_names_too_long_for_a_folder_are_written_and_read_back(spark, tmp_path):
+    path = str(tmp_path / "out")
+    # Made up: the longest names that fit, plain and with characters that take three bytes, and longer ones.
+    fits = ["a" * 250, "b/" * 62 + "bb", "電" * 83]
+    longer = ["a" * 251, "a" * 250 + "_CH2", "b/" * 62 + "bbb", "電" * 84, "x" * 3000]
+    rows = [(name, k, "t", 0.5) for name in fits + longer for k in (1, 2)]
+    write_partitioned_csv(spark.createDataFrame(rows, SCHEMA), path, ["k"])
+    assert sorted(tuple(r) for r in read_partitioned_csv(spark, path, SCHEMA).collect()) == sorted(rows)
+    assert "name=" + fits[0] in os.listdir(path)
+    new = [(longer[0], 3, "new", 1.0)]
+    names = spark.createDataFrame([(longer[0],), ("short",)], "name string")
+    write_partitioned_csv(spark.createDataFrame(new, SCHEMA), path, ["k"], names=names)
+    back = sorted(tuple(r) for r in read_partitioned_csv(spark, path, SCHEMA).collect())
+    assert back == sorted([r for r in rows if r[0] != longer[0]] + new)

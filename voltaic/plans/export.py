@@ -76,23 +76,25 @@ def metadata_rows(items: DataFrame, run_windows: DataFrame) -> DataFrame:
 def write_metadata(items: DataFrame, run_windows: DataFrame, path: str) -> None:
     rows = metadata_rows(items, run_windows)
     doubles = [f.name for f in rows.schema.fields if f.dataType.typeName() in ("double", "float")]
-    write_partitioned_csv(rows, path, ["window_seq"], plain_columns=doubles)
+    write_partitioned_csv(rows, path, ["window_seq"], plain_columns=doubles, names=items)
 
 
-def write_series(series: DataFrame, path: str) -> None:
+def write_series(series: DataFrame, path: str, items: DataFrame | None = None) -> None:
     """Write each item's series, in the extended layout if it has those columns. An item's
-    files, read in the order of their names, hold its rows by Data_Point."""
+    files, read in the order of their names, hold its rows by Data_Point. `items`, if given, has
+    the names of all items of the series."""
     extended = set(EXTENDED_SERIES_COLUMNS) <= set(series.columns)
     cols = ["name", "Data_Point", *(EXTENDED_SERIES_COLUMNS if extended else SERIES_COLUMNS)]
     doubles = [f.name for f in series.schema.fields if f.dataType.typeName() == "double"]
     write_partitioned_csv(series.select(*[F.col(f"`{c}`") for c in cols]), path,
-                          ["Data_Point"], plain_columns=doubles, split=True)
+                          ["Data_Point"], plain_columns=doubles, split=True, names=items)
 
 
-def write_summary(summary: DataFrame, path: str) -> None:
+def write_summary(summary: DataFrame, path: str, items: DataFrame | None = None) -> None:
+    """Write each item's summary; `items`, if given, has the names of all its items."""
     cols = ["name", "Cycle_Index", *SUMMARY_COLUMNS]
     write_partitioned_csv(summary.select(*cols), path, ["Cycle_Index"],
-                          plain_columns=SUMMARY_COLUMNS)
+                          plain_columns=SUMMARY_COLUMNS, names=items)
 
 
 @dataclass
@@ -124,10 +126,10 @@ def write_exports(plan: PassPlan, options: SeriesOptions = SeriesOptions(),
     series (for counting)."""
     store = plan.layout.store(plan.tables.spark, options)
     series = store.series(store.update(plan.tables, plan.now, plan.written))
-    write_series(series, plan.layout.series)
+    write_series(series, plan.layout.series, plan.written)
     write_metadata(plan.written, plan.tables.run_windows, plan.layout.metadata)
     if with_summary:
-        write_summary(cycle_summary(series), plan.layout.summary)
+        write_summary(cycle_summary(series), plan.layout.summary, plan.written)
     return series
 
 
