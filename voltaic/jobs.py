@@ -477,7 +477,7 @@ def summary_export(spark: SparkSession, root: str, now: int = DEFAULT_NOW,
     read back."""
     path = out or work_dir(spark, "summary_export")
     summ = cycle_summary(spark, root, now)
-    export.write_summary(summ, path)
+    export.write_summary(summ, path, _items(tables(spark, root)))
     schema = summ.select("name", "Cycle_Index", *SUMMARY_COLUMNS).schema
     return csv_export.read_partitioned_csv(spark, path, schema)
 
