@@ -19,6 +19,6 @@ def root(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["metadata_export", "summary_export"])
+@pytest.mark.parametrize("job", ["incremental_export", "metadata_export", "summary_export"])
 def test_long_names_are_exported_whole(spark, root, job):
     assert {r["name"] for r in getattr(jobs, job)(spark, root).select("name").collect()} == {LONG + "_CH1"}
