@@ -19,7 +19,7 @@ def root(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["export_pass_retry", "incremental_export", "metadata_export",
-                                 "repeat_pass_stable", "summary_export"])
+@pytest.mark.parametrize("job", ["continued_passes", "export_pass_retry", "incremental_export",
+                                 "metadata_export", "repeat_pass_stable", "summary_export"])
 def test_long_names_are_exported_whole(spark, root, job):
     assert {r["name"] for r in getattr(jobs, job)(spark, root).select("name").collect()} == {LONG + "_CH1"}
