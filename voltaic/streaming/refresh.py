@@ -78,7 +78,8 @@ def refresh_batch(catalog: CyclerTables, landed: LandedFacts, layout: ExportLayo
         store = layout.store(spark, options)
         segments = store.update(tables, clock, items, landed=materialize(batch.distinct()))
         written = items.join(segments.where("not reused").select(*CHANNEL_KEY).distinct(), CHANNEL_KEY, "left_semi")
-        write_series(store.series(segments.join(written.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi")), layout.series)
+        write_series(store.series(segments.join(written.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi")),
+                     layout.series, written)
         write_metadata(written, tables.run_windows, layout.metadata)
 
     return run
