@@ -143,3 +143,15 @@ def test_shelf_asof_drops_cells_without_earlier_reading(spark):
     shelves = seg.shelf_temperatures(t.aux_readings, segs, 1)
     assert auxiliary.shelf_asof_join(t.aux_readings, segs, 1).count() == 0
     assert shelves.where(F.col("sensor") == 2).count() == 1
+
+
+def test_shelf_asof_rows_are_dealt_by_their_number(spark):
+    """So a task's share stays the same however many rows there are."""
+    shelf = [("d", s, tick(t), 1, 1000 * s + t, float(t)) for s in (49, 50) for t in range(1, 101)]
+    t = make_tables(spark, aux_readings=shelf + [("d", 0, tick(t), 1, t, 1.0) for t in range(2, 101)])
+    segs = spark.createDataFrame([(1, 0, 1, 0, "d", tick(0), tick(200))],
+                                 "test_id long, channel_id long, window_seq int, db_pos int, db string, "
+                                 "lo_tick long, hi_tick long")
+    got = auxiliary.shelf_asof_join(t.aux_readings, segs, 1, chunk_rows=15)
+    assert got.count() == 99
+    assert len(got.inputFiles()) > 8

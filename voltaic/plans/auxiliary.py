@@ -21,7 +21,7 @@ from voltaic.operators.segments import SEG_BOUNDS, scan_sensors
 from voltaic.schema import AUX_TEMPERATURE, SEGMENT_KEY
 from voltaic.session import materialize
 
-DEFAULT_ASOF_CHUNK_ROWS = 1_000_000
+DEFAULT_ASOF_CHUNK_ROWS = 250_000
 
 
 def shelf_exact_join(aux_readings: DataFrame, segments: DataFrame, segment_rows: int,
@@ -46,7 +46,8 @@ def shelf_asof_join(aux_readings: DataFrame, segments: DataFrame, segment_rows:
     row count, which decides the interval join and bounds the chunk table.
 
     Cell and shelf readings come from one interval join. They are shuffled once by (segment,
-    chunk), de-duplicated and filled on that partitioning and stored; only a small table of
+    chunk) to as many tasks as there are times `chunk_rows` rows, so that a task's share does not
+    grow with the table, de-duplicated and filled on that partitioning and stored; only a small table of
     values is carried from chunk to chunk."""
     keys = [*SEGMENT_KEY, "chunk"]
 
@@ -56,9 +57,10 @@ def shelf_asof_join(aux_readings: DataFrame, segments: DataFrame, segment_rows:
     counts = (readings(segments, segment_rows).groupBy(*SEGMENT_KEY)
               .agg(F.count(F.lit(1)).alias("rows"), F.min("date_time").alias("min_tick")))
     counted = materialize(segments.select(*SEG_BOUNDS).join(counts, SEGMENT_KEY))
+    tasks = -(-(counted.agg(F.sum("rows")).first()[0] or 1) // chunk_rows)
     ranges = materialize(chunk_ranges(counted, lambda crowded: readings(crowded, segment_rows), chunk_rows))
     deduped = (readings(ranges, ranges.count(), "chunk")
-               .repartition(*keys)
+               .repartition(tasks, *keys)
                .groupBy(*keys, "date_time", "sensor")
                .agg(F.min_by("data_value", "seq").alias("value")))
     # Values are null only where no reading exists: a shelf reading whose value
