@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -110,3 +112,18 @@ def test_mixing_reaches_the_target_of_a_scarce_domain(spark):
             assert abs(sum(r.tokens * r.rate for r in rated if r.domain == domain) / total - share) < 0.01
     with pytest.raises(ValueError):
         fit_mixture(docs.where("domain = 'a'"), labelled.where("domain = 'a'"), targets)
+
+
+def test_building_the_index_takes_little_more_room_than_its_postings():
+    draw = np.random.default_rng(5)
+    vectors = [(np.sort(draw.choice(5_000, 400, replace=False)).astype(np.int32), np.full(400, 0.05, np.float32))
+               for _ in range(2_000)]
+    index = toxicity.ExampleIndex(terms=np.arange(5_000, dtype=np.uint64), vectors=vectors,
+                                  toxic=np.zeros(2_000), doc_ids=np.arange(2_000))
+    tracemalloc.start()
+    try:
+        index.build()
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 2 * index.postings.nbytes

@@ -110,22 +110,26 @@ class ExampleIndex:
     def build(self) -> None:
         """Order examples by the term that ties them most to others, so that blocks are alike,
         and file their postings by term, those of the most common terms first."""
-        often = np.bincount(np.concatenate([t for t, _ in self.vectors]), minlength=len(self.terms))
+        often = np.zeros(len(self.terms), np.int64)
+        for terms, _ in self.vectors:  # a vector has each term once
+            often[terms] += 1
         shared = np.sqrt(often)
         order = sorted(range(len(self.vectors)), key=lambda i: (
             int(self.vectors[i][0][np.argmax(self.vectors[i][1] * shared[self.vectors[i][0]])]), i))
-        vectors = [self.vectors[i] for i in order]
         self.toxic, self.doc_ids = self.toxic[order], self.doc_ids[order]
         self.blocks = -(-len(order) // BLOCK)
         self.place = np.empty(len(self.terms), np.int32)
         self.place[np.argsort(-often, kind="stable")] = np.arange(len(self.terms))
-        places = np.concatenate([self.place[t] for t, _ in vectors])
-        by_place = np.argsort(places, kind="stable")
-        rows = np.arange(len(order), dtype=np.min_scalar_type(len(order)))
-        self.postings = np.empty(len(places), [("row", rows.dtype), ("weight", np.float32)])
-        self.postings["row"] = np.repeat(rows, [len(t) for t, _ in vectors])[by_place]
-        self.postings["weight"] = np.concatenate([w for _, w in vectors])[by_place]
         self.starts = np.append(0, np.cumsum(np.sort(often)[::-1]))
+        # Filed one example at a time: sorting all postings at once would take several times their room.
+        self.postings = np.empty(self.starts[-1], [("row", np.min_scalar_type(len(order))), ("weight", np.float32)])
+        free = self.starts[:-1].copy()
+        for row, i in enumerate(order):
+            terms, weights = self.vectors[i]
+            places = self.place[terms]
+            at = free[places]
+            self.postings["row"][at], self.postings["weight"][at] = row, weights
+            free[places] += 1
 
     @cached_property
     def common(self) -> np.ndarray:
@@ -268,11 +272,14 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     index.idf = np.log(1 + max(docs.count(), 1) / np.maximum(_document_frequencies(docs, index.terms), 1))
     index.idf *= 1 + np.maximum(deviations, 0)
     del seen, in_toxic, deviations
-    rows = _vectors(examples, index).toArrow().sort_by("doc_id")
+    rows = _vectors(examples, index).toArrow()
     if rows.num_rows:
-        index.toxic, index.doc_ids = rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()
-        index.vectors = [(np.frombuffer(t.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32))
-                         for t, w in zip(rows["terms"], rows["weights"])]
+        order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+        index.toxic, index.doc_ids = rows["toxic"].to_numpy()[order].astype(float), rows["doc_id"].to_numpy()[order]
+        found = [(np.frombuffer(t.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32))
+                 for t, w in zip(rows["terms"], rows["weights"])]
+        index.vectors = [found[i] for i in order]
+        del rows, found
         index.build()
         index.vectors = []  # the postings hold them
     return index
