@@ -27,6 +27,13 @@ def test_encoder_gives_the_tokenizers_ids(tokenizer_file, texts, odd_texts, enco
                 assert np.frombuffer(encode(text), "<u4").tolist() == want[i][:-1], text[:50]
 
 
+def test_words_with_any_latin_letter_get_the_tokenizers_ids(tokenizer_file):
+    tokenizer, encode = Tokenizer.from_file(tokenizer_file), TextEncoder(tokenizer_file).encode
+    for letter in map(chr, range(0xA1, 0x250)):
+        text = f"a x{letter}b {letter} {letter}'s"
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_rank_coding_round_trip():
     ranks = np.array([0, 255, 256, 65_535, 65_536, 2**24 - 1, 2**24, 2**32 - 1, 7], "<u4")
     for n in range(len(ranks) + 1):

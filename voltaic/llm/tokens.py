@@ -22,6 +22,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Latin text, whose character classes have long been stable, so that `regex` and
 # the tokenizer agree about them; other pieces are split by the tokenizer itself.
 _LATIN = re.compile("[\t\n\r\x20-\x7e¡-ɏ‐-‧]*")
+# A word of such letters alone is never split.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _ODD_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r"(?= \S)")
 
@@ -56,12 +58,20 @@ class TextEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         letters, merge = _byte_letters(), self.tokenizer.model.tokenize
 
-        def word_ids(word: str) -> bytes:
-            shown = word.encode().decode("latin-1").translate(letters)
+        def ids(shown: str) -> bytes:
             return array("I", [t.id for t in merge(shown)]).tobytes()
 
+        def word_ids(word: str) -> bytes:
+            return ids(word.encode().decode("latin-1").translate(letters))
+
+        def spaced_ids(piece: str) -> bytes:
+            """The ids of a space and the piece. Most pieces seen for the first time are plain words."""
+            if not _LETTERS.fullmatch(piece):
+                return self._piece(" " + piece)
+            return ids(letters[0x20] + piece) if piece.isascii() else word_ids(" " + piece)
+
         self._word = _Memo(word_ids, remembered).__getitem__
-        self._after_space = _Memo(lambda piece: self._piece(" " + piece), remembered).__getitem__
+        self._after_space = _Memo(spaced_ids, remembered).__getitem__
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
