@@ -100,3 +100,15 @@ def test_a_crowded_mark_is_dealt_by_window(spark, monkeypatch):
             [repeats.pa.array(c) for c in columns], ["doc_id", "text", "same_text", "shared", "crowded"])])):
         dealt += {(m, b[2:-repeats._PLACE.size]) for m, b in zip(*(c.to_pylist() for c in batch.columns)) if b[:2] != b"\0\0"}
     assert max(np.unique([m for m, _ in dealt], return_counts=True)[1]) < most
+
+
+def test_texts_are_dealt_once(spark):
+    docs = spark.createDataFrame([(1, "a text", "en")], "doc_id long, text string, lang string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse is then part of the plan
+    try:
+        plan = remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "doc_id" in line and "Reused" not in line]
+    assert len(dealt) == 2  # the texts and the spans to cut

@@ -14,12 +14,14 @@ names, until the names span a window.
 A mark with more than MARK_BLOCKS blocks, as that of a common phrase in ever new
 surroundings, would fill one task. Its windows are dealt one by one, by a hash of all their
 bytes: equal windows still meet, and a task holds no more than one of each.
+
+The texts themselves are dealt once, compressed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from struct import Struct
 
 import numpy as np
@@ -55,23 +57,26 @@ def _hashes(data: np.ndarray, largest: int) -> dict[int, np.ndarray]:
     return h
 
 
-def window_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of all bytes of every window, by start."""
-    h = _hashes(data, 1 << LENGTH.bit_length() - 1)
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of `length` bytes, by start."""
+    h = _hashes(data, 1 << length.bit_length() - 1)
     whole, size = None, 0
     for part in sorted(h, reverse=True):
-        if LENGTH & part:
+        if length & part:
             whole, size = h[part] if whole is None else _join(whole, h[part], size, part), size + part
     return (whole ^ whole >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - MARK_BITS)
 
 
+def window_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of every window, by start."""
+    return _string_hashes(data, LENGTH)
+
+
 def window_marks(data: np.ndarray) -> np.ndarray:
     """The mark of every window of a document's bytes, by start."""
     if len(data) < LENGTH:
         return np.zeros(0, np.uint64)
-    h = _hashes(data, GRAM)
-    grams = (h[GRAM] ^ h[GRAM] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    low, width = grams >> np.uint64(64 - MARK_BITS), 1
+    low, width = _string_hashes(data, GRAM), 1
     while width < LENGTH - GRAM + 1:
         step = min(width, LENGTH - GRAM + 1 - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
@@ -160,8 +165,8 @@ def owned_before(blocks: list[bytes], owners: np.ndarray) -> Iterator[tuple[int,
     return zip(at.tolist(), (starts[first] - begins[at]).tolist(), (starts[last] - begins[at] + LENGTH).tolist())
 
 
-def _utf8(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
+def _utf8(text: str | bytes | None) -> np.ndarray:
+    return np.frombuffer(text.encode() if isinstance(text, str) else text or b"", np.uint8)
 
 
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -180,6 +185,27 @@ _SPAN = "doc_id long, same_text int, start int, stop int"
 # Size 0 marks a range that is known to go: its size alone takes the place of its bytes.
 _SIZE, _GONE, _PLACE = Struct(">H"), Struct(">I"), Struct(">QiI")
 _SIGN = 2**63
+_TEXT_SIZE, _CODEC = Struct(">I"), pa.Codec("zstd")
+
+
+def _zipped(text: bytes | None) -> bytes | None:
+    """A text's size and its compressed bytes."""
+    return None if text is None else _TEXT_SIZE.pack(len(text)) + _CODEC.compress(text, asbytes=True)
+
+
+def _unzipped(zipped: bytes | None) -> bytes | None:
+    if zipped is None:
+        return None
+    return _CODEC.decompress(zipped[_TEXT_SIZE.size:], _TEXT_SIZE.unpack_from(zipped)[0], asbytes=True)
+
+
+def _changed(batches: Iterator[pa.RecordBatch], change: Callable[[bytes | None], bytes | None],
+             n_columns: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The first columns (default: all) of the batches with every text, the second one, changed."""
+    for batch in batches:
+        columns = batch.columns[:n_columns]
+        columns[1] = pa.array([change(text.as_py()) for text in columns[1]], pa.binary())
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:n_columns])
 
 
 def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,39 +331,48 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     doc_id come after none and before none, so they keep all their text; of rows that share
     a doc_id none is the smaller one. No documents give no rows.
     """
-    return _searched(_packed(docs)).select(*_unpacked([c for c in docs.columns if c != "repeats"]), "repeats")
+    @F.pandas_udf("string")
+    def whole(zipped: pd.Series) -> pd.Series:
+        return pd.Series([None if z is None else _unzipped(z).decode() for z in zipped], dtype=object)
+
+    return (_searched(_packed(docs)).withColumn("text", whole("text"))
+            .select(*_unpacked([c for c in docs.columns if c != "repeats"]), "repeats"))
 
 
 def _searched(docs: DataFrame) -> DataFrame:
-    """`with_repeats` of packed documents."""
-    # All joins are left joins on the same columns, so that Spark deals the texts once.
-    texts = docs.withColumn("same_text", F.hash("text")).repartition("doc_id")
+    """`with_repeats` of packed documents; the texts come back compressed."""
+    given = docs.withColumns({"same_text": F.hash("text"), "size": F.octet_length("text"),
+                              "text": F.col("text").cast("binary")})
+    # All joins are left joins on the same columns and all steps take all columns, so that Spark
+    # deals the texts once.
+    texts = given.mapInArrow(lambda batches: _changed(batches, _zipped), given.schema).repartition("doc_id")
+    others = [c for c in texts.columns if c not in ("doc_id", "text", "same_text")]
     copies = _copies(docs)
     is_copy = F.coalesce(F.array_contains("copied", F.col("same_text")), F.lit(False))
     marks = (texts.join(copies, "doc_id", "left")
-             .select("doc_id", F.when(~is_copy & F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
-             .mapInArrow(_mark_rows, _MARK))
+             .select("doc_id", F.when(~is_copy & F.col("doc_id").isNotNull(), F.col("text")).alias("text"),
+                     "same_text", *others)
+             .mapInArrow(lambda batches: _mark_rows(_changed(batches, _unzipped, 2)), _MARK))
     same_mark = Window.partitionBy("mark")
     crowded = F.when(F.col("all_blocks") > MARK_BLOCKS, F.col("mark"))
     shared = (marks.select("doc_id", "mark", F.count("*").over(same_mark).alias("n"),
                            F.sum("blocks").over(same_mark).alias("all_blocks")).where("n > 1")
               .groupBy("doc_id").agg(F.collect_list("mark").alias("shared"), F.collect_list(crowded).alias("crowded")))
     blocks = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left")
-              .select("doc_id", "text", "same_text", F.when(~is_copy, F.col("shared")).alias("shared"), "crowded")
-              .mapInArrow(_block_rows, _BLOCK))
+              .select("doc_id", "text", "same_text", F.when(~is_copy, F.col("shared")).alias("shared"), "crowded", *others)
+              .mapInArrow(lambda batches: _block_rows(_changed(batches, _unzipped, 5)), _BLOCK))
     # Spans are dealt as plain rows: lists of them gathered before the shuffle would be larger.
     spans = (blocks.repartition("mark").sortWithinPartitions("mark", "block")
              .mapInArrow(_repeated, _SPAN).repartition("doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct("same_text", "start", "stop")).alias("spans")))
     own = F.filter("spans", lambda x: x["same_text"] == F.col("same_text"))
-    size = F.octet_length("text")
-    whole = F.array(F.struct("same_text", F.lit(0).alias("start"), size.alias("stop")))
+    whole = F.array(F.struct("same_text", F.lit(0).alias("start"), F.col("size").alias("stop")))
     return (texts.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
-            .withColumn("repeats", F.when(is_copy & (size >= LENGTH), whole).otherwise(own))
+            .withColumn("repeats", F.when(is_copy & (F.col("size") >= LENGTH), whole).otherwise(own))
             .select(*docs.columns, "repeats"))
 
 
-def _kept(text: str | None, repeats: Iterable[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+def _kept(text: str | bytes | None, repeats: Iterable[dict] | None) -> tuple[np.ndarray, np.ndarray]:
     """A text's bytes, and which of them stay."""
     data = _utf8(text)
     stays = np.ones(len(data), bool)
@@ -353,7 +388,7 @@ def repeat_digest(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, repeats in zip(batch.column(1), batch.column(2)):
-                data, stays = _kept(text.as_py(), repeats.as_py())
+                data, stays = _kept(_unzipped(text.as_py()), repeats.as_py())
                 runs = np.diff(np.concatenate([[True], stays]).astype(np.int8)) == -1
                 rows.append((len(data), int((~stays).sum()), int(runs.sum()),
                              hashlib.sha256(data[stays].tobytes()).hexdigest()))
@@ -362,7 +397,7 @@ def repeat_digest(docs: DataFrame) -> DataFrame:
                                               pa.array(columns[3], pa.string())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return with_repeats(docs.select("doc_id", "text")).mapInArrow(
+    return _searched(docs.select("doc_id", "text")).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -370,14 +405,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents without their repeated passages, in the same columns. Characters that a
     cut leaves in part are dropped, and so are documents of which only white space stays."""
     @F.pandas_udf("string")
-    def rest(text: pd.Series, repeats: pd.Series) -> pd.Series:
+    def rest(zipped: pd.Series, repeats: pd.Series) -> pd.Series:
         out = []
-        for t, r in zip(text, repeats):
-            data, stays = _kept(t, r)
-            out.append(data[stays].tobytes().decode("utf-8", "ignore"))
+        for z, r in zip(zipped, repeats):
+            data, stays = _kept(_unzipped(z), r)
+            out.append(None if z is None else data[stays].tobytes().decode("utf-8", "ignore"))
         return pd.Series(out, dtype=object)
 
-    cut = _searched(_packed(docs)).withColumn("rest", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(
-        rest("text", "repeats")))
-    return (cut.where(F.col("repeats").isNull() | F.col("rest").rlike(r"\S"))
-            .withColumn("text", F.col("rest")).select(*_unpacked(docs.columns)))
+    cut = _searched(_packed(docs)).withColumn("text", rest("text", "repeats"))
+    return cut.where(F.col("repeats").isNull() | F.col("text").rlike(r"\S")).select(*_unpacked(docs.columns))
