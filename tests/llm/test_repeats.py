@@ -102,6 +102,17 @@ def test_a_crowded_mark_is_dealt_by_window(spark, monkeypatch):
     assert max(np.unique([m for m, _ in dealt], return_counts=True)[1]) < most
 
 
+def test_chance_matches_of_a_few_words_deal_no_text():
+    rng = random.Random(5)
+    signs = [chr(c) for c in range(33, 127)]
+
+    def text(phrase: str) -> str:
+        return phrase.join("".join(rng.choices(signs, k=80)) for _ in range(40))
+
+    one, other = (set(repeats.window_marks(repeats._utf8(text(" and there is one"))).tolist()) for _ in range(2))
+    assert one and other and not one & other
+
+
 def test_texts_are_dealt_once(spark):
     docs = spark.createDataFrame([(1, "a text", "en")], "doc_id long, text string, lang string")
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")

@@ -15,7 +15,8 @@ A mark with more than MARK_BLOCKS blocks, as that of a common phrase in ever new
 surroundings, would fill one task. Its windows are dealt one by one, by a hash of all their
 bytes: equal windows still meet, and a task holds no more than one of each.
 
-The texts themselves are dealt once, compressed.
+Short strings occur in many documents by chance, the more so the larger the corpus is, so GRAM
+decides how much text is dealt in vain. The texts themselves are dealt once, compressed.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 50
-GRAM = 16
+GRAM = 20
 BLOCK_STARTS = 64
-MARK_BITS = 48
+MARK_BITS = 40
 SORTED_BYTES = 1_000_000
 MARK_BLOCKS = 10_000
 
