@@ -70,3 +70,12 @@ def test_words_with_one_hash_get_others(documents, monkeypatch):
     monkeypatch.setattr(phrases, "word_code", lambda word, seed: plain(word, seed) % 1_000 + 1 if seed < 2 else plain(word, seed))
     rows = [(r.lang, r.text) for r in documents.collect()]
     assert found(phrases.collocations(documents)) == brute_collocations(rows, 10)
+
+
+def test_words_are_sent_on_within_a_batch(monkeypatch):
+    monkeypatch.setattr(phrases, "GATHERED_WORDS", 20)
+    texts = [f"new{i} word{i} the".encode() for i in range(100)]
+    batch = phrases.pa.RecordBatch.from_arrays([phrases.pa.array(["en"] * 100), phrases.pa.array(texts)], ["lang", "text"])
+    sent = [b.to_pylist() for b in phrases._word_rows(iter([batch]), 0)]
+    assert max(map(len, sent)) <= 20 + 3
+    assert sum(r["n"] for rows in sent for r in rows) == 300

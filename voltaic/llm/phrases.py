@@ -65,29 +65,37 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("binary").alias("text"))
 
 
-def _vocabulary(docs: DataFrame, seed: int) -> DataFrame:
-    """lang, word, code and n of all words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = {}
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, words in found.items():
-                words.pop(b"", None)
-                words.pop(_BREAK, None)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()),
-                     pa.array([word_code(w, seed) for w in words], pa.int64()), pa.array(list(words.values()), pa.int64())],
-                    ["lang", "word", "code", "n"])
-            found.clear()
-
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found.setdefault(lang, Counter()).update(tokens(text.as_py()))
-            if sum(map(len, found.values())) > GATHERED_WORDS:
+def _word_rows(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """lang, word, code and n of the words of all texts. Counts are sent on as soon as GATHERED_WORDS
+    words are held, within a batch too, so that new words in every text don't fill the memory."""
+    found: dict[str, Counter] = {}
+    held = 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, words in found.items():
+            words.pop(b"", None)
+            words.pop(_BREAK, None)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()),
+                 pa.array([word_code(w, seed) for w in words], pa.int64()), pa.array(list(words.values()), pa.int64())],
+                ["lang", "word", "code", "n"])
+        found.clear()
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = found.setdefault(lang, Counter())
+            held -= len(words)
+            words.update(tokens(text.as_py()))
+            held += len(words)
+            if held > GATHERED_WORDS:
                 yield from counted()
-        yield from counted()
+                held = 0
+    yield from counted()
+
 
-    return (_texts(docs).mapInArrow(run, "lang string, word binary, code long, n long")
+def _vocabulary(docs: DataFrame, seed: int) -> DataFrame:
+    """lang, word, code and n of all words."""
+    return (_texts(docs).mapInArrow(lambda batches: _word_rows(batches, seed), "lang string, word binary, code long, n long")
             .groupBy("lang", "word", "code").agg(F.sum("n").alias("n")))
 
 
