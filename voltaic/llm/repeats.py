@@ -37,6 +37,7 @@ BLOCK_STARTS = 64
 MARK_BITS = 40
 SORTED_BYTES = 1_000_000
 MARK_BLOCKS = 10_000
+MARK_ROWS = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = 0x9E3779B97F4A7C1
@@ -197,7 +198,7 @@ def _zipped(text: bytes | None) -> bytes | None:
 def _unzipped(zipped: bytes | None) -> bytes | None:
     if zipped is None:
         return None
-    return _CODEC.decompress(zipped[_TEXT_SIZE.size:], _TEXT_SIZE.unpack_from(zipped)[0], asbytes=True)
+    return _CODEC.decompress(memoryview(zipped)[_TEXT_SIZE.size:], _TEXT_SIZE.unpack_from(zipped)[0], asbytes=True)
 
 
 def _changed(batches: Iterator[pa.RecordBatch], change: Callable[[bytes | None], bytes | None],
@@ -210,14 +211,28 @@ def _changed(batches: Iterator[pa.RecordBatch], change: Callable[[bytes | None],
 
 
 def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct marks of each document, and how many blocks have them."""
+    """The distinct marks of each document, and how many blocks have them. The texts are compressed."""
+    found: list[tuple[int, np.ndarray, np.ndarray]] = []
+    size = 0
+
+    def gathered() -> pa.RecordBatch:
+        doc_ids, marks, blocks = zip(*found)
+        found.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.array(doc_ids, np.int64), [len(m) for m in marks])), pa.array(np.concatenate(marks)),
+             pa.array(np.concatenate(blocks).astype(np.int64))], ["doc_id", "mark", "blocks"])
+
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            marks = window_marks(_utf8(text.as_py())).view(np.int64)
-            runs = marks[np.flatnonzero(np.append(True, np.diff(marks) != 0))] if len(marks) else marks
-            marks, blocks = np.unique(runs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), doc_id)), pa.array(marks),
-                                              pa.array(blocks.astype(np.int64))], ["doc_id", "mark", "blocks"])
+            marks = window_marks(_utf8(_unzipped(text.as_py()))).view(np.int64)
+            if len(marks):
+                found.append((doc_id, *np.unique(marks[np.flatnonzero(np.append(True, np.diff(marks) != 0))], return_counts=True)))
+                size += len(found[-1][1])
+            if size >= MARK_ROWS:
+                yield gathered()
+                size = 0
+    if found:
+        yield gathered()
 
 
 def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,7 +368,7 @@ def _searched(docs: DataFrame) -> DataFrame:
     marks = (texts.join(copies, "doc_id", "left")
              .select("doc_id", F.when(~is_copy & F.col("doc_id").isNotNull(), F.col("text")).alias("text"),
                      "same_text", *others)
-             .mapInArrow(lambda batches: _mark_rows(_changed(batches, _unzipped, 2)), _MARK))
+             .mapInArrow(_mark_rows, _MARK))
     same_mark = Window.partitionBy("mark")
     crowded = F.when(F.col("all_blocks") > MARK_BLOCKS, F.col("mark"))
     shared = (marks.select("doc_id", "mark", F.count("*").over(same_mark).alias("n"),
