@@ -79,3 +79,20 @@ def test_words_are_sent_on_within_a_batch(monkeypatch):
     sent = [b.to_pylist() for b in phrases._word_rows(iter([batch]), 0)]
     assert max(map(len, sent)) <= 20 + 3
     assert sum(r["n"] for rows in sent for r in rows) == 300
+
+
+def test_suffixes_are_sent_on_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "SENT_ROWS", 10)
+    texts = [f"new{i} word{i} the".encode() for i in range(1_000)]
+    batch = phrases.pa.RecordBatch.from_arrays([phrases.pa.array(["en"] * 1_000), phrases.pa.array(texts)], ["lang", "text"])
+    sent = [b.to_pylist() for b in phrases._suffix_rows(iter([batch]), 0, 50, {}, {})]
+    assert max(map(len, sent)) == 10
+    assert sum(len(r["suffixes"]) for rows in sent for r in rows) == 2_000 * 4 * 8
+
+
+def test_pairs_of_heavy_words_take_one_python_step(documents):
+    """Every further step would take a Python process of its own beside each task."""
+    pairs = phrases._pairs_after(documents, 0, {"en": phrases.np.array([phrases.word_code(b"the", 0)])})
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert {r.first for r in pairs.collect()} == {phrases.word_code(b"the", 0)}

@@ -39,6 +39,7 @@ GATHERED_WORDS, GATHERED_SUFFIXES = 200_000, 1_000_000
 MERGED_SUFFIXES = 500_000
 # Small rows keep the batches small that Spark exchanges with Python.
 ROW_SUFFIXES = 64
+SENT_ROWS = 2_000
 TOP_PARTS = 64
 UNKNOWN_LANG = "und"
 
@@ -176,43 +177,44 @@ def group_numbers(suffixes: np.ndarray, groups: int, packed: np.ndarray, heavy_p
     return group
 
 
-def _suffixes(docs: DataFrame, seed: int, groups: int, packed: dict[str, np.ndarray],
-              heavy_pairs: dict[str, np.ndarray], only_heavy: bool = False) -> DataFrame:
-    """Counted suffixes, up to ROW_SUFFIXES of one group and language in a row. With `only_heavy`,
-    those of heavy words alone."""
-    none = np.zeros((0, 2), np.int64)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict[str, SuffixCounter] = {}
-
-        def counted(lang: str) -> pa.RecordBatch:
-            suffixes = counters[lang].counts()
-            counters[lang].clear()
-            words = packed.get(lang, none)
-            if only_heavy:
-                suffixes = suffixes[np.isin(suffixes[:, 0], words[words[:, 1] < 0, 0])]
-            group = group_numbers(suffixes, groups, words, heavy_pairs.get(lang, none[:, 0].view(np.uint64)))
-            order = np.argsort(group, kind="stable")
-            suffixes, group = suffixes[order], group[order]
-            starts = np.union1d(np.unique(group, return_index=True)[1], np.arange(0, len(group), ROW_SUFFIXES))
-            parts = [p.tobytes() for p in np.split(suffixes, starts[1:])] if len(starts) else []
-            numbers = group[starts]
-            return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array([lang] * len(numbers), pa.string()),
-                                               pa.array(parts, pa.binary())], ["group", "lang", "suffixes"])
+def _gathered_suffixes(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str, np.ndarray]]:
+    """A language and counted suffixes of its texts, as often as the memory for them is full."""
+    counters: dict[str, SuffixCounter] = {}
 
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counter = counters.get(lang) or counters.setdefault(lang, SuffixCounter(seed))
-                counter.add(text.as_py())
-                if counter.full():
-                    yield counted(lang)
-            # Many languages in one task share its memory.
-            while sum(c.size for c in counters.values()) >= GATHERED_SUFFIXES:
-                yield counted(max(counters, key=lambda c: counters[c].size))
-        for lang in counters:
-            yield counted(lang)
+    def counted(lang: str) -> tuple[str, np.ndarray]:
+        suffixes = counters[lang].counts()
+        counters[lang].clear()
+        return lang, suffixes
 
-    return _texts(docs).mapInArrow(run, "group long, lang string, suffixes binary")
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            counter = counters.get(lang) or counters.setdefault(lang, SuffixCounter(seed))
+            counter.add(text.as_py())
+            if counter.full():
+                yield counted(lang)
+        # Many languages in one task share its memory.
+        while sum(c.size for c in counters.values()) >= GATHERED_SUFFIXES:
+            yield counted(max(counters, key=lambda c: counters[c].size))
+    for lang in counters:
+        yield counted(lang)
+
+
+def _suffix_rows(batches: Iterator[pa.RecordBatch], seed: int, groups: int, packed: dict[str, np.ndarray],
+                 heavy_pairs: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counted suffixes, up to ROW_SUFFIXES of one group and language in a row. Few rows are sent
+    at a time: all at once would take the suffixes' room three times more."""
+    none = np.zeros((0, 2), np.int64)
+    for lang, suffixes in _gathered_suffixes(batches, seed):
+        group = group_numbers(suffixes, groups, packed.get(lang, none), heavy_pairs.get(lang, none[:, 0].view(np.uint64)))
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        starts = np.union1d(np.unique(group, return_index=True)[1], np.arange(0, len(group), ROW_SUFFIXES))
+        stops = np.append(starts[1:], len(group))
+        for at in range(0, len(starts), SENT_ROWS):
+            some = slice(at, at + SENT_ROWS)
+            parts = [suffixes[order[i:j]].tobytes() for i, j in zip(starts[some].tolist(), stops[some].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts[some]]), pa.array([lang] * len(parts), pa.string()),
+                                              pa.array(parts, pa.binary())], ["group", "lang", "suffixes"])
 
 
 def _merged(suffixes: np.ndarray) -> np.ndarray:
@@ -283,11 +285,12 @@ def _counted_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int, g
     heavy_pairs = {}
     if any(r.n > limit for r in frequent):
         # Pairs after a heavy word are counted by Spark, a row for each task and pair at most.
-        counted = _suffixes(docs, seed, 1, packed, {}, only_heavy=True)
-        pairs = staged(_pair_rows(counted).groupBy("lang", "first", "second").agg(F.sum("n").alias("n")).where(
-            F.col("n") > limit), "heavy-pairs")
+        heavy = {lang: words[words[:, 1] < 0, 0] for lang, words in packed.items()}
+        pairs = staged(_pairs_after(docs, seed, heavy).groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
+                       .where(F.col("n") > limit), "heavy-pairs")
         heavy_pairs = _by_lang(pairs.collect(), lambda r: _mixed(np.array([r.first]), np.array([r.second]))[0])
-    suffixes = _suffixes(docs, seed, groups, packed, heavy_pairs)
+    suffixes = _texts(docs).mapInArrow(lambda batches: _suffix_rows(batches, seed, groups, packed, heavy_pairs),
+                                       "group long, lang string, suffixes binary")
     found = _trees(suffixes, least)
     if heavy_pairs:
         # The leaves below a heavy pair lie in several groups, which know only parts of its count.
@@ -298,18 +301,20 @@ def _counted_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int, g
     return found
 
 
-def _pair_rows(suffixes: DataFrame) -> DataFrame:
+def _pairs_after(docs: DataFrame, seed: int, heavy: dict[str, np.ndarray]) -> DataFrame:
+    """lang, first, second and n of the pairs that begin with a heavy word, from each task. They are
+    counted where the texts are read: a second Python process for each task would double the memory."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                leaves = _merged(np.frombuffer(part.as_buffer(), np.int64).reshape(-1, DEPTH + 1))
-                leaves = phrase_counts(leaves, 1)
-                leaves = leaves[leaves[:, 2] == 0]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(leaves), pa.string()),
-                                                  *(pa.array(np.ascontiguousarray(leaves[:, i])) for i in (0, 1, DEPTH))],
+        for lang, suffixes in _gathered_suffixes(batches, seed):
+            suffixes = suffixes[np.isin(suffixes[:, 0], heavy.get(lang, []))]
+            if len(suffixes):
+                pairs = phrase_counts(_merged(suffixes), 1)
+                pairs = pairs[pairs[:, 2] == 0]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(pairs), pa.string()),
+                                                  *(pa.array(np.ascontiguousarray(pairs[:, i])) for i in (0, 1, DEPTH))],
                                                  ["lang", "first", "second", "n"])
 
-    return suffixes.select("lang", "suffixes").mapInArrow(run, "lang string, first long, second long, n long")
+    return _texts(docs).mapInArrow(run, "lang string, first long, second long, n long")
 
 
 def _score(a: str, left: str, right: str) -> F.Column:
