@@ -123,3 +123,8 @@ def test_texts_are_dealt_once(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "doc_id" in line and "Reused" not in line]
     assert len(dealt) == 2  # the texts and the spans to cut
+
+
+def test_texts_are_cut_once(documents):
+    """A second run, for the condition on what is left, would take a Python process of its own."""
+    assert remove_repeats(documents)._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -5,7 +5,7 @@ import pytest
 
 from tokenizers import Tokenizer
 
-from voltaic.llm.mixing import fit_mixture, labelled_sample, mix, rated_members, with_rates
+from voltaic.llm.mixing import MixturePlan, fit_mixture, labelled_sample, mix, rated_members, with_rates
 from voltaic.llm import toxicity
 from voltaic.llm.toxicity import ExampleIndex, drop_toxic, fit_examples, score_toxicity
 
@@ -127,3 +127,13 @@ def test_building_the_index_takes_little_more_room_than_its_postings():
     finally:
         tracemalloc.stop()
     assert most < 2 * index.postings.nbytes
+
+
+def test_rates_take_no_python_process_of_their_own(documents):
+    plan = MixturePlan(["a", "b", "c"], fixed=[0.5, 0.25], lowest=1.0, slopes=np.array([2.0, -8.0, 1.0]))
+    rated = with_rates(documents, plan)
+    assert {r.rate for r in rated.select("rate").collect()} == {1.0}
+    plan.slopes[1] = 4.0
+    rated = with_rates(documents, plan)
+    assert {r.rate for r in rated.select("rate").collect()} == {3.0}
+    assert "ArrowEvalPython" not in rated.select("rate")._jdf.queryExecution().optimizedPlan().toString()

@@ -50,11 +50,6 @@ class MixturePlan:
     members: DataFrame | None = None
 
 
-def rates(probabilities: np.ndarray, plan: MixturePlan) -> np.ndarray:
-    """How often to take documents of the given probabilities."""
-    return np.maximum(plan.lowest, 1 + probabilities @ plan.slopes)
-
-
 def _with_domains(docs: DataFrame, plan: MixturePlan) -> DataFrame:
     """Add `tokens` and `probabilities` (per domain) to doc.* rows."""
     counted = _featured(docs, plan.tokenizer_file)
@@ -174,16 +169,11 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
 
 
 def _rate(plan: MixturePlan) -> F.Column:
-    numbers = MixturePlan(plan.domains, lowest=plan.lowest, slopes=plan.slopes)
-
-    @F.pandas_udf("double")
-    def rate(probabilities: pd.Series) -> pd.Series:
-        p = np.zeros((len(probabilities), len(numbers.domains)))
-        for i, given in enumerate(probabilities):
-            p[i, :len(given)] = given
-        return pd.Series(rates(p, numbers))
-
-    return rate("probabilities")
+    """How often to take documents of the given `probabilities`, which may lack the last domains."""
+    free = F.lit(1.0)
+    for i, slope in enumerate(plan.slopes.tolist()):
+        free += F.coalesce(F.get("probabilities", F.lit(i)), F.lit(0.0)) * slope
+    return F.greatest(F.lit(float(plan.lowest)), free)
 
 
 _ADDED = ["tokens", "probabilities", "rate"]

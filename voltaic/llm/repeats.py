@@ -428,5 +428,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append(None if z is None else data[stays].tobytes().decode("utf-8", "ignore"))
         return pd.Series(out, dtype=object)
 
-    cut = _searched(_packed(docs)).withColumn("text", rest("text", "repeats"))
+    # Spark would run a deterministic function twice, for the condition and for the result.
+    cut = _searched(_packed(docs)).withColumn("text", rest.asNondeterministic()("text", "repeats"))
     return cut.where(F.col("repeats").isNull() | F.col("text").rlike(r"\S")).select(*_unpacked(docs.columns))
