@@ -34,6 +34,27 @@ def test_words_with_any_latin_letter_get_the_tokenizers_ids(tokenizer_file):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_signs_and_a_next_line_get_the_tokenizers_ids(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    text = " ".join(f"{a}{b}" for a in ("word", "Écrit", "x", "7", "it's") for b in (".", ",$$$", "'", "'ll", ".\nNext!", "\nb", "!\n\nc", "-d"))
+    encode = TextEncoder(tokenizer_file).encode
+    for _ in range(3):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_that_do_not_recur_leave_the_memory_to_others(tokenizer_file):
+    """Made-up words: a thousand that occur once, then one that recurs."""
+    encoder = TextEncoder(tokenizer_file, 100)
+    for i in range(1_000):
+        encoder.encode("a " + "".join(chr(97 + int(d)) for d in str(i)))
+    for _ in range(2):
+        encoder.encode("a recurring")
+    calls, function = [], encoder._after_space.__self__.function
+    encoder._after_space.__self__.function = lambda piece: calls.append(piece) or function(piece)
+    encoder.encode("a recurring")
+    assert not calls
+
+
 def test_rank_coding_round_trip():
     ranks = np.array([0, 255, 256, 65_535, 65_536, 2**24 - 1, 2**24, 2**32 - 1, 7], "<u4")
     for n in range(len(ranks) + 1):

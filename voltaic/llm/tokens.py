@@ -22,8 +22,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Latin text, whose character classes have long been stable, so that `regex` and
 # the tokenizer agree about them; other pieces are split by the tokenizer itself.
 _LATIN = re.compile("[\t\n\r\x20-\x7e¡-ɏ‐-‧]*")
-# A word of such letters alone is never split.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A word of such letters alone is never split, nor are signs behind it without an apostrophe.
+# A second word may stand on the next line.
+_WORDS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@[-`{-~]*)(?:\n([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@[-`{-~]*))?")
 _ODD_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r"(?= \S)")
 
@@ -36,15 +37,22 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Memo(dict):
-    """Remembers the first `limit` results of a function; computes the rest anew."""
+    """Remembers up to `limit` results of a function, of keys that were asked for again soon:
+    most words of a corpus are rare, and would fill the memory for nothing."""
 
     def __init__(self, function, limit: int):
         super().__init__()
         self.function, self.limit = function, limit
+        self.once: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.function(key)
-        if len(self) < self.limit:
+        value = self.once.pop(key, None)
+        if value is None:
+            value = self.function(key)
+            if len(self.once) >= self.limit // 4:
+                self.once.clear()
+            self.once[key] = value
+        elif len(self) < self.limit:
             self[key] = value
         return value
 
@@ -65,9 +73,16 @@ class TextEncoder:
             return ids(word.encode().decode("latin-1").translate(letters))
 
         def spaced_ids(piece: str) -> bytes:
-            """The ids of a space and the piece. Most pieces seen for the first time are plain words."""
-            if not _LETTERS.fullmatch(piece):
+            """The ids of a space and the piece. Most pieces seen for the first time are plain
+            words, or known ones with other signs behind them."""
+            found = _WORDS.fullmatch(piece)
+            if not found:
                 return self._piece(" " + piece)
+            word, signs, below, more = found.groups()
+            if below:
+                return b"".join((self._after_space(word), self._word(signs), self._word("\n"), self._word(below), self._word(more)))
+            if signs:
+                return self._after_space(word) + self._word(signs)
             return ids(letters[0x20] + piece) if piece.isascii() else word_ids(" " + piece)
 
         self._word = _Memo(word_ids, remembered).__getitem__
