@@ -137,3 +137,19 @@ def test_rates_take_no_python_process_of_their_own(documents):
     rated = with_rates(documents, plan)
     assert {r.rate for r in rated.select("rate").collect()} == {3.0}
     assert "ArrowEvalPython" not in rated.select("rate")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_counted_terms_take_little_memory():
+    """Made-up words of letters, all of them known."""
+    words = ["".join(chr(97 + int(d)) for d in f"{i:07}") for i in range(150_000)]
+    terms = np.unique(toxicity._hashes(words)[0])
+    count = toxicity.TermCounter(terms)
+    tracemalloc.start()
+    try:
+        for start in range(0, len(words), 500):
+            places, n = count(" ".join(words[start:start + 500] * 2))
+            assert n.sum() == 500 * 2 * 3 and (np.diff(places) > 0).all()
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 30_000_000

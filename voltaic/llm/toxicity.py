@@ -20,7 +20,7 @@ their arrays.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import ChainMap
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from voltaic.llm.storage import staged
 
@@ -53,40 +53,53 @@ def word_terms(word: str) -> list[str]:
 def _hashes(words: list[str]) -> tuple[np.ndarray, list[int]]:
     """The hashes of all terms of the words, and how many terms each word has."""
     terms = [word_terms(w) for w in words]
-    return np.array([xxh3_64_intdigest(t) for found in terms for t in found], np.uint64), [len(t) for t in terms]
+    hashes = b"".join([xxh3_64_digest(t) for found in terms for t in found])
+    return np.frombuffer(hashes, ">u8").astype(np.uint64), [len(t) for t in terms]
 
 
 class TermCounter:
-    """Counts the known terms of texts, given as sorted hashes; remembers words it has seen."""
+    """Counts the known terms of texts, given as sorted hashes. Words never cross spaces, so what
+    stands between two spaces is looked up as a whole once it has been seen, and else by its
+    words; the places of their terms are remembered as packed 32-bit numbers."""
 
-    def __init__(self, terms: np.ndarray, remembered: int = 200_000):
+    def __init__(self, terms: np.ndarray, remembered: int = 100_000):
         self.terms, self.remembered = terms, remembered
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def _find(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+    def _find(self, words: list[str]) -> dict[str, bytes]:
         hashes, sizes = _hashes(words)
         at = np.searchsorted(self.terms, hashes)
         known = self.terms[np.minimum(at, len(self.terms) - 1)] == hashes if len(self.terms) else np.zeros(len(at), bool)
-        places, out, start = np.where(known, at, -1).tolist(), {}, 0
-        for word, size in zip(words, sizes):
-            out[word] = tuple([t for t in places[start:start + size] if t >= 0])
-            start += size
-        return out
-
-    def __call__(self, text: str | None) -> dict[int, int]:
-        found, words = Counter(WORD.findall((text or "").lower())), self.words
-        new = [w for w in found if w not in words]
+        places = at[known].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(known)[np.cumsum(sizes) - 1]).tolist()
+        return {w: places[start:end] for w, start, end in zip(words, [0, *ends], ends)}
+
+    def _look_up(self, parts: list[str]) -> list[bytes]:
+        words = [WORD.findall(p) for p in "\n".join(parts).lower().split("\n")]
+        known = self.words
+        new = list({w for found in words for w in found if w not in known})
         if new:
             fresh = self._find(new)
-            if len(words) < self.remembered:
-                words.update(fresh)
+            if len(known) < self.remembered:
+                known.update(fresh)
             else:
-                words = {w: fresh[w] if w in fresh else words[w] for w in found}
-        counts: dict[int, int] = {}
-        for word, n in found.items():
-            for term in words[word]:
-                counts[term] = counts.get(term, 0) + n
-        return counts
+                known = ChainMap(fresh, known)
+        return [known[f[0]] if len(f) == 1 else b"".join([known[w] for w in f]) for f in words]
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the text's terms, in order, and how often each occurs."""
+        parts = (text or "").split()
+        found = list(map(self.parts.get, parts))
+        new = [p for p, f in zip(parts, found) if f is None]
+        if new:
+            fresh = self._look_up(new)
+            found += fresh
+            if len(self.parts) < self.remembered:
+                self.parts.update(zip(new, fresh))
+        places = np.sort(np.frombuffer(b"".join(filter(None, found)), np.int32))
+        starts = np.flatnonzero(np.diff(places, prepend=-1))
+        return places[starts], np.diff(starts, append=len(places))
 
 
 @dataclass
@@ -101,11 +114,14 @@ class ExampleIndex:
     doc_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     prior: float = 0.0
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
-        order = np.argsort(terms)
-        return terms[order], weights[order] / max(np.linalg.norm(weights), 1e-12)
+    def vector(self, counts: dict[int, int] | tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The unit vector of counted terms: by term, or as `TermCounter` gives them."""
+        if isinstance(counts, dict):
+            terms = np.array(sorted(counts), np.int64)
+            counts = terms, np.array([counts[t] for t in terms.tolist()])
+        terms, n = counts
+        weights = (1 + np.log(n)) * self.idf[terms]
+        return terms, weights / max(np.linalg.norm(weights), 1e-12)
 
     def build(self) -> None:
         """Order examples by the term that ties them most to others, so that blocks are alike,
@@ -183,11 +199,11 @@ class ExampleIndex:
             out.append((at, row[at].astype(float)))
         return out
 
-    def score(self, counts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
+    def score(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
         """For each text's terms its toxicity from 0 to 1, and the ids of the closest examples.
         One vote of the prior steadies texts that are close to few examples."""
         out: list[tuple[float, list[int]]] = [(self.prior, [])] * len(counts)
-        told = [i for i, c in enumerate(counts) if c and len(self.doc_ids)]
+        told = [i for i, c in enumerate(counts) if len(c[0]) and len(self.doc_ids)]
         for start in range(0, len(told), TEXTS_AT_ONCE):
             some = told[start:start + TEXTS_AT_ONCE]
             for i, (at, cosines) in zip(some, self.nearest([self.vector(counts[i]) for i in some])):
@@ -219,7 +235,7 @@ def _document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         count, total = TermCounter(shared.value), np.zeros(len(shared.value), np.int32)
         for batch in batches:
             for text in batch["text"]:
-                total[list(count(text))] += 1
+                total[count(text)[0]] += 1
         term = np.flatnonzero(total)
         yield pd.DataFrame({"term": term, "n": total[term].astype(np.int64)})
 
